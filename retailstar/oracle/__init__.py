@@ -1,0 +1,8 @@
+"""Independent SQL statements of what several jobs return, used to test them.
+
+Each statement runs on DuckDB over the raw tables registered as views under
+their own names. They restate each job's definition directly in SQL,
+without the library's code.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
