@@ -483,10 +483,14 @@ def inactive_customers_with_recent_orders(raw: RawExtract, cfg: WarehouseConfig)
 
 # Report -----------------------------------------------------------------------------------
 
-def all_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
-    """Offenders of every rule, in one frame."""
+def all_violations(raw: RawExtract, cfg: WarehouseConfig, pk_source: RawExtract | None = None) -> DataFrame:
+    """Offenders of every rule, in one frame.
+
+    ``pk_source`` is the extract as given when ``raw`` already holds copies
+    without exact repeats; the primary-key rule must see the repeats.
+    """
     return _union([
-        primary_key_violations(raw), foreign_key_violations(raw, cfg), accepted_value_violations(raw, cfg),
+        primary_key_violations(pk_source or raw), foreign_key_violations(raw, cfg), accepted_value_violations(raw, cfg),
         duplicate_natural_keys(raw), non_ascii_emails(raw), line_amount_violations(raw, cfg),
         order_line_structure_violations(raw, cfg), order_amount_violations(raw, cfg),
         channel_rule_violations(raw, cfg), shipping_fee_violations(raw, cfg), payment_count_violations(raw),

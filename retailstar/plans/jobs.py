@@ -235,7 +235,19 @@ sales_parity = _rc(RC.sales_parity)
 activity_nps_parity = _rc(RC.activity_nps_parity)
 province_sales_parity = _rc(RC.province_sales_parity)
 ranking_parity = _rc(RC.ranking_parity)
-warehouse_reconciliation = _rc(RC.reconciliation_report)
+
+
+def warehouse_reconciliation(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """All thirteen control checks between the raw extract and the warehouse, in one long table.
+
+    The warehouse is first written once into a staging version (never
+    published), so the checks compare stored tables instead of each
+    rebuilding the star schema.
+    """
+    w = _wh(spark, source_dir)
+    root = target_root or work_dir(spark, "reconciliation", source_tag(source_dir))
+    w.write_all(root, PB.new_version())
+    return RC.reconciliation_report(w.raw, w)
 
 
 # Source quality -----------------------------------------------------------------------------
@@ -272,9 +284,20 @@ nps_without_eligible_order = _dq(DQ.nps_without_eligible_order)
 inactive_customers_with_recent_orders = _dq(DQ.inactive_customers_with_recent_orders)
 
 
-def source_quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every source rule: PASS or FAIL, number of cases and up to five sample keys."""
-    return DQ.quality_report(DQ.all_violations(_raw(spark, source_dir), CFG), CFG)
+def source_quality_audit(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Every source rule: PASS or FAIL, number of cases and up to five sample keys.
+
+    Rules count exact repeated rows once, so each raw table is first landed
+    once without repeats into a staging folder and the rules read those
+    copies; only the primary-key rule reads the tables as given.
+    """
+    raw = _raw(spark, source_dir)
+    root = target_root or work_dir(spark, "audit", source_tag(source_dir))
+    version = PB.new_version()
+    PB.write_tables({t: distinct_rows(raw[t]) for t in RAW_TABLES}, root, version)
+    landed = RawExtract(spark, os.path.join(root, version))
+    violations = DQ.all_violations(landed, CFG, pk_source=raw)
+    return DQ.quality_report(violations, CFG)
 
 
 def monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -415,7 +438,7 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, target_root: st
     w = _wh(spark, source_dir)
     root = target_root or work_dir(spark, "warehouse", source_tag(source_dir))
     version = PB.new_version()
-    paths = PB.write_tables({n: w.table(n) for n in WAREHOUSE_TABLES}, root, version)
+    paths = w.write_all(root, version)
     written = {n: spark.read.parquet(p) for n, p in paths.items()}
     enforce_contracts(written, warehouse_contracts(CFG))
     counts_df = None
@@ -427,10 +450,16 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, target_root: st
     return spark.createDataFrame(rows, counts_df.schema)
 
 
-def warehouse_constraint_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Violations per declared constraint of every warehouse table, without failing."""
+def warehouse_constraint_check(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Violations per declared constraint of every warehouse table, without failing.
+
+    The tables are built once into a staging version (never published) and
+    the constraints are evaluated on the stored copies.
+    """
     w = _wh(spark, source_dir)
-    return constraint_violations(w.tables(), warehouse_contracts(CFG))
+    root = target_root or work_dir(spark, "constraint_check", source_tag(source_dir))
+    paths = w.write_all(root, PB.new_version())
+    return constraint_violations({n: spark.read.parquet(p) for n, p in paths.items()}, warehouse_contracts(CFG))
 
 
 MART_MEASURES = {
@@ -457,7 +486,7 @@ def mart_export_roundtrip(spark: SparkSession, source_dir: str, export_root: str
     # The marts are written from Parquet snapshots so that the CSV and the
     # comparison see the same rows.
     snap_root = os.path.join(root, "_snapshots")
-    snaps = PB.write_tables({n: w.table(n) for n in WAREHOUSE_TABLES}, snap_root, version)
+    snaps = w.write_all(snap_root, version)
     tables = {n: spark.read.parquet(p) for n, p in snaps.items()}
     paths = PB.write_tables(tables, root, version, fmt="csv")
     results = []

@@ -7,10 +7,10 @@ so a job that needs several tables shares the same sub-plans.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.operators import dimensions as D
@@ -153,10 +153,35 @@ class Warehouse:
         return M.mart_daily_sessions_by_source(self.fact_web_session.select("date_key", "source"))
 
 
-def warehouse_of(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Identity helper for code that receives already built tables by name."""
-    return {k: v for k, v in tables.items() if k in WAREHOUSE_TABLES}
-
-
-def lit_none(name: str, dtype: str):
-    return F.lit(None).cast(dtype).alias(name)
+    # Materialisation ------------------------------------------------------------------
+    def write_all(self, root: str, version: str) -> dict[str, str]:
+        """Write all eighteen tables under ``root/version``, in dependency order.
+
+        After each table is written, later tables are built from the written
+        copy instead of recomputing it: facts read the stored dimensions and
+        marts read the stored facts. This also cuts the lineage of every
+        table at a durable folder, so a lost executor only recomputes the
+        table being written.
+        """
+        paths: dict[str, str] = {}
+
+        def put(name: str) -> DataFrame:
+            path = os.path.join(root, version, name)
+            self.table(name).write.mode("overwrite").parquet(path)
+            stored = self.spark.read.parquet(path)
+            self.__dict__[name] = stored
+            paths[name] = path
+            return stored
+
+        for name in DIMENSIONS:
+            put(name)
+        self.__dict__.pop("customer_keys", None)
+        fo = put("fact_order")
+        self.__dict__["order_context"] = FA.order_context(fo)
+        foi = put("fact_order_item")
+        self.__dict__["lines_with_context"] = foi.join(fo.select("order_id", "province_key"), "order_id")
+        for name in ("fact_payment", "fact_shipment", "fact_web_session", "fact_nps_response", "mart_daily_sales",
+                     "mart_daily_product_sales", "mart_ticket_cube", "mart_nps_cube", "mart_active_users",
+                     "mart_daily_sessions_by_source"):
+            put(name)
+        return paths
