@@ -345,6 +345,152 @@ FROM o JOIN fp ON fp.order_id = o.order_id LEFT JOIN fs ON fs.order_id = o.order
 WHERE o.status <> 'CANCELLED' AND fp.paid_at IS NOT NULL AND (fs.order_id IS NULL OR fs.delivered_at IS NOT NULL)
 """
 
+
+SALES_SLICE = f"""
+SELECT * FROM ({MART_DAILY_SALES}) m WHERE date_key BETWEEN 20241101 AND 20241130 AND channel_key = 1
+"""
+
+MONTHLY_SALES_SERIES = f"""
+SELECT substr(CAST(date_key AS VARCHAR), 1, 4) || '-' || substr(CAST(date_key AS VARCHAR), 5, 2) AS month,
+       CAST(sum(sales_net) AS DECIMAL(22,2)) AS amount
+FROM ({MART_DAILY_SALES}) m WHERE province_key = 1 GROUP BY 1
+"""
+
+PROVINCE_BREAKDOWN = f"""
+SELECT m.province_key, coalesce(p.name, 'No province') AS province, CAST(sum(m.sales_gross) AS DECIMAL(22,2)) AS amount
+FROM ({MART_DAILY_SALES}) m LEFT JOIN {_PROVINCE_KEYS} p ON p.province_key = m.province_key
+GROUP BY m.province_key, p.name
+"""
+
+ACTIVITY_SERIES = f"""
+SELECT period, identified_customers, anonymous_sessions, active_users FROM ({MART_ACTIVE_USERS}) a
+WHERE period <> 'All periods'
+"""
+
+NPS_SERIES = f"""
+SELECT period, responses, nps FROM ({MART_NPS_CUBE}) c WHERE channel = 'Online store' AND period <> 'All periods'
+"""
+
+NPS_DISTRIBUTION = f"""
+WITH c AS (SELECT * FROM ({MART_NPS_CUBE}) x WHERE period = '2025-01' AND channel = 'All channels' AND responses > 0)
+SELECT 'detractors' AS bucket, detractors AS answers, pct_detractors AS pct FROM c
+UNION ALL SELECT 'passives', passives, pct_passives FROM c
+UNION ALL SELECT 'promoters', promoters, pct_promoters FROM c
+"""
+
+KPI_CARDS = f"""
+SELECT (SELECT CAST(coalesce(sum(sales_gross), 0) AS DECIMAL(22,2)) FROM ({MART_DAILY_SALES}) m
+          WHERE date_key BETWEEN 20250501 AND 20250531 AND channel_key = 2) AS sales,
+       (SELECT CAST(coalesce(sum(orders), 0) AS BIGINT) FROM ({MART_DAILY_SALES}) m
+          WHERE date_key BETWEEN 20250501 AND 20250531 AND channel_key = 2) AS orders,
+       (SELECT max(avg_ticket) FROM ({MART_TICKET_CUBE}) t
+          WHERE period = '2025-05' AND channel = 'Physical stores' AND province = 'All provinces') AS avg_ticket,
+       (SELECT max(active_users) FROM ({MART_ACTIVE_USERS}) a WHERE period = '2025-05') AS active_users,
+       (SELECT max(nps) FROM ({MART_NPS_CUBE}) c WHERE period = '2025-05' AND channel = 'Physical stores') AS nps
+"""
+
+FILTER_OPTIONS = f"""
+SELECT 'period' AS filter, period AS value, period AS label FROM ({MART_ACTIVE_USERS}) a WHERE period <> 'All periods'
+UNION ALL SELECT 'channel', '1', 'Online store'
+UNION ALL SELECT 'channel', '2', 'Physical stores'
+UNION ALL SELECT 'province', CAST(province_key AS VARCHAR), name FROM {_PROVINCE_KEYS}
+UNION ALL SELECT 'product', CAST(product_key AS VARCHAR), name FROM {_PRODUCT_KEYS}
+"""
+
+MISSING_PROVINCE_BY_CHANNEL = f"""
+SELECT CASE channel_key WHEN 1 THEN 'ONLINE' WHEN 2 THEN 'OFFLINE' END AS channel, count(*) AS orders,
+       count(*) FILTER (WHERE province_key IS NULL) AS orders_without_province
+FROM ({FACT_ORDER}) f GROUP BY 1
+"""
+
+AMOUNT_IDENTITIES = f"""
+SELECT (SELECT count(*) FROM ({FACT_ORDER}) f
+          WHERE NOT coalesce(total_amount = subtotal + tax_amount + shipping_fee, false)) AS order_mismatches,
+       (SELECT count(*) FROM ({FACT_ORDER_ITEM}) i
+          WHERE NOT coalesce(line_total = quantity * unit_price - discount_amount, false)) AS line_mismatches
+"""
+
+HEADER_VS_LINES = f"""
+WITH l AS (SELECT order_id, sum(line_total) AS s FROM ({FACT_ORDER_ITEM}) i GROUP BY order_id)
+SELECT count(*) FILTER (WHERE l.order_id IS NULL) AS orders_without_lines,
+       count(*) FILTER (WHERE l.order_id IS NOT NULL AND f.subtotal IS DISTINCT FROM l.s) AS subtotal_mismatches
+FROM ({FACT_ORDER}) f LEFT JOIN l ON l.order_id = f.order_id
+"""
+
+SALES_PARITY = f"""
+WITH r AS (SELECT count(*) AS n, CAST(sum(total_amount) AS DECIMAL(22,2)) AS s FROM {_ORDERS}
+           WHERE status IN ('PAID', 'FULFILLED')),
+w AS (SELECT count(*) AS n, CAST(sum(total_amount) AS DECIMAL(22,2)) AS s FROM ({FACT_ORDER}) f
+      WHERE status IN ('PAID', 'FULFILLED'))
+SELECT r.n AS raw_orders, w.n AS warehouse_orders, w.n - r.n AS diff_orders, r.s AS raw_sales, w.s AS warehouse_sales,
+       CAST(w.s - r.s AS DECIMAL(22,2)) AS diff_sales,
+       CASE WHEN r.n > 0 THEN CAST(r.s AS DOUBLE) / r.n END AS raw_ticket,
+       CASE WHEN w.n > 0 THEN CAST(w.s AS DOUBLE) / w.n END AS warehouse_ticket,
+       round(CASE WHEN w.n > 0 THEN CAST(w.s AS DOUBLE) / w.n END - CASE WHEN r.n > 0 THEN CAST(r.s AS DOUBLE) / r.n END, 2)
+         AS diff_ticket
+FROM r, w
+"""
+
+REPRICE_ORDERS = f"""
+WITH l AS (
+  SELECT l.order_id, o.channel_id, o.order_date, o.shipping_address_id,
+         l.quantity * p.list_price - round(l.quantity * p.list_price *
+           CASE WHEN CAST(o.order_date AS DATE) BETWEEN DATE '2024-05-13' AND DATE '2024-05-15' THEN 20
+                WHEN CAST(o.order_date AS DATE) BETWEEN DATE '2025-05-12' AND DATE '2025-05-14' THEN 20
+                WHEN CAST(o.order_date AS DATE) BETWEEN DATE '2024-11-04' AND DATE '2024-11-06' THEN 15
+                WHEN CAST(o.order_date AS DATE) BETWEEN DATE '2024-11-29' AND DATE '2024-12-01' THEN 15
+                ELSE 0 END / 100.0, 2) AS line
+  FROM {_LINES} l JOIN {_ORDERS} o ON o.order_id = l.order_id LEFT JOIN product p ON p.product_id = l.product_id),
+s AS (SELECT order_id, any_value(channel_id) AS channel_id, any_value(order_date) AS order_date,
+             any_value(shipping_address_id) AS shipping_address_id,
+             CASE WHEN count(*) FILTER (WHERE line IS NULL) > 0 THEN NULL ELSE CAST(sum(line) AS DECIMAL(22,2)) END AS sub
+      FROM l GROUP BY order_id),
+f AS (SELECT s.*, CAST(round(sub * 0.21, 2) AS DECIMAL(22,2)) AS tax,
+             CAST(CASE WHEN channel_id = 2 THEN 0
+                  WHEN CAST(order_date AS DATE) BETWEEN DATE '2024-05-13' AND DATE '2024-05-15'
+                    OR CAST(order_date AS DATE) BETWEEN DATE '2025-05-12' AND DATE '2025-05-14'
+                    OR CAST(order_date AS DATE) BETWEEN DATE '2024-11-04' AND DATE '2024-11-06' THEN 0
+                  WHEN sub IS NULL THEN NULL
+                  WHEN sub >= 45000 THEN 0
+                  ELSE CASE a.province_id WHEN 1 THEN 1200 WHEN 2 THEN 1500 WHEN 3 THEN 1500 WHEN 4 THEN 1800 END
+                  END AS DECIMAL(12,2)) AS fee
+      FROM s LEFT JOIN address a ON a.address_id = s.shipping_address_id)
+SELECT order_id, sub AS expected_subtotal, tax AS expected_tax, fee AS expected_shipping_fee,
+       CAST(sub + tax + fee AS DECIMAL(22,2)) AS expected_total
+FROM f
+"""
+
+PRIMARY_KEY_VIOLATIONS = " UNION ALL ".join(
+    f"SELECT 'primary_key' AS rule, '{t}' AS table_name, CAST({k} AS VARCHAR) AS key FROM {t} "
+    f"GROUP BY {k} HAVING count(*) > 1 OR {k} IS NULL"
+    for t, k in (("province", "province_id"), ("product_category", "category_id"), ("product", "product_id"),
+                 ("retail_store", "store_id"), ("customer_account", "customer_id"), ("address", "address_id"),
+                 ("sales_order", "order_id"), ("sales_order_item", "order_item_id"), ("payment", "payment_id"),
+                 ("shipment", "shipment_id"), ("web_session", "session_id"), ("nps_response", "nps_id")))
+
+MONTHLY_SCORECARD = f"""
+WITH s AS (SELECT strftime(CAST(order_date AS DATE), '%Y-%m') AS month, count(*) AS orders,
+                  CAST(sum(total_amount) AS DECIMAL(22,2)) AS sales
+           FROM {_ORDERS} WHERE status IN ('PAID', 'FULFILLED') GROUP BY 1),
+n AS (SELECT strftime(CAST(responded_at AS DATE), '%Y-%m') AS month,
+             100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / count(*) AS nps
+      FROM {_ANSWERS} GROUP BY 1),
+a AS (SELECT strftime(CAST(started_at AS DATE), '%Y-%m') AS month, count(DISTINCT customer_id) AS ic,
+             count(*) FILTER (WHERE customer_id IS NULL) AS an FROM {_SESSIONS} GROUP BY 1),
+p AS (SELECT strftime(CAST(o.order_date AS DATE), '%Y-%m') AS month, pr.name, sum(l.line_total) AS t
+      FROM {_LINES} l JOIN {_ORDERS} o ON o.order_id = l.order_id JOIN product pr ON pr.product_id = l.product_id
+      WHERE o.status IN ('PAID', 'FULFILLED') GROUP BY 1, 2),
+t AS (SELECT month, name FROM (SELECT month, name, row_number() OVER (PARTITION BY month ORDER BY t DESC, name) AS r
+                               FROM p) WHERE r = 1),
+m AS (SELECT month FROM s UNION SELECT month FROM n)
+SELECT m.month, CAST(coalesce(s.orders, 0) AS BIGINT) AS orders, s.sales,
+       coalesce(CAST(s.sales AS DOUBLE) / s.orders, 0.0) AS avg_ticket,
+       CAST(coalesce(a.ic, 0) AS BIGINT) AS identified_customers, CAST(coalesce(a.an, 0) AS BIGINT) AS anonymous_sessions,
+       coalesce(n.nps, 0.0) AS nps, coalesce(t.name, '-') AS top_product
+FROM m LEFT JOIN s ON s.month = m.month LEFT JOIN n ON n.month = m.month LEFT JOIN a ON a.month = m.month
+LEFT JOIN t ON t.month = m.month
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "total_sales": TOTAL_SALES,
     "average_ticket": AVERAGE_TICKET,
@@ -384,4 +530,19 @@ ORACLE_SQL: dict[str, str] = {
     "payment_count_violations": PAYMENT_COUNT_VIOLATIONS,
     "dormant_customers": DORMANT_CUSTOMERS,
     "survey_schedule": SURVEY_SCHEDULE,
+    "sales_slice": SALES_SLICE,
+    "monthly_sales_series": MONTHLY_SALES_SERIES,
+    "province_breakdown": PROVINCE_BREAKDOWN,
+    "activity_series": ACTIVITY_SERIES,
+    "nps_series": NPS_SERIES,
+    "nps_distribution": NPS_DISTRIBUTION,
+    "kpi_cards": KPI_CARDS,
+    "filter_options": FILTER_OPTIONS,
+    "missing_province_by_channel": MISSING_PROVINCE_BY_CHANNEL,
+    "amount_identities": AMOUNT_IDENTITIES,
+    "header_vs_lines": HEADER_VS_LINES,
+    "sales_parity": SALES_PARITY,
+    "reprice_orders": REPRICE_ORDERS,
+    "primary_key_violations": PRIMARY_KEY_VIOLATIONS,
+    "monthly_scorecard": MONTHLY_SCORECARD,
 }
