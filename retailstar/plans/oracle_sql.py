@@ -491,6 +491,353 @@ FROM m LEFT JOIN s ON s.month = m.month LEFT JOIN n ON n.month = m.month LEFT JO
 LEFT JOIN t ON t.month = m.month
 """
 
+_FK_LINKS = (
+    ("sales_order", "order_id", "customer_id", "customer_account", "customer_id"),
+    ("web_session", "session_id", "customer_id", "customer_account", "customer_id"),
+    ("nps_response", "nps_id", "customer_id", "customer_account", "customer_id"),
+    ("sales_order", "order_id", "store_id", "retail_store", "store_id"),
+    ("sales_order", "order_id", "billing_address_id", "address", "address_id"),
+    ("sales_order", "order_id", "shipping_address_id", "address", "address_id"),
+    ("retail_store", "store_id", "address_id", "address", "address_id"),
+    ("sales_order_item", "order_item_id", "order_id", "sales_order", "order_id"),
+    ("payment", "payment_id", "order_id", "sales_order", "order_id"),
+    ("shipment", "shipment_id", "order_id", "sales_order", "order_id"),
+    ("sales_order_item", "order_item_id", "product_id", "product", "product_id"),
+    ("product", "product_id", "category_id", "product_category", "category_id"),
+    ("product_category", "category_id", "parent_id", "product_category", "category_id"),
+    ("address", "address_id", "province_id", "province", "province_id"),
+)
+
+FOREIGN_KEY_VIOLATIONS = " UNION ALL ".join(
+    [f"SELECT DISTINCT 'foreign_key:{c}.{col}' AS rule, '{c}' AS table_name, CAST(x.{k} AS VARCHAR) AS key "
+     f"FROM {c} x WHERE x.{col} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {p} y WHERE y.{pc} = x.{col})"
+     for c, k, col, p, pc in _FK_LINKS]
+    + [f"SELECT DISTINCT 'foreign_key:{c}.channel_id', '{c}', CAST({k} AS VARCHAR) FROM {c} "
+       f"WHERE channel_id IS NOT NULL AND channel_id NOT IN (1, 2)"
+       for c, k in (("sales_order", "order_id"), ("nps_response", "nps_id"))])
+
+ACCEPTED_VALUE_VIOLATIONS = " UNION ALL ".join(
+    [f"SELECT DISTINCT 'accepted_values:{t}.{c}' AS rule, '{t}' AS table_name, CAST({k} AS VARCHAR) AS key "
+     f"FROM {t} WHERE NOT coalesce({c} IN ({v}), false)"
+     for t, k, c, v in (
+         ("customer_account", "customer_id", "status", "'A', 'I'"), ("product", "product_id", "status", "'A', 'I'"),
+         ("sales_order", "order_id", "status", "'CREATED', 'PAID', 'CANCELLED', 'FULFILLED', 'REFUNDED'"),
+         ("sales_order", "order_id", "currency_code", "'ARS'"), ("address", "address_id", "country_code", "'AR'"),
+         ("payment", "payment_id", "method", "'CASH', 'CARD', 'TRANSFER', 'GATEWAY'"),
+         ("payment", "payment_id", "status", "'PENDING', 'PAID', 'FAILED', 'REFUNDED'"),
+         ("shipment", "shipment_id", "status", "'READY', 'SHIPPED', 'DELIVERED', 'CANCELLED'"))]
+    + ["SELECT DISTINCT 'score_range', 'nps_response', CAST(nps_id AS VARCHAR) FROM nps_response "
+       "WHERE score IS NULL OR score NOT BETWEEN 0 AND 10",
+       "SELECT DISTINCT 'positive_quantity', 'sales_order_item', CAST(order_item_id AS VARCHAR) FROM sales_order_item "
+       "WHERE quantity IS NULL OR quantity <= 0"])
+
+ORDER_LINE_STRUCTURE_VIOLATIONS = f"""
+WITH l AS (SELECT DISTINCT order_item_id, order_id, product_id, line_total FROM sales_order_item),
+o AS (SELECT DISTINCT order_id, subtotal FROM sales_order),
+s AS (SELECT order_id, sum(line_total) AS t, count(*) FILTER (WHERE line_total IS NULL) AS nulls FROM l GROUP BY order_id)
+SELECT DISTINCT 'one_line_per_product' AS rule, 'sales_order' AS table_name, CAST(order_id AS VARCHAR) AS key
+FROM (SELECT order_id FROM l GROUP BY order_id, product_id HAVING count(DISTINCT order_item_id) > 1)
+UNION ALL
+SELECT DISTINCT 'order_has_lines', 'sales_order', CAST(o.order_id AS VARCHAR) FROM o
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.order_id = o.order_id)
+UNION ALL
+SELECT DISTINCT 'subtotal_matches_lines', 'sales_order', CAST(o.order_id AS VARCHAR)
+FROM o LEFT JOIN s ON s.order_id = o.order_id
+WHERE coalesce(s.nulls, 0) > 0 OR coalesce(abs(o.subtotal - coalesce(s.t, 0)) > 0.01, true)
+"""
+
+_CARRY_OUT = """(SELECT o.order_id FROM sales_order o JOIN retail_store st ON st.store_id = o.store_id
+                  WHERE o.shipping_address_id = st.address_id)"""
+
+CHANNEL_RULE_VIOLATIONS = f"""
+SELECT DISTINCT 'store_null_iff_online' AS rule, 'sales_order' AS table_name, CAST(order_id AS VARCHAR) AS key
+FROM sales_order WHERE (channel_id = 1) <> (store_id IS NULL)
+UNION ALL
+SELECT DISTINCT 'carry_out_not_shipped', 'sales_order', CAST(o.order_id AS VARCHAR) FROM sales_order o
+WHERE o.order_id IN {_CARRY_OUT}
+  AND (NOT coalesce(o.shipping_fee = 0, false) OR EXISTS (SELECT 1 FROM shipment s WHERE s.order_id = o.order_id))
+UNION ALL
+SELECT DISTINCT 'online_not_sent_to_store', 'sales_order', CAST(order_id AS VARCHAR) FROM sales_order
+WHERE channel_id = 1 AND shipping_address_id IN (SELECT address_id FROM retail_store)
+"""
+
+SHIPPING_FEE_VIOLATIONS = f"""
+SELECT DISTINCT 'shipping_fee_tariff' AS rule, 'sales_order' AS table_name, CAST(o.order_id AS VARCHAR) AS key
+FROM sales_order o LEFT JOIN address a ON a.address_id = o.shipping_address_id
+WHERE o.order_id NOT IN {_CARRY_OUT}
+  AND NOT coalesce(o.shipping_fee = 0, false)
+  AND coalesce(o.shipping_fee IS NULL
+      OR (CASE a.province_id WHEN 1 THEN 1200 WHEN 2 THEN 1500 WHEN 3 THEN 1500 WHEN 4 THEN 1800 END) IS NULL
+      OR o.shipping_fee <> (CASE a.province_id WHEN 1 THEN 1200 WHEN 2 THEN 1500 WHEN 3 THEN 1500 WHEN 4 THEN 1800 END)
+      OR o.subtotal >= 45000, true)
+"""
+
+_FIRST_PAYMENT = """(SELECT order_id, arg_min_null(status, payment_id) AS pstatus, arg_min_null(paid_at, payment_id) AS paid_at
+                      FROM (SELECT DISTINCT * FROM payment) GROUP BY order_id)"""
+_FIRST_SHIPMENT = """(SELECT order_id, arg_min_null(status, shipment_id) AS sstatus,
+                             arg_min_null(delivered_at, shipment_id) AS delivered_at
+                      FROM (SELECT DISTINCT * FROM shipment) GROUP BY order_id)"""
+
+ORDER_STATE_VIOLATIONS = f"""
+WITH o AS (SELECT DISTINCT order_id, channel_id, status FROM sales_order),
+v(os, ps, ss) AS (VALUES ('CREATED', 'PENDING', NULL), ('CANCELLED', 'FAILED', NULL), ('CANCELLED', 'REFUNDED', 'CANCELLED'),
+                         ('PAID', 'PAID', 'READY'), ('PAID', 'PAID', 'SHIPPED'), ('FULFILLED', 'PAID', 'DELIVERED'),
+                         ('FULFILLED', 'PAID', NULL), ('REFUNDED', 'REFUNDED', 'DELIVERED'), ('REFUNDED', 'REFUNDED', NULL))
+SELECT DISTINCT 'valid_state_combination' AS rule, 'sales_order' AS table_name, CAST(o.order_id AS VARCHAR) AS key
+FROM o JOIN {_FIRST_PAYMENT} p ON p.order_id = o.order_id LEFT JOIN {_FIRST_SHIPMENT} s ON s.order_id = o.order_id
+WHERE NOT EXISTS (SELECT 1 FROM v WHERE v.os = o.status AND v.ps = p.pstatus AND v.ss IS NOT DISTINCT FROM s.sstatus)
+UNION ALL
+SELECT DISTINCT 'paid_online_has_shipment', 'sales_order', CAST(o.order_id AS VARCHAR) FROM o
+WHERE o.channel_id = 1 AND o.status IN ('PAID', 'FULFILLED', 'REFUNDED')
+  AND NOT EXISTS (SELECT 1 FROM shipment s WHERE s.order_id = o.order_id)
+"""
+
+PAYMENT_FIELD_VIOLATIONS = f"""
+WITH p AS (SELECT DISTINCT * FROM payment),
+j AS (SELECT p.*, o.channel_id, o.order_date FROM p JOIN (SELECT DISTINCT order_id, channel_id, order_date FROM sales_order) o
+      ON o.order_id = p.order_id)
+SELECT DISTINCT 'payment_fields_match_status' AS rule, 'payment' AS table_name, CAST(payment_id AS VARCHAR) AS key FROM p
+WHERE (paid_at IS NOT NULL) <> coalesce(status IN ('PAID', 'REFUNDED'), false)
+   OR (coalesce(length(transaction_ref) > 0, false) AND paid_at IS NULL)
+   OR (paid_at IS NOT NULL AND NOT coalesce(method = 'CASH', false) AND NOT coalesce(length(transaction_ref) > 0, false))
+UNION ALL
+SELECT DISTINCT 'method_allowed_for_channel', 'payment', CAST(payment_id AS VARCHAR) FROM j
+WHERE NOT coalesce((channel_id = 1 AND method IN ('CARD', 'GATEWAY')) OR (channel_id = 2 AND method IN ('CASH', 'CARD', 'TRANSFER')), false)
+UNION ALL
+SELECT DISTINCT 'paid_after_order', 'payment', CAST(payment_id AS VARCHAR) FROM j WHERE paid_at < order_date
+UNION ALL
+SELECT DISTINCT 'store_payment_immediate', 'payment', CAST(payment_id AS VARCHAR) FROM j
+WHERE channel_id = 2 AND paid_at > order_date + INTERVAL 5 MINUTE
+"""
+
+SHIPMENT_FIELD_VIOLATIONS = f"""
+SELECT DISTINCT 'shipment_fields_match_status' AS rule, 'shipment' AS table_name, CAST(s.shipment_id AS VARCHAR) AS key
+FROM (SELECT DISTINCT * FROM shipment) s LEFT JOIN {_FIRST_PAYMENT} p ON p.order_id = s.order_id
+WHERE coalesce(
+     (s.status IN ('READY', 'CANCELLED') AND (s.shipped_at IS NOT NULL OR s.delivered_at IS NOT NULL))
+  OR (s.status = 'SHIPPED' AND (s.shipped_at IS NULL OR s.delivered_at IS NOT NULL))
+  OR (s.status = 'DELIVERED' AND (s.shipped_at IS NULL OR s.delivered_at IS NULL))
+  OR (coalesce(length(s.tracking_number) > 0, false) <> (s.shipped_at IS NOT NULL))
+  OR coalesce(s.shipped_at < p.paid_at, false)
+  OR coalesce(s.delivered_at <= s.shipped_at, false), false)
+"""
+
+PERIOD_AND_CUTOFF_VIOLATIONS = " UNION ALL ".join(
+    [f"SELECT DISTINCT 'nothing_after_cutoff:{c}' AS rule, '{t}' AS table_name, CAST({k} AS VARCHAR) AS key "
+     f"FROM {t} WHERE {c} > TIMESTAMP '2025-09-30 23:59:59'"
+     for t, k, c in (("customer_account", "customer_id", "created_at"), ("address", "address_id", "created_at"),
+                     ("sales_order", "order_id", "order_date"), ("payment", "payment_id", "paid_at"),
+                     ("shipment", "shipment_id", "shipped_at"), ("shipment", "shipment_id", "delivered_at"),
+                     ("web_session", "session_id", "started_at"), ("web_session", "session_id", "ended_at"),
+                     ("nps_response", "nps_id", "responded_at"))]
+    + ["SELECT DISTINCT 'order_in_period', 'sales_order', CAST(order_id AS VARCHAR) FROM sales_order "
+       "WHERE order_date IS NULL OR order_date < TIMESTAMP '2024-01-01 00:00:00' "
+       "OR order_date > TIMESTAMP '2025-09-30 23:59:59'"])
+
+SIGNUP_AND_SESSION_TIME_VIOLATIONS = """
+SELECT DISTINCT 'order_after_signup' AS rule, 'sales_order' AS table_name, CAST(o.order_id AS VARCHAR) AS key
+FROM sales_order o JOIN customer_account c ON c.customer_id = o.customer_id WHERE o.order_date < c.created_at
+UNION ALL
+SELECT DISTINCT 'address_before_order:billing', 'sales_order', CAST(o.order_id AS VARCHAR)
+FROM sales_order o JOIN address a ON a.address_id = o.billing_address_id WHERE a.created_at > o.order_date
+UNION ALL
+SELECT DISTINCT 'address_before_order:shipping', 'sales_order', CAST(o.order_id AS VARCHAR)
+FROM sales_order o JOIN address a ON a.address_id = o.shipping_address_id WHERE a.created_at > o.order_date
+UNION ALL
+SELECT DISTINCT 'session_after_signup', 'web_session', CAST(s.session_id AS VARCHAR)
+FROM web_session s JOIN customer_account c ON c.customer_id = s.customer_id WHERE s.started_at < c.created_at
+UNION ALL
+SELECT DISTINCT 'session_end_after_start', 'web_session', CAST(session_id AS VARCHAR) FROM web_session
+WHERE ended_at < started_at
+"""
+
+NPS_WITHOUT_ELIGIBLE_ORDER = f"""
+WITH e AS (
+  SELECT o.customer_id, o.channel_id,
+         min(CASE WHEN s.order_id IS NOT NULL THEN CAST(s.delivered_at AS DATE) + 7 ELSE CAST(o.order_date AS DATE) + 1 END)
+           AS eligible
+  FROM (SELECT DISTINCT order_id, customer_id, channel_id, status, order_date FROM sales_order) o
+  LEFT JOIN {_FIRST_SHIPMENT} s ON s.order_id = o.order_id
+  WHERE o.status IN ('FULFILLED', 'REFUNDED') GROUP BY 1, 2)
+SELECT DISTINCT 'nps_after_eligible_order' AS rule, 'nps_response' AS table_name, CAST(a.nps_id AS VARCHAR) AS key
+FROM nps_response a LEFT JOIN e ON e.customer_id = a.customer_id AND e.channel_id = a.channel_id
+WHERE a.customer_id IS NOT NULL AND (e.eligible IS NULL OR CAST(a.responded_at AS DATE) < e.eligible)
+"""
+
+CONTROL_TOTALS = f"""
+WITH r AS (
+  SELECT 'order_total' AS measure, (SELECT CAST(sum(total_amount) AS DECIMAL(22,2)) FROM {_ORDERS}) AS raw_total,
+         (SELECT CAST(sum(total_amount) AS DECIMAL(22,2)) FROM ({FACT_ORDER}) f) AS warehouse_total
+  UNION ALL
+  SELECT 'line_total', (SELECT CAST(sum(line_total) AS DECIMAL(22,2)) FROM {_LINES}),
+         (SELECT CAST(sum(line_total) AS DECIMAL(22,2)) FROM ({FACT_ORDER_ITEM}) i)
+  UNION ALL
+  SELECT 'payment_amount', (SELECT CAST(sum(amount) AS DECIMAL(22,2)) FROM (SELECT DISTINCT * FROM payment)),
+         (SELECT CAST(sum(amount) AS DECIMAL(22,2)) FROM ({FACT_PAYMENT}) p))
+SELECT measure, raw_total, warehouse_total,
+       CAST(coalesce(warehouse_total, 0) - coalesce(raw_total, 0) AS DECIMAL(22,2)) AS difference FROM r
+"""
+
+FACT_KEY_COVERAGE = " UNION ALL ".join(
+    f"""SELECT '{f}' AS fact, count(r.id) AS raw_ids, count(w.id) AS warehouse_ids,
+               count(*) FILTER (WHERE w.id IS NULL) AS missing_in_warehouse,
+               count(*) FILTER (WHERE r.id IS NULL) AS without_source
+        FROM (SELECT DISTINCT {k} AS id FROM {t} WHERE {k} IS NOT NULL) r
+        FULL JOIN (SELECT DISTINCT {k} AS id FROM ({sql}) x) w ON w.id = r.id"""
+    for f, t, k, sql in (("fact_order", "sales_order", "order_id", FACT_ORDER),
+                         ("fact_order_item", "sales_order_item", "order_item_id", FACT_ORDER_ITEM),
+                         ("fact_payment", "payment", "payment_id", FACT_PAYMENT),
+                         ("fact_shipment", "shipment", "shipment_id", FACT_SHIPMENT),
+                         ("fact_web_session", "web_session", "session_id", FACT_WEB_SESSION),
+                         ("fact_nps_response", "nps_response", "nps_id", FACT_NPS_RESPONSE)))
+
+ORDER_AMOUNT_DIFFS = f"""
+SELECT count(*) AS matched_orders,
+       count(*) FILTER (WHERE r.subtotal IS DISTINCT FROM f.subtotal) AS subtotal_diffs,
+       count(*) FILTER (WHERE r.tax_amount IS DISTINCT FROM f.tax_amount) AS tax_diffs,
+       count(*) FILTER (WHERE r.shipping_fee IS DISTINCT FROM f.shipping_fee) AS fee_diffs,
+       count(*) FILTER (WHERE r.total_amount IS DISTINCT FROM f.total_amount) AS total_diffs,
+       count(*) FILTER (WHERE f.amount_with_tax_without_shipping IS DISTINCT FROM r.total_amount - r.shipping_fee)
+         AS derived_diffs
+FROM {_ORDERS} r JOIN ({FACT_ORDER}) f ON f.order_id = r.order_id
+"""
+
+LOST_ORDER_KEYS = f"""
+SELECT count(*) FILTER (WHERE r.customer_id IS NOT NULL AND f.customer_key IS NULL) AS lost_customer,
+       count(*) FILTER (WHERE r.channel_id IS NOT NULL AND f.channel_key IS NULL) AS lost_channel,
+       count(*) FILTER (WHERE r.order_date IS NOT NULL AND f.date_key IS NULL) AS lost_date,
+       count(*) FILTER (WHERE r.store_id IS NOT NULL AND f.store_key IS NULL) AS lost_store,
+       count(*) FILTER (WHERE a.address_id IS NOT NULL AND a.province_id IS NOT NULL AND f.province_key IS NULL)
+         AS lost_province
+FROM {_ORDERS} r JOIN ({FACT_ORDER}) f ON f.order_id = r.order_id LEFT JOIN address a ON a.address_id = r.shipping_address_id
+"""
+
+LOST_CUSTOMER_KEYS = f"""
+SELECT 'web_session' AS source, count(*) FILTER (WHERE r.customer_id IS NOT NULL AND f.customer_key IS NULL) AS lost
+FROM {_SESSIONS} r JOIN ({FACT_WEB_SESSION}) f ON f.session_id = r.session_id
+UNION ALL
+SELECT 'nps_response', count(*) FILTER (WHERE r.customer_id IS NOT NULL AND f.customer_key IS NULL)
+FROM {_ANSWERS} r JOIN ({FACT_NPS_RESPONSE}) f ON f.nps_id = r.nps_id
+"""
+
+DATE_AND_SCORE_DIFFS = f"""
+SELECT 'order_date' AS "check", count(*) FILTER (WHERE CAST(r.order_date AS DATE) IS DISTINCT FROM
+         strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d')::DATE) AS mismatches
+FROM {_ORDERS} r JOIN ({FACT_ORDER}) f ON f.order_id = r.order_id
+UNION ALL
+SELECT 'session_date', count(*) FILTER (WHERE CAST(r.started_at AS DATE) IS DISTINCT FROM
+         strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d')::DATE)
+FROM {_SESSIONS} r JOIN ({FACT_WEB_SESSION}) f ON f.session_id = r.session_id
+UNION ALL
+SELECT 'nps_date', count(*) FILTER (WHERE CAST(r.responded_at AS DATE) IS DISTINCT FROM
+         strptime(CAST(f.date_key AS VARCHAR), '%Y%m%d')::DATE)
+FROM {_ANSWERS} r JOIN ({FACT_NPS_RESPONSE}) f ON f.nps_id = r.nps_id
+UNION ALL
+SELECT 'nps_score', count(*) FILTER (WHERE r.score IS DISTINCT FROM f.score)
+FROM {_ANSWERS} r JOIN ({FACT_NPS_RESPONSE}) f ON f.nps_id = r.nps_id
+"""
+
+ACTIVITY_NPS_PARITY = f"""
+WITH r AS (SELECT CAST(count(DISTINCT customer_id) AS DOUBLE) AS ic,
+                  CAST(count(*) FILTER (WHERE customer_id IS NULL) AS DOUBLE) AS an
+           FROM (SELECT DISTINCT session_id, customer_id FROM web_session)),
+w AS (SELECT CAST(count(DISTINCT customer_key) AS DOUBLE) AS ic,
+             CAST(count(*) FILTER (WHERE customer_key IS NULL) AS DOUBLE) AS an FROM ({FACT_WEB_SESSION}) f),
+rn AS (SELECT 100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / count(*) AS v
+       FROM (SELECT DISTINCT nps_id, score FROM nps_response)),
+wn AS (SELECT 100.0 * (count(*) FILTER (WHERE score >= 9) - count(*) FILTER (WHERE score <= 6)) / count(*) AS v
+       FROM ({FACT_NPS_RESPONSE}) f)
+SELECT 'identified_customers' AS metric, r.ic AS raw_value, w.ic AS warehouse_value, w.ic - r.ic AS difference FROM r, w
+UNION ALL SELECT 'anonymous_sessions', r.an, w.an, w.an - r.an FROM r, w
+UNION ALL SELECT 'nps', rn.v, wn.v, wn.v - rn.v FROM rn, wn
+"""
+
+PROVINCE_SALES_PARITY = f"""
+WITH r AS (SELECT a.province_id AS pid, CAST(sum(o.total_amount) AS DECIMAL(22,2)) AS s
+           FROM {_ORDERS} o LEFT JOIN address a ON a.address_id = o.shipping_address_id
+           WHERE o.status IN ('PAID', 'FULFILLED') GROUP BY 1),
+w AS (SELECT p.province_id AS pid, CAST(sum(f.total_amount) AS DECIMAL(22,2)) AS s
+      FROM ({FACT_ORDER}) f LEFT JOIN {_PROVINCE_KEYS} p ON p.province_key = f.province_key
+      WHERE f.status IN ('PAID', 'FULFILLED') GROUP BY 1)
+SELECT coalesce(r.pid, w.pid) AS province_id, r.s AS raw_sales, w.s AS warehouse_sales,
+       CAST(coalesce(w.s, 0) - coalesce(r.s, 0) AS DECIMAL(22,2)) AS difference,
+       CASE WHEN coalesce(w.s, 0) - coalesce(r.s, 0) = 0 THEN 'OK' ELSE 'REVIEW' END AS status
+FROM r FULL JOIN w ON r.pid IS NOT DISTINCT FROM w.pid
+"""
+
+RANKING_PARITY = f"""
+WITH r AS (SELECT month, product_id, s, CAST(dense_rank() OVER (PARTITION BY month ORDER BY s DESC) AS INTEGER) AS rk
+           FROM (SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month, l.product_id,
+                        CAST(sum(l.line_total) AS DECIMAL(22,2)) AS s
+                 FROM {_LINES} l JOIN {_ORDERS} o ON o.order_id = l.order_id
+                 WHERE o.status IN ('PAID', 'FULFILLED') GROUP BY 1, 2)),
+w AS (SELECT month, product_id, s, CAST(dense_rank() OVER (PARTITION BY month ORDER BY s DESC) AS INTEGER) AS rk
+      FROM (SELECT CAST(date_trunc('month', strptime(CAST(i.date_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month,
+                   p.product_id, CAST(sum(i.line_total) AS DECIMAL(22,2)) AS s
+            FROM ({FACT_ORDER_ITEM}) i JOIN {_PRODUCT_KEYS} pk ON pk.product_key = i.product_key
+            JOIN product p ON p.product_id = pk.product_id
+            WHERE i.order_status IN ('PAID', 'FULFILLED') GROUP BY 1, 2))
+SELECT coalesce(r.month, w.month) AS month, coalesce(r.product_id, w.product_id) AS product_id, r.s AS raw_sales,
+       w.s AS warehouse_sales, r.rk AS raw_rank, w.rk AS warehouse_rank
+FROM r FULL JOIN w ON r.month = w.month AND r.product_id = w.product_id
+WHERE r.s IS NULL OR w.s IS NULL OR r.s <> w.s OR r.rk <> w.rk
+"""
+
+_HOLIDAYS = ("DATE '2024-01-01', DATE '2024-05-01', DATE '2024-12-25', DATE '2025-01-01', DATE '2025-05-01', "
+             "DATE '2025-12-25'")
+_BUSINESS = "(isodow({d}) <= 5 AND {d} NOT IN (" + _HOLIDAYS + "))"
+
+DISPATCH_DUE_DATES = f"""
+WITH p AS (SELECT DISTINCT p.payment_id, p.order_id, p.paid_at FROM payment p
+           WHERE p.paid_at IS NOT NULL AND p.order_id IN (SELECT order_id FROM sales_order WHERE channel_id = 1)),
+c AS (SELECT CAST(unnest(generate_series(DATE '2023-12-01', DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS d),
+b AS (SELECT d FROM c WHERE {_BUSINESS.format(d='d')})
+SELECT p.payment_id, p.order_id, p.paid_at,
+       CASE WHEN {_BUSINESS.format(d='CAST(p.paid_at AS DATE)')} AND hour(p.paid_at) < 13 THEN CAST(p.paid_at AS DATE)
+            ELSE (SELECT min(d) FROM b WHERE b.d > CAST(p.paid_at AS DATE)) END AS due_date
+FROM p
+"""
+
+BUSINESS_DAY_OFFSETS = f"""
+WITH c AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-09-30', INTERVAL 1 DAY)) AS DATE) AS d),
+x AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS d),
+b AS (SELECT d, row_number() OVER (ORDER BY d) AS i FROM x WHERE {_BUSINESS.format(d='d')}),
+n AS (SELECT unnest(range(0, 6)) AS n)
+SELECT c.d AS calendar_date, CAST(n.n AS INTEGER) AS n,
+       CASE WHEN n.n = 0 THEN c.d
+            ELSE (SELECT b2.d FROM b b2 WHERE b2.i = (SELECT count(*) FROM b b1 WHERE b1.d <= c.d) + n.n) END AS result_date
+FROM c, n
+"""
+
+COMMERCIAL_CALENDAR = f"""
+WITH c AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-09-30', INTERVAL 1 DAY)) AS DATE) AS d),
+t AS (SELECT d, year(d) AS y,
+             (make_date(year(d), 6, 1) + CAST((7 - isodow(make_date(year(d), 6, 1))) % 7 AS INTEGER) + 14) AS jun,
+             (make_date(year(d), 8, 1) + CAST((7 - isodow(make_date(year(d), 8, 1))) % 7 AS INTEGER) + 14) AS aug,
+             (make_date(year(d), 10, 1) + CAST((7 - isodow(make_date(year(d), 10, 1))) % 7 AS INTEGER) + 14) AS oct
+      FROM c)
+SELECT d AS calendar_date, d IN ({_HOLIDAYS}) AS is_holiday, {_BUSINESS.format(d='d')} AS is_business_day,
+       CAST(CASE WHEN d BETWEEN DATE '2024-05-13' AND DATE '2024-05-15' OR d BETWEEN DATE '2025-05-12' AND DATE '2025-05-14'
+                 THEN 20
+                 WHEN d BETWEEN DATE '2024-11-04' AND DATE '2024-11-06' OR d BETWEEN DATE '2024-11-29' AND DATE '2024-12-01'
+                 THEN 15 ELSE 0 END AS INTEGER) AS discount_pct,
+       (d BETWEEN DATE '2024-05-13' AND DATE '2024-05-15' OR d BETWEEN DATE '2025-05-12' AND DATE '2025-05-14'
+        OR d BETWEEN DATE '2024-11-04' AND DATE '2024-11-06') AS free_shipping,
+       CASE WHEN d BETWEEN jun - 10 AND jun THEN 'june' WHEN d BETWEEN aug - 7 AND aug THEN 'august'
+            WHEN d BETWEEN oct - 10 AND oct THEN 'october' END AS runup,
+       CASE WHEN month(d) * 100 + day(d) BETWEEN 215 AND 310 THEN 'back_to_school'
+            WHEN month(d) * 100 + day(d) BETWEEN 1210 AND 1224 THEN 'festive'
+            WHEN month(d) * 100 + day(d) BETWEEN 1226 AND 1231 THEN 'year_end' END AS season,
+       d BETWEEN DATE '2024-07-01' AND DATE '2024-08-31' AS carrier_delay,
+       (isodow(d) = 2 AND (day(d) BETWEEN 8 AND 14 OR day(d) BETWEEN 22 AND 28)) AS newsletter_day
+FROM t
+"""
+
+ORDER_STREAM_DAILY_SALES = f"""
+SELECT CAST(order_date AS DATE) AS calendar_date, count(*) AS orders, CAST(sum(total_amount) AS DECIMAL(22,2)) AS sales
+FROM {_ORDERS} WHERE status IN ('PAID', 'FULFILLED') GROUP BY 1
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "total_sales": TOTAL_SALES,
     "average_ticket": AVERAGE_TICKET,
@@ -545,4 +892,29 @@ ORACLE_SQL: dict[str, str] = {
     "reprice_orders": REPRICE_ORDERS,
     "primary_key_violations": PRIMARY_KEY_VIOLATIONS,
     "monthly_scorecard": MONTHLY_SCORECARD,
+    "foreign_key_violations": FOREIGN_KEY_VIOLATIONS,
+    "accepted_value_violations": ACCEPTED_VALUE_VIOLATIONS,
+    "order_line_structure_violations": ORDER_LINE_STRUCTURE_VIOLATIONS,
+    "channel_rule_violations": CHANNEL_RULE_VIOLATIONS,
+    "shipping_fee_violations": SHIPPING_FEE_VIOLATIONS,
+    "order_state_violations": ORDER_STATE_VIOLATIONS,
+    "payment_field_violations": PAYMENT_FIELD_VIOLATIONS,
+    "shipment_field_violations": SHIPMENT_FIELD_VIOLATIONS,
+    "period_and_cutoff_violations": PERIOD_AND_CUTOFF_VIOLATIONS,
+    "signup_and_session_time_violations": SIGNUP_AND_SESSION_TIME_VIOLATIONS,
+    "nps_without_eligible_order": NPS_WITHOUT_ELIGIBLE_ORDER,
+    "control_totals": CONTROL_TOTALS,
+    "fact_key_coverage": FACT_KEY_COVERAGE,
+    "order_amount_diffs": ORDER_AMOUNT_DIFFS,
+    "lost_order_keys": LOST_ORDER_KEYS,
+    "lost_customer_keys": LOST_CUSTOMER_KEYS,
+    "date_and_score_diffs": DATE_AND_SCORE_DIFFS,
+    "activity_nps_parity": ACTIVITY_NPS_PARITY,
+    "province_sales_parity": PROVINCE_SALES_PARITY,
+    "ranking_parity": RANKING_PARITY,
+    "dispatch_due_dates": DISPATCH_DUE_DATES,
+    "business_day_offsets": BUSINESS_DAY_OFFSETS,
+    "commercial_calendar": COMMERCIAL_CALENDAR,
+    "order_stream_daily_sales": ORDER_STREAM_DAILY_SALES,
+    "session_activity_stream": DAILY_ACTIVE_USERS,
 }

@@ -8,11 +8,12 @@ import pytest
 
 from retailstar.plans import jobs
 from retailstar.plans.oracle_sql import ORACLE_SQL
+from retailstar.streaming import activity
 from tests.compare import compare
 
 
 def _job(name):
-    return getattr(jobs, name, None) or getattr(jobs, "build_" + name)
+    return getattr(jobs, name, None) or getattr(activity, name, None) or getattr(jobs, "build_" + name)
 
 
 def _dirs():
