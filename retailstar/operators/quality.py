@@ -537,25 +537,28 @@ def rule_catalogue(cfg: WarehouseConfig) -> list[tuple[str, str]]:
 
 
 def quality_report(violations: DataFrame, cfg: WarehouseConfig, samples: int = 5) -> DataFrame:
-    """Per rule: ``status`` PASS or FAIL, ``cases`` and up to ``samples`` sample keys (smallest first).
+    """Per (rule, table): ``cases``, ``passed`` and up to ``samples`` sample keys.
 
-    The sample window is a ranked filter, which Spark limits per partition
+    Every rule of the catalogue appears, with 0 cases when it passes. Sample
+    keys are the smallest offending keys in text order; a NULL key is left
+    out. The sample window is a ranked filter, which Spark limits per task
     before the shuffle, so a rule with millions of offenders moves only a few
     keys per task.
     """
     spark = violations.sparkSession
     catalogue = spark.createDataFrame(rule_catalogue(cfg), "rule string, table_name string")
     counts = violations.groupBy("rule", "table_name").agg(F.count(F.lit(1)).alias("cases"))
-    order = [F.length("key").asc_nulls_first(), F.col("key").asc_nulls_first()]
-    w = Window.partitionBy("rule", "table_name").orderBy(*order)
-    top = violations.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= samples) \
-        .groupBy("rule", "table_name") \
-        .agg(F.array_sort(F.collect_list(F.struct(F.col("_rn"), F.coalesce("key", F.lit("NULL")).alias("k"))))
-             .alias("_s"))
+    w = Window.partitionBy("rule", "table_name").orderBy("key")
+    top = violations.where(F.col("key").isNotNull()).withColumn("_rn", F.row_number().over(w)) \
+        .where(F.col("_rn") <= samples).groupBy("rule", "table_name") \
+        .agg(F.array_sort(F.collect_list(F.struct(F.col("_rn"), F.col("key").alias("k")))).alias("_s"))
     rules = catalogue.unionByName(counts.select("rule", "table_name")).distinct()
     j = F.broadcast(rules).join(counts, ["rule", "table_name"], "left").join(top, ["rule", "table_name"], "left")
-    return j.select("rule", "table_name",
-                    F.when(F.coalesce("cases", F.lit(0)) == 0, F.lit("PASS")).otherwise(F.lit("FAIL")).alias("status"),
-                    F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"),
+    cases = F.coalesce("cases", F.lit(0)).cast("bigint")
+    return j.select("rule", "table_name", cases.alias("cases"), (cases == 0).alias("passed"),
                     F.coalesce(F.transform("_s", lambda x: x["k"]), F.array().cast("array<string>"))
                     .alias("sample_keys"))
+
+
+class QualityCheckFailed(RuntimeError):
+    """At least one source rule has offenders; the report was written before raising."""

@@ -284,20 +284,30 @@ nps_without_eligible_order = _dq(DQ.nps_without_eligible_order)
 inactive_customers_with_recent_orders = _dq(DQ.inactive_customers_with_recent_orders)
 
 
-def source_quality_audit(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
-    """Every source rule: PASS or FAIL, number of cases and up to five sample keys.
+def source_quality_audit(spark: SparkSession, source_dir: str, target_root: str | None = None,
+                         strict: bool = False) -> DataFrame:
+    """Every source rule: number of cases, passed or not, and up to five sample keys.
 
     Rules count exact repeated rows once, so each raw table is first landed
     once without repeats into a staging folder and the rules read those
-    copies; only the primary-key rule reads the tables as given.
+    copies; only the primary-key rule reads the tables as given. The report
+    is written under ``target_root`` and returned as read back. With
+    ``strict`` the job then ends with :class:`QualityCheckFailed` when any
+    rule has a case, as a scheduled audit should.
     """
     raw = _raw(spark, source_dir)
     root = target_root or work_dir(spark, "audit", source_tag(source_dir))
     version = PB.new_version()
-    PB.write_tables({t: distinct_rows(raw[t]) for t in RAW_TABLES}, root, version)
-    landed = RawExtract(spark, os.path.join(root, version))
+    PB.write_tables({t: distinct_rows(raw[t]) for t in RAW_TABLES}, os.path.join(root, "landed"), version)
+    landed = RawExtract(spark, os.path.join(root, "landed", version))
     violations = DQ.all_violations(landed, CFG, pk_source=raw)
-    return DQ.quality_report(violations, CFG)
+    paths = PB.write_tables({"report": DQ.quality_report(violations, CFG).coalesce(1)}, root, version)
+    report = spark.read.parquet(paths["report"])
+    failed = report.where(~F.col("passed")).count()
+    PB.publish(spark, root, version, {"report": report.count()})
+    if strict and failed:
+        raise DQ.QualityCheckFailed(f"{failed} source rules have cases; report at {paths['report']}")
+    return report
 
 
 def monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:

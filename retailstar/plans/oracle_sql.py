@@ -838,6 +838,56 @@ SELECT CAST(order_date AS DATE) AS calendar_date, count(*) AS orders, CAST(sum(t
 FROM {_ORDERS} WHERE status IN ('PAID', 'FULFILLED') GROUP BY 1
 """
 
+_RULE_QUERIES = (PRIMARY_KEY_VIOLATIONS, FOREIGN_KEY_VIOLATIONS, ACCEPTED_VALUE_VIOLATIONS, DUPLICATE_NATURAL_KEYS,
+                 NON_ASCII_EMAILS, LINE_AMOUNT_VIOLATIONS, ORDER_LINE_STRUCTURE_VIOLATIONS, ORDER_AMOUNT_VIOLATIONS,
+                 CHANNEL_RULE_VIOLATIONS, SHIPPING_FEE_VIOLATIONS, PAYMENT_COUNT_VIOLATIONS, ORDER_STATE_VIOLATIONS,
+                 PAYMENT_FIELD_VIOLATIONS, SHIPMENT_FIELD_VIOLATIONS, PERIOD_AND_CUTOFF_VIOLATIONS,
+                 SIGNUP_AND_SESSION_TIME_VIOLATIONS, STORE_HOURS_VIOLATIONS, SHARED_CUSTOMER_ADDRESSES,
+                 ONLINE_ORDERS_WITHOUT_SESSION, NPS_WITHOUT_ELIGIBLE_ORDER, INACTIVE_CUSTOMERS_WITH_RECENT_ORDERS)
+
+_RULE_PAIRS = (
+    [("primary_key", t) for t in ("province", "product_category", "product", "retail_store", "customer_account",
+                                  "address", "sales_order", "sales_order_item", "payment", "shipment", "web_session",
+                                  "nps_response")]
+    + [(f"foreign_key:{c}.{col}", c) for c, _, col, _, _ in _FK_LINKS]
+    + [("foreign_key:sales_order.channel_id", "sales_order"), ("foreign_key:nps_response.channel_id", "nps_response")]
+    + [(f"accepted_values:{t}.{c}", t) for t, c in (
+        ("customer_account", "status"), ("product", "status"), ("sales_order", "status"),
+        ("sales_order", "currency_code"), ("address", "country_code"), ("payment", "method"), ("payment", "status"),
+        ("shipment", "status"))]
+    + [("score_range", "nps_response"), ("positive_quantity", "sales_order_item"),
+       ("unique:customer_account.email", "customer_account"), ("unique:product.sku", "product"),
+       ("unique:province.code", "province"), ("ascii_email", "customer_account"),
+       ("line_total_formula", "sales_order_item"), ("price_matches_list", "sales_order_item"),
+       ("one_line_per_product", "sales_order"), ("order_has_lines", "sales_order"),
+       ("subtotal_matches_lines", "sales_order"), ("tax_matches_rate", "sales_order"), ("total_formula", "sales_order"),
+       ("store_null_iff_online", "sales_order"), ("carry_out_not_shipped", "sales_order"),
+       ("online_not_sent_to_store", "sales_order"), ("shipping_fee_tariff", "sales_order"),
+       ("one_payment_per_order", "sales_order"), ("at_most_one_shipment", "shipment"),
+       ("payment_matches_total", "payment"), ("valid_state_combination", "sales_order"),
+       ("paid_online_has_shipment", "sales_order"), ("payment_fields_match_status", "payment"),
+       ("method_allowed_for_channel", "payment"), ("paid_after_order", "payment"),
+       ("store_payment_immediate", "payment"), ("shipment_fields_match_status", "shipment")]
+    + [(f"nothing_after_cutoff:{c}", t) for t, c in (
+        ("customer_account", "created_at"), ("address", "created_at"), ("sales_order", "order_date"),
+        ("payment", "paid_at"), ("shipment", "shipped_at"), ("shipment", "delivered_at"), ("web_session", "started_at"),
+        ("web_session", "ended_at"), ("nps_response", "responded_at"))]
+    + [("order_in_period", "sales_order"), ("order_after_signup", "sales_order"),
+       ("address_before_order:billing", "sales_order"), ("address_before_order:shipping", "sales_order"),
+       ("session_after_signup", "web_session"), ("session_end_after_start", "web_session"),
+       ("store_opening_hours", "sales_order"), ("address_single_owner", "address"),
+       ("online_order_in_session", "sales_order"), ("nps_after_eligible_order", "nps_response"),
+       ("inactive_has_no_recent_order", "customer_account")])
+
+SOURCE_QUALITY_AUDIT = (
+    "WITH v AS (" + " UNION ALL ".join(f"SELECT * FROM ({q})" for q in _RULE_QUERIES) + "), "
+    "cat(rule, table_name) AS (VALUES " + ", ".join(f"('{r}', '{t}')" for r, t in _RULE_PAIRS) + "), "
+    "c AS (SELECT rule, table_name, count(*) AS n, "
+    "list(key ORDER BY key) FILTER (WHERE key IS NOT NULL) AS ks FROM v GROUP BY rule, table_name) "
+    "SELECT cat.rule, cat.table_name, CAST(coalesce(c.n, 0) AS BIGINT) AS cases, coalesce(c.n, 0) = 0 AS passed, "
+    "coalesce(list_slice(c.ks, 1, 5), CAST([] AS VARCHAR[])) AS sample_keys "
+    "FROM cat LEFT JOIN c ON c.rule = cat.rule AND c.table_name = cat.table_name")
+
 ORACLE_SQL: dict[str, str] = {
     "total_sales": TOTAL_SALES,
     "average_ticket": AVERAGE_TICKET,
@@ -917,4 +967,5 @@ ORACLE_SQL: dict[str, str] = {
     "commercial_calendar": COMMERCIAL_CALENDAR,
     "order_stream_daily_sales": ORDER_STREAM_DAILY_SALES,
     "session_activity_stream": DAILY_ACTIVE_USERS,
+    "source_quality_audit": SOURCE_QUALITY_AUDIT,
 }

@@ -195,9 +195,9 @@ def test_payment_rules(spark):
 def test_quality_report_lists_passing_rules_and_samples(spark):
     raw = FakeRaw(spark, sales_order=[order(1), order(2, tax="30.00"), order(3, tax="30.00")])
     report = {r["rule"]: r for r in DQ.quality_report(DQ.order_amount_violations(raw, CFG), CFG).collect()}
-    assert report["tax_matches_rate"]["status"] == "FAIL" and report["tax_matches_rate"]["cases"] == 2
+    assert report["tax_matches_rate"]["passed"] is False and report["tax_matches_rate"]["cases"] == 2
     assert report["tax_matches_rate"]["sample_keys"] == ["2", "3"]
-    assert report["primary_key"]["status"] == "PASS"
+    assert report["primary_key"]["passed"] is True and report["primary_key"]["sample_keys"] == []
 
 
 # Business rules ---------------------------------------------------------------------------
