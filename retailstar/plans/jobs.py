@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
-from retailstar.functions.measures import MONEY_SUM, is_sale, nps_value, period_key, ratio
+from retailstar.functions.measures import MONEY_SUM, nps_value, period_key, ratio
 from retailstar.operators import business_rules as BR
 from retailstar.operators import dashboard as SV
 from retailstar.operators import kpis as KP
@@ -536,7 +536,3 @@ def adhoc_sql_views(spark: SparkSession, source_dir: str, with_warehouse: bool =
         q = spark.sql(f"SELECT '{layer}' AS layer, '{t}' AS view_name, count(*) AS row_count FROM {t}")
         out = q if out is None else out.unionByName(q)
     return out
-
-
-def sold(df: DataFrame, cfg: WarehouseConfig = CFG) -> DataFrame:
-    return df.where(is_sale("status", cfg))

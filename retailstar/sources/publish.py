@@ -11,7 +11,6 @@ overwritten or deleted.
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
 import uuid
 
@@ -114,7 +113,3 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType, measur
                                                   f"{schema.fields[0].name}="),
                                             F.coalesce(first.cast("string"), F.lit("NULL"))))).otherwise(first)
     return df.select(guarded.alias(schema.fields[0].name), *cols[1:])
-
-
-def finite(x: float | None) -> bool:
-    return x is None or math.isfinite(x)

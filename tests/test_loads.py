@@ -96,6 +96,16 @@ def test_session_stream_matches_batch_daily_active_users(spark, small_dir):
     assert streamed == batch
 
 
+def test_raw_tables_read_the_same_from_csv(spark, small_dir):
+    csv_dir = fresh("rawcsv")
+    for t in ("sales_order", "nps_response", "address"):
+        read_table(spark, small_dir, t).write.options(**PB.CSV_WRITE_OPTIONS).csv(os.path.join(csv_dir, t))
+        from_csv = read_table(spark, csv_dir, t, fmt="csv")
+        assert from_csv.schema == read_table(spark, small_dir, t).schema
+        assert from_csv.exceptAll(read_table(spark, small_dir, t)).count() == 0
+        assert read_table(spark, small_dir, t).exceptAll(from_csv).count() == 0
+
+
 def test_landing_reports_repeats(spark, small_dir):
     rows = {r["table_name"]: r for r in jobs.raw_extract_landing(spark, small_dir, target_root=fresh("land")).collect()}
     assert set(rows) == set(RAW_SCHEMAS)
