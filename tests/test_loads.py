@@ -98,8 +98,10 @@ def test_session_stream_matches_batch_daily_active_users(spark, small_dir):
 
 def test_raw_tables_read_the_same_from_csv(spark, small_dir):
     csv_dir = fresh("rawcsv")
+    # Some source timestamps carry microseconds, so this extract keeps them in its text.
+    opts = dict(PB.CSV_WRITE_OPTIONS, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
     for t in ("sales_order", "nps_response", "address"):
-        read_table(spark, small_dir, t).write.options(**PB.CSV_WRITE_OPTIONS).csv(os.path.join(csv_dir, t))
+        read_table(spark, small_dir, t).write.options(**opts).csv(os.path.join(csv_dir, t))
         from_csv = read_table(spark, csv_dir, t, fmt="csv")
         assert from_csv.schema == read_table(spark, small_dir, t).schema
         assert from_csv.exceptAll(read_table(spark, small_dir, t)).count() == 0
