@@ -85,8 +85,18 @@ def _row(table: str, kind: str, name: str, n: Column) -> Column:
 
 def constraint_violations(tables: dict[str, DataFrame], contracts: dict[str, TableContract]) -> DataFrame:
     """One row per declared constraint: ``table_name, kind, constraint_name, violations``."""
-    out = None
+    parts = list(constraint_checks(tables, contracts).values())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def constraint_checks(tables: dict[str, DataFrame], contracts: dict[str, TableContract]) -> dict[str, DataFrame]:
+    """Per table, one row per declared constraint with its number of violations."""
+    checks: dict[str, DataFrame] = {}
     for name, ct in contracts.items():
+        out = None
         if name not in tables:
             continue
         df = tables[name]
@@ -116,19 +126,21 @@ def constraint_violations(tables: dict[str, DataFrame], contracts: dict[str, Tab
                                     F.lit(f"{col}->{parent}.{pcol}").alias("constraint_name"), "violations"))
         for p in parts:
             out = p if out is None else out.unionByName(p)
-    return out
+        if out is not None:
+            checks[name] = out
+    return checks
 
 
 class ContractViolation(RuntimeError):
     """A built table breaks its declared constraints."""
 
 
-def enforce_contracts(tables: dict[str, DataFrame], contracts: dict[str, TableContract]) -> DataFrame:
-    """Check every constraint; raise :class:`ContractViolation` listing the broken ones.
+def enforce_contracts(report: DataFrame) -> DataFrame:
+    """Raise :class:`ContractViolation` listing every broken constraint of a constraint report.
 
-    Returns the (collected, small) constraint report when all hold.
+    The report (one small row per constraint, as :func:`constraint_violations`
+    builds it) is returned when all constraints hold.
     """
-    report = constraint_violations(tables, contracts)
     rows = report.collect()
     broken = [r for r in rows if r["violations"]]
     if broken:

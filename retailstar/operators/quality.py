@@ -483,23 +483,40 @@ def inactive_customers_with_recent_orders(raw: RawExtract, cfg: WarehouseConfig)
 
 # Report -----------------------------------------------------------------------------------
 
-def all_violations(raw: RawExtract, cfg: WarehouseConfig, pk_source: RawExtract | None = None) -> DataFrame:
-    """Offenders of every rule, in one frame.
+def rule_families(raw: RawExtract, cfg: WarehouseConfig, pk_source: RawExtract | None = None) -> dict[str, DataFrame]:
+    """Offenders of every rule family, by family name.
 
     ``pk_source`` is the extract as given when ``raw`` already holds copies
     without exact repeats; the primary-key rule must see the repeats.
     """
-    return _union([
-        primary_key_violations(pk_source or raw), foreign_key_violations(raw, cfg), accepted_value_violations(raw, cfg),
-        duplicate_natural_keys(raw), non_ascii_emails(raw), line_amount_violations(raw, cfg),
-        order_line_structure_violations(raw, cfg), order_amount_violations(raw, cfg),
-        channel_rule_violations(raw, cfg), shipping_fee_violations(raw, cfg), payment_count_violations(raw),
-        order_state_violations(raw, cfg), payment_field_violations(raw, cfg), shipment_field_violations(raw),
-        period_and_cutoff_violations(raw, cfg), signup_and_session_time_violations(raw),
-        store_hours_violations(raw, cfg), shared_customer_addresses(raw, cfg),
-        online_orders_without_session(raw, cfg), nps_without_eligible_order(raw, cfg),
-        inactive_customers_with_recent_orders(raw, cfg),
-    ])
+    return {
+        "primary_key_violations": primary_key_violations(pk_source or raw),
+        "foreign_key_violations": foreign_key_violations(raw, cfg),
+        "accepted_value_violations": accepted_value_violations(raw, cfg),
+        "duplicate_natural_keys": duplicate_natural_keys(raw),
+        "non_ascii_emails": non_ascii_emails(raw),
+        "line_amount_violations": line_amount_violations(raw, cfg),
+        "order_line_structure_violations": order_line_structure_violations(raw, cfg),
+        "order_amount_violations": order_amount_violations(raw, cfg),
+        "channel_rule_violations": channel_rule_violations(raw, cfg),
+        "shipping_fee_violations": shipping_fee_violations(raw, cfg),
+        "payment_count_violations": payment_count_violations(raw),
+        "order_state_violations": order_state_violations(raw, cfg),
+        "payment_field_violations": payment_field_violations(raw, cfg),
+        "shipment_field_violations": shipment_field_violations(raw),
+        "period_and_cutoff_violations": period_and_cutoff_violations(raw, cfg),
+        "signup_and_session_time_violations": signup_and_session_time_violations(raw),
+        "store_hours_violations": store_hours_violations(raw, cfg),
+        "shared_customer_addresses": shared_customer_addresses(raw, cfg),
+        "online_orders_without_session": online_orders_without_session(raw, cfg),
+        "nps_without_eligible_order": nps_without_eligible_order(raw, cfg),
+        "inactive_customers_with_recent_orders": inactive_customers_with_recent_orders(raw, cfg),
+    }
+
+
+def all_violations(raw: RawExtract, cfg: WarehouseConfig, pk_source: RawExtract | None = None) -> DataFrame:
+    """Offenders of every rule, in one frame."""
+    return _union(list(rule_families(raw, cfg, pk_source).values()))
 
 
 def rule_catalogue(cfg: WarehouseConfig) -> list[tuple[str, str]]:

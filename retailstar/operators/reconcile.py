@@ -262,11 +262,12 @@ def ranking_parity(raw: RawExtract, w: Warehouse) -> DataFrame:
     return j.where(bad).select("month", "product_id", "raw_sales", "warehouse_sales", "raw_rank", "warehouse_rank")
 
 
-def reconciliation_report(raw: RawExtract, w: Warehouse) -> DataFrame:
-    """All thirteen control checks in one long table: ``check, item, metric, value``.
+def reconciliation_checks(raw: RawExtract, w: Warehouse) -> dict[str, DataFrame]:
+    """The thirteen control checks, each unpivoted to ``check, item, metric, value``.
 
-    Each check's result is unpivoted; values are rendered as text so figures
-    of different types share one column.
+    Values are rendered as text so figures of different types share one
+    column; ``item`` names the row of the check (its key columns joined by
+    ``|``), empty for one-row checks.
     """
     parts = {
         "missing_province_by_channel": (missing_province_by_channel(w), ["channel"]),
@@ -283,13 +284,21 @@ def reconciliation_report(raw: RawExtract, w: Warehouse) -> DataFrame:
         "province_sales_parity": (province_sales_parity(raw, w), ["province_id"]),
         "ranking_parity": (ranking_parity(raw, w), ["month", "product_id"]),
     }
-    out = None
+    out = {}
     for name, (df, keys) in parts.items():
         item = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys]) if keys \
             else F.lit("")
         values = [c for c in df.columns if c not in keys]
         long = df.select(item.alias("item"), F.inline(F.array(*[
             F.struct(F.lit(v).alias("metric"), F.col(v).cast("string").alias("value")) for v in values])))
-        long = long.select(F.lit(name).alias("check"), "item", "metric", "value")
-        out = long if out is None else out.unionByName(long)
+        out[name] = long.select(F.lit(name).alias("check"), "item", "metric", "value")
+    return out
+
+
+def reconciliation_report(raw: RawExtract, w: Warehouse) -> DataFrame:
+    """All thirteen control checks in one long table: ``check, item, metric, value``."""
+    parts = list(reconciliation_checks(raw, w).values())
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out

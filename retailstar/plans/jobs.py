@@ -21,7 +21,7 @@ from retailstar.operators import dashboard as SV
 from retailstar.operators import kpis as KP
 from retailstar.operators import quality as DQ
 from retailstar.operators import reconcile as RC
-from retailstar.operators.contracts import constraint_violations, enforce_contracts, warehouse_contracts
+from retailstar.operators.contracts import constraint_checks, enforce_contracts, warehouse_contracts
 from retailstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from retailstar.sources import publish as PB
 from retailstar.sources.raw import RAW_TABLES, RawExtract, distinct_rows, key_column, one_per_key
@@ -246,8 +246,10 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str, target_root:
     """
     w = _wh(spark, source_dir)
     root = target_root or work_dir(spark, "reconciliation", source_tag(source_dir))
-    w.write_all(root, PB.new_version())
-    return RC.reconciliation_report(w.raw, w)
+    version = PB.new_version()
+    w.write_all(root, version)
+    # The thirteen checks run as concurrent jobs over the stored tables and are staged, then read together.
+    return PB.stage_and_union(RC.reconciliation_checks(w.raw, w), os.path.join(root, "checks"), version)
 
 
 # Source quality -----------------------------------------------------------------------------
@@ -300,7 +302,9 @@ def source_quality_audit(spark: SparkSession, source_dir: str, target_root: str
     version = PB.new_version()
     PB.write_tables({t: distinct_rows(raw[t]) for t in RAW_TABLES}, os.path.join(root, "landed"), version)
     landed = RawExtract(spark, os.path.join(root, "landed", version))
-    violations = DQ.all_violations(landed, CFG, pk_source=raw)
+    # Each rule family runs as its own concurrent job; their offenders are staged, then reported together.
+    violations = PB.stage_and_union(DQ.rule_families(landed, CFG, pk_source=raw),
+                                    os.path.join(root, "violations"), version)
     paths = PB.write_tables({"report": DQ.quality_report(violations, CFG).coalesce(1)}, root, version)
     report = spark.read.parquet(paths["report"])
     failed = report.where(~F.col("passed")).count()
@@ -441,16 +445,17 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, target_root: st
     """Rebuild all eighteen tables, check their constraints, and publish them together.
 
     Tables are written into a new version folder. Constraints are checked on
-    the written tables; only if all hold is the version published. A failed
-    or interrupted run publishes nothing and the previous version stays
-    current.
+    the written tables, one concurrent job per table; only if all hold is the
+    version published. A failed or interrupted run publishes nothing and the
+    previous version stays current.
     """
     w = _wh(spark, source_dir)
     root = target_root or work_dir(spark, "warehouse", source_tag(source_dir))
     version = PB.new_version()
     paths = w.write_all(root, version)
     written = {n: spark.read.parquet(p) for n, p in paths.items()}
-    enforce_contracts(written, warehouse_contracts(CFG))
+    checks = constraint_checks(written, warehouse_contracts(CFG))
+    enforce_contracts(PB.stage_and_union(checks, os.path.join(root, "_constraints"), version))
     counts_df = None
     for n, df in written.items():
         c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
@@ -464,12 +469,15 @@ def warehouse_constraint_check(spark: SparkSession, source_dir: str, target_root
     """Violations per declared constraint of every warehouse table, without failing.
 
     The tables are built once into a staging version (never published) and
-    the constraints are evaluated on the stored copies.
+    the constraints are evaluated on the stored copies, one concurrent job
+    per table.
     """
     w = _wh(spark, source_dir)
     root = target_root or work_dir(spark, "constraint_check", source_tag(source_dir))
-    paths = w.write_all(root, PB.new_version())
-    return constraint_violations({n: spark.read.parquet(p) for n, p in paths.items()}, warehouse_contracts(CFG))
+    version = PB.new_version()
+    paths = w.write_all(root, version)
+    checks = constraint_checks({n: spark.read.parquet(p) for n, p in paths.items()}, warehouse_contracts(CFG))
+    return PB.stage_and_union(checks, os.path.join(root, "_constraints"), version)
 
 
 MART_MEASURES = {

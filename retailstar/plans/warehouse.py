@@ -7,7 +7,6 @@ so a job that needs several tables shares the same sub-plans.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.operators import dimensions as D
 from retailstar.operators import facts as FA
 from retailstar.operators import marts as M
+from retailstar.sources import publish as PB
 from retailstar.sources.raw import RawExtract
 
 DIMENSIONS = ("dim_product", "dim_customer", "dim_channel", "dim_province", "dim_store", "dim_date")
@@ -152,9 +152,8 @@ class Warehouse:
     def mart_daily_sessions_by_source(self) -> DataFrame:
         return M.mart_daily_sessions_by_source(self.fact_web_session.select("date_key", "source"))
 
-
     # Materialisation ------------------------------------------------------------------
-    def write_all(self, root: str, version: str) -> dict[str, str]:
+    def write_all(self, root: str, version: str, parallel: int = 4) -> dict[str, str]:
         """Write all eighteen tables under ``root/version``, in dependency order.
 
         After each table is written, later tables are built from the written
@@ -165,23 +164,21 @@ class Warehouse:
         """
         paths: dict[str, str] = {}
 
-        def put(name: str) -> DataFrame:
-            path = os.path.join(root, version, name)
-            self.table(name).write.mode("overwrite").parquet(path)
-            stored = self.spark.read.parquet(path)
-            self.__dict__[name] = stored
-            paths[name] = path
-            return stored
+        def wave(names: tuple[str, ...]) -> None:
+            # Tables of one wave depend only on earlier waves, so they are written as concurrent jobs.
+            plans = {n: self.table(n) for n in names}
+            written = PB.write_tables(plans, root, version, parallel=parallel)
+            for n, path in written.items():
+                self.__dict__[n] = self.spark.read.parquet(path)
+                paths[n] = path
 
-        for name in DIMENSIONS:
-            put(name)
+        wave(DIMENSIONS)
         self.__dict__.pop("customer_keys", None)
-        fo = put("fact_order")
-        self.__dict__["order_context"] = FA.order_context(fo)
-        foi = put("fact_order_item")
-        self.__dict__["lines_with_context"] = foi.join(fo.select("order_id", "province_key"), "order_id")
-        for name in ("fact_payment", "fact_shipment", "fact_web_session", "fact_nps_response", "mart_daily_sales",
-                     "mart_daily_product_sales", "mart_ticket_cube", "mart_nps_cube", "mart_active_users",
-                     "mart_daily_sessions_by_source"):
-            put(name)
+        wave(("fact_order", "fact_web_session", "fact_nps_response"))
+        self.__dict__["order_context"] = FA.order_context(self.fact_order)
+        wave(("fact_order_item", "fact_payment", "fact_shipment", "mart_daily_sales", "mart_nps_cube",
+              "mart_active_users", "mart_daily_sessions_by_source"))
+        self.__dict__["lines_with_context"] = self.fact_order_item.join(
+            self.fact_order.select("order_id", "province_key"), "order_id")
+        wave(("mart_daily_product_sales", "mart_ticket_cube"))
         return paths

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,20 +41,49 @@ def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, version: str, fmt: str = "parquet") -> dict[str, str]:
-    """Write each table into ``root/version/name``; returns name -> path. Nothing is published yet."""
-    paths = {}
-    for name, df in tables.items():
-        path = os.path.join(root, version, name)
-        w = df.write.mode("overwrite")
-        if fmt == "csv":
-            w.options(**CSV_WRITE_OPTIONS).csv(path)
-        else:
-            w.parquet(path)
-        paths[name] = path
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
+    w = df.write.mode("overwrite")
+    if fmt == "csv":
+        w.options(**CSV_WRITE_OPTIONS).csv(path)
+    else:
+        w.parquet(path)
+    return path
+
+
+def write_tables(tables: dict[str, DataFrame], root: str, version: str, fmt: str = "parquet",
+                 parallel: int = 4) -> dict[str, str]:
+    """Write each table into ``root/version/name``; returns name -> path. Nothing is published yet.
+
+    Independent tables are written as concurrent Spark jobs (``parallel`` at
+    a time), so small tables do not wait for each other's scheduling.
+    """
+    paths = {name: os.path.join(root, version, name) for name in tables}
+    if parallel <= 1 or len(tables) <= 1:
+        for name, df in tables.items():
+            write_table(df, paths[name], fmt)
+        return paths
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        futures = [pool.submit(write_table, df, paths[name], fmt) for name, df in tables.items()]
+        for f in futures:
+            f.result()
     return paths
 
 
+def stage_and_union(frames: dict[str, DataFrame], root: str, version: str, parallel: int = 8) -> DataFrame:
+    """Write several frames of one schema as concurrent jobs, then read them back as one frame.
+
+    Many small independent checks run faster as parallel jobs than as one
+    plan with a wide union, and the written parts cut their lineage.
+    """
+    spark = next(iter(frames.values())).sparkSession
+    paths = write_tables(frames, root, version, parallel=parallel)
+    parts = [spark.read.schema(frames[n].schema).parquet(p) for n, p in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def publish(spark: SparkSession, root: str, version: str, counts: dict[str, int | None]) -> None:
     """Append the manifest entries that make ``version`` the current one."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
