@@ -888,6 +888,46 @@ SOURCE_QUALITY_AUDIT = (
     "coalesce(list_slice(c.ks, 1, 5), CAST([] AS VARCHAR[])) AS sample_keys "
     "FROM cat LEFT JOIN c ON c.rule = cat.rule AND c.table_name = cat.table_name")
 
+PRODUCT_RANKING_POSITIONS = f"""
+WITH s AS (SELECT m.product_key, coalesce(p.name, 'Unknown product') AS product,
+                  CAST(sum(m.product_sales) AS DECIMAL(22,2)) AS product_sales
+           FROM ({MART_DAILY_PRODUCT_SALES}) m LEFT JOIN {_PRODUCT_KEYS} p ON p.product_key = m.product_key
+           WHERE m.channel_key = 1 GROUP BY m.product_key, p.name)
+SELECT product_key, product, product_sales,
+       CAST(row_number() OVER (ORDER BY product_sales DESC, product COLLATE NOCASE.NOACCENT, product_key) AS INTEGER)
+         AS position
+FROM s
+"""
+
+RAW_EXTRACT_LANDING = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows_read, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS rows_landed, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows, "
+    f"(SELECT count(DISTINCT {k}) FROM {t}) AS distinct_keys, "
+    f"(SELECT count(*) FROM {t} WHERE {k} IS NULL) AS null_keys"
+    for t, k in (("province", "province_id"), ("product_category", "category_id"), ("product", "product_id"),
+                 ("retail_store", "store_id"), ("customer_account", "customer_id"), ("address", "address_id"),
+                 ("sales_order", "order_id"), ("sales_order_item", "order_item_id"), ("payment", "payment_id"),
+                 ("shipment", "shipment_id"), ("web_session", "session_id"), ("nps_response", "nps_id")))
+
+_TABLE_SQL = (("dim_product", DIM_PRODUCT), ("dim_customer", DIM_CUSTOMER), ("dim_channel", DIM_CHANNEL),
+              ("dim_province", DIM_PROVINCE), ("dim_store", DIM_STORE), ("dim_date", DIM_DATE),
+              ("fact_order", FACT_ORDER), ("fact_order_item", FACT_ORDER_ITEM), ("fact_payment", FACT_PAYMENT),
+              ("fact_shipment", FACT_SHIPMENT), ("fact_web_session", FACT_WEB_SESSION),
+              ("fact_nps_response", FACT_NPS_RESPONSE), ("mart_daily_sales", MART_DAILY_SALES),
+              ("mart_daily_product_sales", MART_DAILY_PRODUCT_SALES), ("mart_ticket_cube", MART_TICKET_CUBE),
+              ("mart_nps_cube", MART_NPS_CUBE), ("mart_active_users", MART_ACTIVE_USERS),
+              ("mart_daily_sessions_by_source", MART_DAILY_SESSIONS_BY_SOURCE))
+
+WAREHOUSE_FULL_REFRESH = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, (SELECT count(*) FROM ({q}) x) AS row_count" for n, q in _TABLE_SQL)
+
+MART_EXPORT_ROUNDTRIP = " UNION ALL ".join(
+    f"SELECT '{n}' AS table_name, (SELECT count(*) FROM ({q}) x) AS rows_written, "
+    + (f"(SELECT count(*) FROM ({q}) x) AS rows_read_back" if n.startswith("mart_")
+       else "CAST(NULL AS BIGINT) AS rows_read_back")
+    for n, q in _TABLE_SQL)
+
 ORACLE_SQL: dict[str, str] = {
     "total_sales": TOTAL_SALES,
     "average_ticket": AVERAGE_TICKET,
@@ -968,4 +1008,8 @@ ORACLE_SQL: dict[str, str] = {
     "order_stream_daily_sales": ORDER_STREAM_DAILY_SALES,
     "session_activity_stream": DAILY_ACTIVE_USERS,
     "source_quality_audit": SOURCE_QUALITY_AUDIT,
+    "product_ranking_positions": PRODUCT_RANKING_POSITIONS,
+    "raw_extract_landing": RAW_EXTRACT_LANDING,
+    "warehouse_full_refresh": WAREHOUSE_FULL_REFRESH,
+    "mart_export_roundtrip": MART_EXPORT_ROUNDTRIP,
 }
