@@ -46,33 +46,48 @@ def address_provinces(address: DataFrame, dim_province: DataFrame) -> DataFrame:
             .select("address_id", "province_key"))
 
 
-def fact_order(orders: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, address: DataFrame,
-               dim_province: DataFrame, cfg: WarehouseConfig) -> DataFrame:
-    """One row per order, any status, with its five dimension keys and amounts.
+def order_base(orders: DataFrame, address: DataFrame, dim_province: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Orders with their channel, date and destination-province keys, before customer and store look-ups.
 
     ``orders`` must already hold one row per order (see :func:`checked_copies`).
-    The destination province is that of the shipping address.
+    The destination province is that of the shipping address. Marts that do
+    not need the customer or store keys are built from this frame directly.
     """
-    o = lookup(orders, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
-    o = lookup(o, "store_id", dim_store, "store_id", {"store_key": "store_key"}, small=True)
-    o = lookup(o, "shipping_address_id", address_provinces(address, dim_province), "address_id",
+    o = lookup(orders, "shipping_address_id", address_provinces(address, dim_province), "address_id",
                {"province_key": "province_key"})
     return o.select(
-        "order_id", F.col("customer_key").cast("int").alias("customer_key"),
+        "order_id", "customer_id", "store_id",
         checked_channel_key("channel_id", cfg, "fact_order").alias("channel_key"),
         checked_date_key("order_date", cfg, "fact_order").alias("date_key"),
-        F.col("store_key").cast("int").alias("store_key"), F.col("province_key").cast("int").alias("province_key"),
+        F.col("province_key").cast("int").alias("province_key"),
         "status", "currency_code", "subtotal", "tax_amount", "shipping_fee", "total_amount",
         (F.col("total_amount") - F.col("shipping_fee")).cast(MONEY).alias("amount_with_tax_without_shipping"),
     )
 
 
+def fact_order(base: DataFrame, dim_customer: DataFrame, dim_store: DataFrame) -> DataFrame:
+    """One row per order, any status, with its five dimension keys and amounts (from :func:`order_base`)."""
+    o = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
+    o = lookup(o, "store_id", dim_store, "store_id", {"store_key": "store_key"}, small=True)
+    return o.select(
+        "order_id", F.col("customer_key").cast("int").alias("customer_key"), "channel_key", "date_key",
+        F.col("store_key").cast("int").alias("store_key"), "province_key",
+        "status", "currency_code", "subtotal", "tax_amount", "shipping_fee", "total_amount",
+        "amount_with_tax_without_shipping",
+    )
+
+
 def order_context(fact_order_df: DataFrame) -> DataFrame:
     """The order columns that lines, payments and shipments inherit."""
     return fact_order_df.select("order_id", "customer_key", "channel_key", "date_key", "store_key",
                                 "province_key", F.col("status").alias("order_status"))
 
 
+def sale_context(base: DataFrame) -> DataFrame:
+    """The order columns the product mart needs, taken from :func:`order_base`."""
+    return base.select("order_id", "channel_key", "date_key", "province_key", F.col("status").alias("order_status"))
+
+
 def lines_with_context(lines: DataFrame, context: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Order lines of existing orders with their product key and the order's keys.
 
@@ -82,12 +97,13 @@ def lines_with_context(lines: DataFrame, context: DataFrame, dim_product: DataFr
     prod = dim_product.select(F.col("product_id").alias("_pid"), "product_key")
     j = (lines.join(context, "order_id", "inner")
          .join(F.broadcast(prod), F.col("product_id") == F.col("_pid"), "left"))
+    inherited = [c for c in context.columns if c != "order_id"]
     return j.select(
         "order_item_id", "order_id",
         fail_unless(F.col("product_key").isNotNull(), F.col("product_key"),
                     F.concat(F.lit("fact_order_item: unknown product on line "),
                              F.col("order_item_id").cast("string"))).cast("int").alias("product_key"),
-        "customer_key", "channel_key", "date_key", "store_key", "province_key", "order_status",
+        *inherited,
         fail_unless(F.col("quantity") > 0, F.col("quantity"),
                     F.concat(F.lit("fact_order_item: quantity not above 0 on line "),
                              F.col("order_item_id").cast("string"))).alias("quantity"),
@@ -135,19 +151,24 @@ def fact_shipment(shipments: DataFrame, context: DataFrame, cfg: WarehouseConfig
     )
 
 
-def fact_web_session(sessions: DataFrame, dim_customer: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+def session_base(sessions: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Sessions (one row per id) with their checked date key, before the customer look-up."""
+    return sessions.select("session_id", "customer_id",
+                           checked_date_key("started_at", cfg, "fact_web_session").alias("date_key"),
+                           "started_at", "ended_at", "source", "device")
+
+
+def fact_web_session(base: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """One row per session; an unknown customer makes the session anonymous."""
-    s = lookup(sessions, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
-    return s.select("session_id", F.col("customer_key").cast("int").alias("customer_key"),
-                    checked_date_key("started_at", cfg, "fact_web_session").alias("date_key"),
+    s = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
+    return s.select("session_id", F.col("customer_key").cast("int").alias("customer_key"), "date_key",
                     "started_at", "ended_at", "source", "device")
 
 
-def fact_nps_response(answers: DataFrame, dim_customer: DataFrame, cfg: WarehouseConfig) -> DataFrame:
-    """One row per survey answer with optional customer key; the score must lie in 0..10."""
-    a = lookup(answers, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
-    return a.select(
-        "nps_id", F.col("customer_key").cast("int").alias("customer_key"),
+def answer_base(answers: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Survey answers (one row per id) with checked channel and date keys and score, before the customer look-up."""
+    return answers.select(
+        "nps_id", "customer_id",
         checked_channel_key("channel_id", cfg, "fact_nps_response").alias("channel_key"),
         checked_date_key("responded_at", cfg, "fact_nps_response").alias("date_key"),
         fail_unless(F.col("score").between(0, 10), F.col("score"),
@@ -155,3 +176,21 @@ def fact_nps_response(answers: DataFrame, dim_customer: DataFrame, cfg: Warehous
                              F.col("nps_id").cast("string"))).alias("score"),
         "comment", "responded_at",
     )
+
+
+def fact_nps_response(base: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """One row per survey answer with optional customer key; the score must lie in 0..10."""
+    a = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
+    return a.select("nps_id", F.col("customer_key").cast("int").alias("customer_key"), "channel_key", "date_key",
+                    "score", "comment", "responded_at")
+
+
+def known_customers(base: DataFrame, customers: DataFrame, out: str = "customer_key") -> DataFrame:
+    """Adds ``out``: the row's customer id when that customer exists, else NULL.
+
+    Distinct counts over it equal those over the dense customer key (the two
+    are in one-to-one correspondence), so marts that only count customers can
+    skip numbering them.
+    """
+    ids = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_id").alias(out))
+    return lookup(base, "customer_id", ids, "_cid", {out: out})

@@ -32,6 +32,7 @@ class Warehouse:
         self.raw = raw
         self.cfg = cfg
         self.spark: SparkSession = raw.spark
+        self._stored: set[str] = set()
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str, cfg: WarehouseConfig = DEFAULT_CONFIG,
@@ -94,10 +95,13 @@ class Warehouse:
         return D.dim_store(self.raw["retail_store"], self.raw["address"], self.raw["province"])
 
     # Facts ----------------------------------------------------------------------------
+    @cached_property
+    def order_base(self) -> DataFrame:
+        return FA.order_base(self.orders, self.raw["address"], self.dim_province, self.cfg)
+
     @cached_property
     def fact_order(self) -> DataFrame:
-        return FA.fact_order(self.orders, self.customer_keys, self.dim_store, self.raw["address"],
-                             self.dim_province, self.cfg)
+        return FA.fact_order(self.order_base, self.customer_keys, self.dim_store)
 
     @cached_property
     def order_context(self) -> DataFrame:
@@ -119,22 +123,55 @@ class Warehouse:
     def fact_shipment(self) -> DataFrame:
         return FA.fact_shipment(self.raw["shipment"], self.order_context, self.cfg)
 
+    @cached_property
+    def session_base(self) -> DataFrame:
+        return FA.session_base(self.sessions, self.cfg)
+
     @cached_property
     def fact_web_session(self) -> DataFrame:
-        return FA.fact_web_session(self.sessions, self.customer_keys, self.cfg)
+        return FA.fact_web_session(self.session_base, self.customer_keys)
+
+    @cached_property
+    def answer_base(self) -> DataFrame:
+        return FA.answer_base(self.answers, self.cfg)
 
     @cached_property
     def fact_nps_response(self) -> DataFrame:
-        return FA.fact_nps_response(self.answers, self.customer_keys, self.cfg)
+        return FA.fact_nps_response(self.answer_base, self.customer_keys)
+
+    # Inputs of the marts: the stored facts once written, otherwise the lean bases,
+    # which carry the same rows and measures without the dense customer and store keys.
+    def _stored_or(self, fact: str, lean: DataFrame) -> DataFrame:
+        return self.__dict__[fact] if fact in self._stored else lean
+
+    @cached_property
+    def mart_orders(self) -> DataFrame:
+        return self._stored_or("fact_order", self.order_base)
+
+    @cached_property
+    def mart_lines(self) -> DataFrame:
+        if "fact_order_item" in self._stored:
+            return self.fact_order_item.join(self.fact_order.select("order_id", "province_key"), "order_id")
+        return FA.lines_with_context(self.lines, FA.sale_context(self.order_base), self.dim_product)
+
+    @cached_property
+    def mart_sessions(self) -> DataFrame:
+        if "fact_web_session" in self._stored:
+            return self.fact_web_session
+        return FA.known_customers(self.session_base, self.raw["customer_account"])
+
+    @cached_property
+    def mart_answers(self) -> DataFrame:
+        return self._stored_or("fact_nps_response", self.answer_base)
 
     # Marts ----------------------------------------------------------------------------
     @cached_property
     def mart_daily_sales(self) -> DataFrame:
-        return M.mart_daily_sales(self.fact_order, self.cfg)
+        return M.mart_daily_sales(self.mart_orders, self.cfg)
 
     @cached_property
     def mart_daily_product_sales(self) -> DataFrame:
-        return M.mart_daily_product_sales(self.lines_with_context, self.cfg)
+        return M.mart_daily_product_sales(self.mart_lines, self.cfg)
 
     @cached_property
     def mart_ticket_cube(self) -> DataFrame:
@@ -142,15 +179,15 @@ class Warehouse:
 
     @cached_property
     def mart_nps_cube(self) -> DataFrame:
-        return M.mart_nps_cube(self.fact_nps_response.select("date_key", "channel_key", "score"), self.cfg)
+        return M.mart_nps_cube(self.mart_answers.select("date_key", "channel_key", "score"), self.cfg)
 
     @cached_property
     def mart_active_users(self) -> DataFrame:
-        return M.mart_active_users(self.fact_web_session.select("date_key", "customer_key"), self.cfg)
+        return M.mart_active_users(self.mart_sessions.select("date_key", "customer_key"), self.cfg)
 
     @cached_property
     def mart_daily_sessions_by_source(self) -> DataFrame:
-        return M.mart_daily_sessions_by_source(self.fact_web_session.select("date_key", "source"))
+        return M.mart_daily_sessions_by_source(self.mart_sessions.select("date_key", "source"))
 
     # Materialisation ------------------------------------------------------------------
     def write_all(self, root: str, version: str, parallel: int = 4) -> dict[str, str]:
@@ -170,6 +207,7 @@ class Warehouse:
             written = PB.write_tables(plans, root, version, parallel=parallel)
             for n, path in written.items():
                 self.__dict__[n] = self.spark.read.parquet(path)
+                self._stored.add(n)
                 paths[n] = path
 
         wave(DIMENSIONS)
@@ -178,7 +216,5 @@ class Warehouse:
         self.__dict__["order_context"] = FA.order_context(self.fact_order)
         wave(("fact_order_item", "fact_payment", "fact_shipment", "mart_daily_sales", "mart_nps_cube",
               "mart_active_users", "mart_daily_sessions_by_source"))
-        self.__dict__["lines_with_context"] = self.fact_order_item.join(
-            self.fact_order.select("order_id", "province_key"), "order_id")
         wave(("mart_daily_product_sales", "mart_ticket_cube"))
         return paths
