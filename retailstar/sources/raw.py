@@ -57,6 +57,10 @@ RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 # products); they are safe to broadcast. Every other table grows with sales.
 FIXED_SIZE_TABLES = frozenset({"province", "product_category", "product", "retail_store"})
 
+# Tables whose text may hold line breaks inside quoted fields. Only these are
+# read from CSV in multi-line mode, which cannot split a file across tasks.
+FREE_TEXT_TABLES = frozenset({"nps_response", "address", "customer_account", "product"})
+
 
 def key_column(table: str) -> str:
     """The first column of a raw table, its natural key."""
@@ -84,8 +88,9 @@ def read_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "par
     """Read one raw table with its declared types.
 
     ``fmt`` is ``parquet`` or ``csv``. CSV files are read as UTF-8 with a
-    header, an empty field as NULL, doubled quotes as escapes and multi-line
-    quoted fields, then cast like Parquet input.
+    header, an empty field as NULL and doubled quotes as escapes (quoted
+    fields may span lines in the free-text tables), then cast like Parquet
+    input.
     """
     if table not in RAW_SCHEMAS:
         raise KeyError(f"unknown raw table {table!r}")
@@ -93,7 +98,8 @@ def read_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "par
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":
-        df = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        df = (spark.read.option("header", True).option("escape", '"')
+              .option("multiLine", table in FREE_TEXT_TABLES)
               .option("mode", "FAILFAST").option("encoding", "UTF-8")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_SCHEMAS[table].fields]))
