@@ -50,11 +50,10 @@ class Selection:
         return y * 10000 + m * 100 + 1, y * 10000 + m * 100 + 31
 
 
-def _known_province(dim_province: DataFrame, sel: Selection) -> DataFrame:
-    """Fails the plan when a selected province key is not in the dimension."""
-    return dim_province.where(F.col("province_key") == sel.province).agg(F.count(F.lit(1)).alias("_n")) \
-        .select(F.when(F.col("_n") == 1, F.lit(True))
-                .otherwise(F.raise_error(F.lit(f"unknown province {sel.province}"))).alias("_ok"))
+def _check_province(dim_province: DataFrame, sel: Selection) -> None:
+    """Raise when the selected province key is not in the (fixed-size) province dimension."""
+    if dim_province.where(F.col("province_key") == sel.province).limit(1).count() == 0:
+        raise ValueError(f"unknown province {sel.province!r}")
 
 
 def slice_mart(mart: DataFrame, sel: Selection, cfg: WarehouseConfig, dim_province: DataFrame | None = None,
@@ -74,13 +73,13 @@ def slice_mart(mart: DataFrame, sel: Selection, cfg: WarehouseConfig, dim_provin
     if sel.province is not None:
         out = out.where(F.col("province_key") == sel.province)
         if dim_province is not None:
-            out = out.join(F.broadcast(_known_province(dim_province, sel)), how="cross").drop("_ok")
+            _check_province(dim_province, sel)
     if use_product and sel.product is not None:
         out = out.where(F.col("product_key") == sel.product)
     return out
 
 
-def _cell(cube: DataFrame, conds: dict[str, str]) -> DataFrame:
+def cube_cell(cube: DataFrame, conds: dict[str, str]) -> DataFrame:
     """The single precomputed cube row for ``conds``; more than one row stops the job."""
     out = cube
     for c, v in conds.items():
@@ -101,14 +100,14 @@ def kpi_cards(daily_sales: DataFrame, ticket_cube: DataFrame, active_users_mart:
     channel = cfg.channel_name(sorted(cfg.channels)[sel.channel - 1][0]) if sel.channel else cfg.all_channels
     if sel.province is not None:
         pname = dim_province.where(F.col("province_key") == sel.province).select(F.col("name").alias("_pn"))
-        ticket = _cell(ticket_cube.where((F.col("period") == period) & (F.col("channel") == channel)),
-                       {"period": period, "channel": channel}) \
+        ticket = cube_cell(ticket_cube.where((F.col("period") == period) & (F.col("channel") == channel)),
+                           {"period": period, "channel": channel}) \
             .join(F.broadcast(pname), F.col("province") == F.col("_pn")).select("avg_ticket")
     else:
-        ticket = _cell(ticket_cube, {"period": period, "channel": channel, "province": cfg.all_provinces}) \
+        ticket = cube_cell(ticket_cube, {"period": period, "channel": channel, "province": cfg.all_provinces}) \
             .select("avg_ticket")
-    users = _cell(active_users_mart, {"period": period}).select("active_users")
-    nps = _cell(nps_cube, {"period": period, "channel": channel}).select("nps")
+    users = cube_cell(active_users_mart, {"period": period}).select("active_users")
+    nps = cube_cell(nps_cube, {"period": period, "channel": channel}).select("nps")
     return (sums.join(ticket.agg(F.max("avg_ticket").alias("avg_ticket")), how="cross")
             .join(users.agg(F.max("active_users").alias("active_users")), how="cross")
             .join(nps.agg(F.max("nps").alias("nps")), how="cross"))
@@ -170,7 +169,7 @@ def nps_distribution(nps_cube: DataFrame, sel: Selection, cfg: WarehouseConfig)
     """Detractors, passives and promoters of one cube cell; no rows without answers."""
     period = sel.period or cfg.all_periods
     channel = cfg.channel_name(sorted(cfg.channels)[sel.channel - 1][0]) if sel.channel else cfg.all_channels
-    cell = _cell(nps_cube, {"period": period, "channel": channel}).where(F.col("responses") > 0)
+    cell = cube_cell(nps_cube, {"period": period, "channel": channel}).where(F.col("responses") > 0)
     return cell.select(F.inline(F.array(
         F.struct(F.lit("detractors").alias("bucket"), F.col("detractors").alias("answers"),
                  F.col("pct_detractors").alias("pct")),
