@@ -22,7 +22,7 @@ from retailstar.operators import kpis as KP
 from retailstar.operators import quality as DQ
 from retailstar.operators import reconcile as RC
 from retailstar.operators.contracts import constraint_checks, enforce_contracts, warehouse_contracts
-from retailstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse
+from retailstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse, row_counts
 from retailstar.sources import publish as PB
 from retailstar.sources.raw import RAW_TABLES, RawExtract, distinct_rows, key_column, one_per_key
 from retailstar.session import source_tag, work_dir
@@ -456,10 +456,7 @@ def warehouse_full_refresh(spark: SparkSession, source_dir: str, target_root: st
     written = {n: spark.read.parquet(p) for n, p in paths.items()}
     checks = constraint_checks(written, warehouse_contracts(CFG))
     enforce_contracts(PB.stage_and_union(checks, os.path.join(root, "_constraints"), version))
-    counts_df = None
-    for n, df in written.items():
-        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
-        counts_df = c if counts_df is None else counts_df.unionByName(c)
+    counts_df = row_counts(written)
     rows = counts_df.collect()
     PB.publish(spark, root, version, {r["table_name"]: r["row_count"] for r in rows})
     return spark.createDataFrame(rows, counts_df.schema)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.operators import dimensions as D
@@ -218,3 +219,12 @@ class Warehouse:
               "mart_active_users", "mart_daily_sessions_by_source"))
         wave(("mart_daily_product_sales", "mart_ticket_cube"))
         return paths
+
+
+def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """``table_name, row_count`` of each table; on stored Parquet tables the counts come from file footers."""
+    out = None
+    for name, df in tables.items():
+        c = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        out = c if out is None else out.unionByName(c)
+    return out
