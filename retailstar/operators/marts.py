@@ -20,6 +20,32 @@ from retailstar.functions.measures import (
     MONEY_SUM, channel_label, is_sale, month_name, nps_counts, pct, period_of_date_key, ratio, sale_amounts,
 )
 
+# Declared schemas of the marts, used to read exported copies back with their types.
+MART_SCHEMAS = {
+    "mart_daily_sales": "date_key int, channel_key int, province_key int, orders bigint, "
+                        "sales_gross decimal(22,2), sales_ex_shipping decimal(22,2), sales_net decimal(22,2)",
+    "mart_daily_product_sales": "date_key int, product_key int, channel_key int, province_key int, units bigint, "
+                                "product_sales decimal(22,2)",
+    "mart_ticket_cube": "period string, channel string, province string, orders bigint, sales decimal(22,2), "
+                        "avg_ticket double",
+    "mart_nps_cube": "period string, channel string, year int, month int, month_name string, responses bigint, "
+                     "promoters bigint, passives bigint, detractors bigint, pct_promoters double, "
+                     "pct_passives double, pct_detractors double, nps double",
+    "mart_active_users": "period string, year int, month int, month_name string, identified_customers bigint, "
+                         "anonymous_sessions bigint, active_users bigint",
+    "mart_daily_sessions_by_source": "date_key int, source string, sessions bigint",
+}
+
+# Measure columns of each mart: never NULL in a valid copy.
+MART_MEASURES = {
+    "mart_daily_sales": ["orders", "sales_gross", "sales_ex_shipping", "sales_net"],
+    "mart_daily_product_sales": ["units", "product_sales"],
+    "mart_ticket_cube": ["orders"],
+    "mart_nps_cube": ["responses", "promoters", "passives", "detractors"],
+    "mart_active_users": ["identified_customers", "anonymous_sessions", "active_users"],
+    "mart_daily_sessions_by_source": ["sessions"],
+}
+
 
 def mart_daily_sales(fact_order: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Orders and three sales amounts per day, channel and destination province (NULL kept)."""

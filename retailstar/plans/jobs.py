@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.functions.measures import MONEY_SUM, nps_value, period_key, ratio
@@ -20,11 +21,13 @@ from retailstar.operators import business_rules as BR
 from retailstar.operators import dashboard as SV
 from retailstar.operators import kpis as KP
 from retailstar.operators import quality as DQ
+from retailstar.operators import marts as M
 from retailstar.operators import reconcile as RC
 from retailstar.operators.contracts import constraint_checks, enforce_contracts, warehouse_contracts
 from retailstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse, row_counts
 from retailstar.sources import publish as PB
 from retailstar.sources.raw import RAW_TABLES, RawExtract, distinct_rows, key_column, one_per_key
+from retailstar.sources.views import register_views
 from retailstar.session import source_tag, work_dir
 
 CFG = DEFAULT_CONFIG
@@ -477,14 +480,19 @@ def warehouse_constraint_check(spark: SparkSession, source_dir: str, target_root
     return PB.stage_and_union(checks, os.path.join(root, "_constraints"), version)
 
 
-MART_MEASURES = {
-    "mart_daily_sales": ["orders", "sales_gross", "sales_ex_shipping", "sales_net"],
-    "mart_daily_product_sales": ["units", "product_sales"],
-    "mart_ticket_cube": ["orders"],
-    "mart_nps_cube": ["responses", "promoters", "passives", "detractors"],
-    "mart_active_users": ["identified_customers", "anonymous_sessions", "active_users"],
-    "mart_daily_sessions_by_source": ["sessions"],
-}
+def read_marts(spark: SparkSession, export_root: str, version: str | None = None) -> dict[str, DataFrame]:
+    """The six marts of a CSV export, read strictly with their declared types.
+
+    ``version`` defaults to the current published export. A ragged row, a
+    header that does not match, a missing measure or a non-finite number
+    stops the read.
+    """
+    v = version or PB.current_version(spark, export_root)
+    if v is None:
+        raise FileNotFoundError(f"no published export under {export_root}")
+    return {n: PB.read_csv_strict(spark, os.path.join(export_root, v, n), T.StructType.fromDDL(ddl),
+                                  M.MART_MEASURES[n])
+            for n, ddl in M.MART_SCHEMAS.items()}
 
 
 def mart_export_roundtrip(spark: SparkSession, source_dir: str, export_root: str | None = None) -> DataFrame:
@@ -503,14 +511,15 @@ def mart_export_roundtrip(spark: SparkSession, source_dir: str, export_root: str
     snap_root = os.path.join(root, "_snapshots")
     snaps = w.write_all(snap_root, version)
     tables = {n: spark.read.parquet(p) for n, p in snaps.items()}
-    paths = PB.write_tables(tables, root, version, fmt="csv")
+    PB.write_tables(tables, root, version, fmt="csv")
+    marts_back = read_marts(spark, root, version)
     results = []
     for n in WAREHOUSE_TABLES:
         written = tables[n]
         n_written = written.count()
         n_back = None
-        if n in MART_MEASURES:
-            back = PB.read_csv_strict(spark, paths[n], written.schema, MART_MEASURES[n])
+        if n in marts_back:
+            back = marts_back[n]
             n_back = back.count()
             diff = written.exceptAll(back).limit(1).count() + back.exceptAll(written).limit(1).count()
             if n_back != n_written or diff:
@@ -527,15 +536,9 @@ def adhoc_sql_views(spark: SparkSession, source_dir: str, with_warehouse: bool =
     view with its row count, computed through the view itself.
     """
     raw = _raw(spark, source_dir)
-    names = []
-    for t in RAW_TABLES:
-        raw[t].createOrReplaceTempView(t)
-        names.append(("raw", t))
+    names = [("raw", t) for t in register_views(raw.tables())]
     if with_warehouse:
-        w = Warehouse(raw, CFG)
-        for t in WAREHOUSE_TABLES:
-            w.table(t).createOrReplaceTempView(t)
-            names.append(("warehouse", t))
+        names += [("warehouse", t) for t in register_views(Warehouse(raw, CFG).tables())]
     out = None
     for layer, t in names:
         q = spark.sql(f"SELECT '{layer}' AS layer, '{t}' AS view_name, count(*) AS row_count FROM {t}")
