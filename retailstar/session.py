@@ -45,17 +45,27 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the session's checkpoint directory.
 
     The directory comes from ``spark.checkpoint.dir``. When the session has
-    none (a local run), a fresh temporary folder is made and registered as the
-    checkpoint directory, so later calls in the same session agree.
+    none, a local run gets a fresh temporary folder, registered as the
+    checkpoint directory so later calls in the same session agree; a cluster
+    run stops instead, since a machine-local folder would not survive the
+    loss of that machine.
     """
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir")
     if not base:
-        base = tempfile.mkdtemp(prefix="retailstar-")
-        spark.conf.set("spark.checkpoint.dir", base)
-        spark.sparkContext.setCheckpointDir(base)
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage every executor shares")
+        if sc.applicationId not in _LOCAL_WORK_DIRS:
+            _LOCAL_WORK_DIRS[sc.applicationId] = tempfile.mkdtemp(prefix="retailstar-")
+            sc.setCheckpointDir(_LOCAL_WORK_DIRS[sc.applicationId])
+        base = _LOCAL_WORK_DIRS[sc.applicationId]
     return os.path.join(base, *parts)
 
 
+# Work folders made for local sessions that name no checkpoint directory, by application id.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
+
 def source_tag(source_dir: str) -> str:
     """A short stable name for an extract folder, to keep per-extract state apart."""
     return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]

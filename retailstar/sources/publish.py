@@ -15,6 +15,7 @@ import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -97,9 +98,12 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     path = os.path.join(root, MANIFEST)
     if "://" not in root and not os.path.isdir(path):
         return None
-    m = spark.read.schema("version string, table_name string, row_count bigint, published_at timestamp_ntz") \
-        .json(path)
-    row = m.agg(F.max("version").alias("v")).first()
+    try:
+        m = spark.read.schema("version string, table_name string, row_count bigint, published_at timestamp_ntz") \
+            .json(path)
+        row = m.agg(F.max("version").alias("v")).first()
+    except AnalysisException:
+        return None
     return row["v"] if row else None
 
 
