@@ -46,15 +46,18 @@ def address_provinces(address: DataFrame, dim_province: DataFrame) -> DataFrame:
             .select("address_id", "province_key"))
 
 
-def order_base(orders: DataFrame, address: DataFrame, dim_province: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+def order_base(orders: DataFrame, address: DataFrame, dim_province: DataFrame, cfg: WarehouseConfig,
+               hot_addresses: list | None = None) -> DataFrame:
     """Orders with their channel, date and destination-province keys, before customer and store look-ups.
 
     ``orders`` must already hold one row per order (see :func:`checked_copies`).
     The destination province is that of the shipping address. Marts that do
     not need the customer or store keys are built from this frame directly.
+    ``hot_addresses`` (such as the stores' own addresses, which receive every
+    carry-out sale) are spread over several join keys.
     """
     o = lookup(orders, "shipping_address_id", address_provinces(address, dim_province), "address_id",
-               {"province_key": "province_key"})
+               {"province_key": "province_key"}, hot_keys=hot_addresses)
     return o.select(
         "order_id", "customer_id", "store_id",
         checked_channel_key("channel_id", cfg, "fact_order").alias("channel_key"),
@@ -65,9 +68,11 @@ def order_base(orders: DataFrame, address: DataFrame, dim_province: DataFrame, c
     )
 
 
-def fact_order(base: DataFrame, dim_customer: DataFrame, dim_store: DataFrame) -> DataFrame:
+def fact_order(base: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
+               hot_customers: list | None = None) -> DataFrame:
     """One row per order, any status, with its five dimension keys and amounts (from :func:`order_base`)."""
-    o = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
+    o = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"},
+               hot_keys=hot_customers)
     o = lookup(o, "store_id", dim_store, "store_id", {"store_key": "store_key"}, small=True)
     return o.select(
         "order_id", F.col("customer_key").cast("int").alias("customer_key"), "channel_key", "date_key",
@@ -158,9 +163,10 @@ def session_base(sessions: DataFrame, cfg: WarehouseConfig) -> DataFrame:
                            "started_at", "ended_at", "source", "device")
 
 
-def fact_web_session(base: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def fact_web_session(base: DataFrame, dim_customer: DataFrame, hot_customers: list | None = None) -> DataFrame:
     """One row per session; an unknown customer makes the session anonymous."""
-    s = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
+    s = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"},
+               hot_keys=hot_customers)
     return s.select("session_id", F.col("customer_key").cast("int").alias("customer_key"), "date_key",
                     "started_at", "ended_at", "source", "device")
 
@@ -178,14 +184,16 @@ def answer_base(answers: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     )
 
 
-def fact_nps_response(base: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def fact_nps_response(base: DataFrame, dim_customer: DataFrame, hot_customers: list | None = None) -> DataFrame:
     """One row per survey answer with optional customer key; the score must lie in 0..10."""
-    a = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"})
+    a = lookup(base, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"},
+               hot_keys=hot_customers)
     return a.select("nps_id", F.col("customer_key").cast("int").alias("customer_key"), "channel_key", "date_key",
                     "score", "comment", "responded_at")
 
 
-def known_customers(base: DataFrame, customers: DataFrame, out: str = "customer_key") -> DataFrame:
+def known_customers(base: DataFrame, customers: DataFrame, out: str = "customer_key",
+                    hot_customers: list | None = None) -> DataFrame:
     """Adds ``out``: the row's customer id when that customer exists, else NULL.
 
     Distinct counts over it equal those over the dense customer key (the two
@@ -193,4 +201,4 @@ def known_customers(base: DataFrame, customers: DataFrame, out: str = "customer_
     skip numbering them.
     """
     ids = customers.select(F.col("customer_id").alias("_cid"), F.col("customer_id").alias(out))
-    return lookup(base, "customer_id", ids, "_cid", {out: out})
+    return lookup(base, "customer_id", ids, "_cid", {out: out}, hot_keys=hot_customers)

@@ -63,22 +63,57 @@ def surrogate_key(df: DataFrame, id_col: str, key_col: str, buckets: int = 1,
     return out.withColumn(key_col, checked.cast("int")).drop("_prev_id")
 
 
+def frequent_keys(df: DataFrame, col: str, min_share: float = 0.02, fraction: float = 0.01,
+                  seed: int = 17) -> list:
+    """Keys of ``col`` that hold at least ``min_share`` of the rows, estimated on a sample.
+
+    At most ``1 / min_share`` keys come back, so the list is bounded whatever
+    the data size. The sample is aggregated map-side; only the few candidate
+    keys reach the driver.
+    """
+    s = df.select(col).where(F.col(col).isNotNull()).sample(fraction=fraction, seed=seed)
+    counts = s.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
+    total = s.agg(F.count(F.lit(1)).alias("_t"))
+    rows = counts.crossJoin(total).where(F.col("_n") >= F.greatest(F.col("_t") * min_share, F.lit(2))) \
+        .orderBy(F.desc("_n")).limit(int(1 / min_share)).collect()
+    return [r[col] for r in rows]
+
+
 def lookup(fact: DataFrame, fk: str, dim: DataFrame, dim_id: str, dim_cols: dict[str, str],
-           small: bool = False, salt_buckets: int = 64) -> DataFrame:
+           small: bool = False, salt_buckets: int = 64, hot_keys: list | None = None,
+           hot_salts: int = 32) -> DataFrame:
     """Left-join ``dim`` on ``fact.fk = dim.dim_id`` and add ``dim_cols`` (name -> output name).
 
     No match gives NULL. The dimension must hold each id once (dimensions
     built by :func:`surrogate_key` do). ``small`` broadcasts a dimension of
-    fixed size. Otherwise Spark chooses the join at run time; rows whose key is
-    NULL cannot match, so they are spread over ``salt_buckets`` shuffle keys
-    instead of piling into the one partition that hashes NULL. Hot non-NULL
-    keys are split by adaptive skew-join handling.
+    fixed size. Otherwise the join is by key, with two guards against skew:
+
+    * rows whose key is NULL cannot match, so they are spread over
+      ``salt_buckets`` shuffle keys instead of piling into the partition that
+      hashes NULL;
+    * rows of a ``hot_keys`` value (a bounded list, such as the output of
+      :func:`frequent_keys`) are spread over ``hot_salts`` sub-keys, and only
+      the dimension rows of those few keys are copied once per sub-key.
+
+    Any remaining skew is split by adaptive execution.
     """
     right = dim.select(F.col(dim_id).alias("_lk_id"), *[F.col(s).alias(t) for s, t in dim_cols.items()])
     if small:
         return fact.join(F.broadcast(right), fact[fk] == right["_lk_id"], "left").drop("_lk_id")
-    salted = fact.withColumn("_lk_key", F.coalesce(F.col(fk), -1 - F.pmod(F.xxhash64(F.col(fact.columns[0])), F.lit(salt_buckets))))
-    salted = salted.withColumn("_lk_null", F.col(fk).isNull())
+    spread = F.pmod(F.xxhash64(F.col(fact.columns[0])), F.lit(salt_buckets))
+    salted = fact.withColumn("_lk_key", F.coalesce(F.col(fk), -1 - spread)) \
+        .withColumn("_lk_null", F.col(fk).isNull())
     right = right.withColumn("_lk_rnull", F.lit(False))
-    joined = salted.join(right, (F.col("_lk_key") == F.col("_lk_id")) & (F.col("_lk_null") == F.col("_lk_rnull")), "left")
-    return joined.drop("_lk_id", "_lk_key", "_lk_null", "_lk_rnull")
+    cond = (F.col("_lk_key") == F.col("_lk_id")) & (F.col("_lk_null") == F.col("_lk_rnull"))
+    if hot_keys:
+        hot = F.coalesce(F.col(fk).isin(*hot_keys), F.lit(False))
+        salted = salted.withColumn(
+            "_lk_salt", F.when(hot, F.pmod(F.xxhash64(F.col(fact.columns[0]), F.lit(1)), F.lit(hot_salts)))
+            .otherwise(F.lit(0)))
+        copies = right.where(F.col("_lk_id").isin(*hot_keys)) \
+            .withColumn("_lk_rsalt", F.explode(F.sequence(F.lit(1), F.lit(hot_salts - 1))))
+        right = right.withColumn("_lk_rsalt", F.lit(0).cast("bigint")).unionByName(
+            copies.withColumn("_lk_rsalt", F.col("_lk_rsalt").cast("bigint")))
+        cond = cond & (F.col("_lk_salt") == F.col("_lk_rsalt"))
+    joined = salted.join(right, cond, "left")
+    return joined.drop("_lk_id", "_lk_key", "_lk_null", "_lk_rnull", "_lk_salt", "_lk_rsalt")

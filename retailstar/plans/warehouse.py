@@ -16,6 +16,7 @@ from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.operators import dimensions as D
 from retailstar.operators import facts as FA
 from retailstar.operators import marts as M
+from retailstar.operators.keys import frequent_keys
 from retailstar.sources import publish as PB
 from retailstar.sources.raw import RawExtract
 
@@ -95,14 +96,32 @@ class Warehouse:
     def dim_store(self) -> DataFrame:
         return D.dim_store(self.raw["retail_store"], self.raw["address"], self.raw["province"])
 
+    # Hot join keys ----------------------------------------------------------------------
+    @cached_property
+    def store_addresses(self) -> list:
+        """The stores' own addresses: every carry-out sale ships to one, so they are hot keys.
+
+        The store table is fixed in size, so the list is bounded.
+        """
+        return sorted(r[0] for r in self.raw["retail_store"].select("address_id").distinct().collect()
+                      if r[0] is not None)
+
+    @cached_property
+    def hot_order_customers(self) -> list:
+        return frequent_keys(self.raw["sales_order"], "customer_id")
+
+    @cached_property
+    def hot_session_customers(self) -> list:
+        return frequent_keys(self.raw["web_session"], "customer_id")
+
     # Facts ----------------------------------------------------------------------------
     @cached_property
     def order_base(self) -> DataFrame:
-        return FA.order_base(self.orders, self.raw["address"], self.dim_province, self.cfg)
+        return FA.order_base(self.orders, self.raw["address"], self.dim_province, self.cfg, self.store_addresses)
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return FA.fact_order(self.order_base, self.customer_keys, self.dim_store)
+        return FA.fact_order(self.order_base, self.customer_keys, self.dim_store, self.hot_order_customers)
 
     @cached_property
     def order_context(self) -> DataFrame:
@@ -130,7 +149,7 @@ class Warehouse:
 
     @cached_property
     def fact_web_session(self) -> DataFrame:
-        return FA.fact_web_session(self.session_base, self.customer_keys)
+        return FA.fact_web_session(self.session_base, self.customer_keys, self.hot_session_customers)
 
     @cached_property
     def answer_base(self) -> DataFrame:
@@ -159,7 +178,8 @@ class Warehouse:
     def mart_sessions(self) -> DataFrame:
         if "fact_web_session" in self._stored:
             return self.fact_web_session
-        return FA.known_customers(self.session_base, self.raw["customer_account"])
+        return FA.known_customers(self.session_base, self.raw["customer_account"],
+                                  hot_customers=self.hot_session_customers)
 
     @cached_property
     def mart_answers(self) -> DataFrame:

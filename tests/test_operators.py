@@ -16,7 +16,7 @@ from retailstar.functions.measures import pct_2dp, ratio_2dp, to_cents
 from retailstar.operators import business_rules as BR
 from retailstar.operators import quality as DQ
 from retailstar.operators.facts import checked_copies
-from retailstar.operators.keys import lookup, surrogate_key
+from retailstar.operators.keys import frequent_keys, lookup, surrogate_key
 from retailstar.operators.marts import mart_active_users, mart_ticket_cube
 from retailstar.sources.raw import RAW_SCHEMAS
 
@@ -62,6 +62,18 @@ def test_lookup_keeps_null_and_unknown_keys(spark):
     assert got == {1: 100, 2: None, 3: None, 4: 100}
 
 
+def test_lookup_with_hot_keys_matches_plain_join(spark):
+    # One made-up key holds most rows, as a shared account would.
+    rows = [(i, 7 if i % 3 else (i % 11) + 100) for i in range(600)] + [(1000, None), (1001, 55)]
+    fact = spark.createDataFrame(rows, "id bigint, fk bigint")
+    dim = spark.createDataFrame([(7, 70)] + [(k, k * 10) for k in range(100, 111)], "fid bigint, key int")
+    hot = frequent_keys(fact, "fk", min_share=0.2, fraction=1.0)
+    assert hot == [7]
+    got = {r["id"]: r["key"] for r in lookup(fact, "fk", dim, "fid", {"key": "key"}, hot_keys=hot).collect()}
+    assert len(got) == len(rows)
+    assert all(got[i] == (70 if fk == 7 else (fk * 10 if fk is not None and fk >= 100 else None)) for i, fk in rows)
+
+
 def test_checked_copies_removes_exact_repeats_and_rejects_conflicts(spark):
     ok = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id bigint, v string")
     assert sorted(r["id"] for r in checked_copies(ok, "id", "t").collect()) == [1, 2]
