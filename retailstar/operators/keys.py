@@ -71,12 +71,36 @@ def frequent_keys(df: DataFrame, col: str, min_share: float = 0.02, fraction: fl
     the data size. The sample is aggregated map-side; only the few candidate
     keys reach the driver.
     """
-    s = df.select(col).where(F.col(col).isNotNull()).sample(fraction=fraction, seed=seed)
-    counts = s.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    total = s.agg(F.count(F.lit(1)).alias("_t"))
-    rows = counts.crossJoin(total).where(F.col("_n") >= F.greatest(F.col("_t") * min_share, F.lit(2))) \
-        .orderBy(F.desc("_n")).limit(int(1 / min_share)).collect()
-    return [r[col] for r in rows]
+    return frequent_keys_of({"k": (df, col)}, min_share, fraction, seed)["k"]
+
+
+def frequent_keys_of(sources: dict[str, tuple[DataFrame, str]], min_share: float = 0.02, fraction: float = 0.01,
+                     seed: int = 17, all_values: dict[str, tuple[DataFrame, str]] | None = None) -> dict[str, list]:
+    """:func:`frequent_keys` of several (frame, column) sources, computed in one Spark job.
+
+    ``all_values`` names sources of fixed, small size whose every distinct
+    value is wanted (such as the addresses of the stores); they ride in the
+    same job.
+    """
+    parts = []
+    for name, (df, col) in sources.items():
+        s = df.select(F.col(col).cast("bigint").alias("_k")).where(F.col("_k").isNotNull()) \
+            .sample(fraction=fraction, seed=seed)
+        counts = s.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+        total = s.agg(F.count(F.lit(1)).alias("_t"))
+        hot = counts.crossJoin(total).where(F.col("_n") >= F.greatest(F.col("_t") * min_share, F.lit(2)))
+        parts.append(hot.select(F.lit(name).alias("_src"), "_k", "_n"))
+    for name, (df, col) in (all_values or {}).items():
+        vals = df.select(F.col(col).cast("bigint").alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        parts.append(vals.select(F.lit(name).alias("_src"), "_k", F.lit(0).cast("bigint").alias("_n")))
+    allp = parts[0]
+    for p in parts[1:]:
+        allp = allp.unionByName(p)
+    out: dict[str, list] = {name: [] for name in list(sources) + list(all_values or {})}
+    for r in allp.orderBy(F.desc("_n"), "_k").collect():
+        if r["_src"] not in sources or len(out[r["_src"]]) < int(1 / min_share):
+            out[r["_src"]].append(r["_k"])
+    return out
 
 
 def lookup(fact: DataFrame, fk: str, dim: DataFrame, dim_id: str, dim_cols: dict[str, str],

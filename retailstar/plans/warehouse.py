@@ -16,7 +16,7 @@ from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.operators import dimensions as D
 from retailstar.operators import facts as FA
 from retailstar.operators import marts as M
-from retailstar.operators.keys import frequent_keys
+from retailstar.operators.keys import frequent_keys_of
 from retailstar.sources import publish as PB
 from retailstar.sources.raw import RawExtract
 
@@ -98,21 +98,30 @@ class Warehouse:
 
     # Hot join keys ----------------------------------------------------------------------
     @cached_property
-    def store_addresses(self) -> list:
-        """The stores' own addresses: every carry-out sale ships to one, so they are hot keys.
+    def hot_keys(self) -> dict[str, list]:
+        """Bounded lists of hot join keys, found in one light job.
 
-        The store table is fixed in size, so the list is bounded.
+        Customers holding a large share of orders or of sessions (a shared
+        account) are estimated on a sample. Every store address is hot for the
+        order-to-address look-up, since every carry-out sale ships to one; the
+        store table is fixed in size, so all its addresses are taken (a store
+        with few sales merely gets a few spare copies of one address row).
         """
-        return sorted(r[0] for r in self.raw["retail_store"].select("address_id").distinct().collect()
-                      if r[0] is not None)
+        return frequent_keys_of({"orders": (self.raw["sales_order"], "customer_id"),
+                                 "sessions": (self.raw["web_session"], "customer_id")},
+                                all_values={"stores": (self.raw["retail_store"], "address_id")})
 
-    @cached_property
+    @property
+    def store_addresses(self) -> list:
+        return self.hot_keys["stores"]
+
+    @property
     def hot_order_customers(self) -> list:
-        return frequent_keys(self.raw["sales_order"], "customer_id")
+        return self.hot_keys["orders"]
 
-    @cached_property
+    @property
     def hot_session_customers(self) -> list:
-        return frequent_keys(self.raw["web_session"], "customer_id")
+        return self.hot_keys["sessions"]
 
     # Facts ----------------------------------------------------------------------------
     @cached_property
