@@ -17,7 +17,7 @@ from retailstar.config import WarehouseConfig
 from retailstar.functions.measures import (
     MONEY, checked_channel_key, checked_date_key, in_domain, optional_date_key,
 )
-from retailstar.operators.keys import lookup
+from retailstar.operators.keys import lookup, lookup_hot_first
 
 
 def checked_copies(df: DataFrame, key: str, what: str) -> DataFrame:
@@ -47,17 +47,23 @@ def address_provinces(address: DataFrame, dim_province: DataFrame) -> DataFrame:
 
 
 def order_base(orders: DataFrame, address: DataFrame, dim_province: DataFrame, cfg: WarehouseConfig,
-               hot_addresses: list | None = None) -> DataFrame:
+               store: DataFrame | None = None) -> DataFrame:
     """Orders with their channel, date and destination-province keys, before customer and store look-ups.
 
     ``orders`` must already hold one row per order (see :func:`checked_copies`).
     The destination province is that of the shipping address. Marts that do
     not need the customer or store keys are built from this frame directly.
-    ``hot_addresses`` (such as the stores' own addresses, which receive every
-    carry-out sale) are spread over several join keys.
+    Every carry-out sale ships to its store's own address, so with ``store``
+    given those few addresses are matched first from a broadcast copy and
+    never concentrate in one task of the keyed join.
     """
-    o = lookup(orders, "shipping_address_id", address_provinces(address, dim_province), "address_id",
-               {"province_key": "province_key"}, hot_keys=hot_addresses)
+    ap = address_provinces(address, dim_province)
+    if store is None:
+        o = lookup(orders, "shipping_address_id", ap, "address_id", {"province_key": "province_key"})
+    else:
+        store_ids = store.select(F.col("address_id").alias("_sa")).distinct()
+        hot = ap.join(F.broadcast(store_ids), F.col("address_id") == F.col("_sa"), "left_semi")
+        o = lookup_hot_first(orders, "shipping_address_id", ap, "address_id", {"province_key": "province_key"}, hot)
     return o.select(
         "order_id", "customer_id", "store_id",
         checked_channel_key("channel_id", cfg, "fact_order").alias("channel_key"),

@@ -103,6 +103,26 @@ def frequent_keys_of(sources: dict[str, tuple[DataFrame, str]], min_share: float
     return out
 
 
+def lookup_hot_first(fact: DataFrame, fk: str, dim: DataFrame, dim_id: str, dim_cols: dict[str, str],
+                     hot_dim: DataFrame) -> DataFrame:
+    """:func:`lookup` where the dimension rows of the hot keys are known and few.
+
+    ``hot_dim`` holds those rows (for example the addresses of a fixed set of
+    stores). They are broadcast and matched first; the rows they resolve go
+    on to the keyed join with a NULL key, so the salting of NULL keys spreads
+    them instead of sending every row of a hot key to one task.
+    """
+    hot = hot_dim.select(F.col(dim_id).alias("_hf_id"), *[F.col(s).alias("_hf_" + t) for s, t in dim_cols.items()])
+    first = fact.join(F.broadcast(hot), F.col(fk) == F.col("_hf_id"), "left")
+    rest = first.withColumn("_hf_fk", F.when(F.col("_hf_id").isNull(), F.col(fk)))
+    joined = lookup(rest, "_hf_fk", dim, dim_id, {s: "_hr_" + t for s, t in dim_cols.items()})
+    out = joined
+    for t in dim_cols.values():
+        out = out.withColumn(t, F.coalesce(F.col("_hf_" + t), F.col("_hr_" + t)))
+    return out.drop("_hf_id", "_hf_fk", *["_hf_" + t for t in dim_cols.values()],
+                    *["_hr_" + t for t in dim_cols.values()])
+
+
 def lookup(fact: DataFrame, fk: str, dim: DataFrame, dim_id: str, dim_cols: dict[str, str],
            small: bool = False, salt_buckets: int = 64, hot_keys: list | None = None,
            hot_salts: int = 32) -> DataFrame:

@@ -16,6 +16,7 @@ from retailstar.functions.measures import (
     MONEY_SUM, checked_channel_label, is_sale, nps_counts, pct_2dp, ratio_2dp, to_cents,
 )
 from retailstar.operators.facts import fail_unless
+from retailstar.operators.keys import lookup, lookup_hot_first
 from retailstar.sources.raw import one_per_key
 
 
@@ -95,24 +96,32 @@ def daily_sales(sales_order: DataFrame, cfg: WarehouseConfig) -> DataFrame:
         .agg(F.sum("total_amount").cast(MONEY_SUM).alias("sales"))
 
 
-def order_provinces(orders: DataFrame, address: DataFrame, province: DataFrame) -> DataFrame:
+def order_provinces(orders: DataFrame, address: DataFrame, province: DataFrame,
+                    store: DataFrame | None = None) -> DataFrame:
     """Adds ``province_id`` and ``province_name`` of each order's shipping address (NULL when unknown).
 
     The address table grows with customers, so it is joined by key; provinces
-    are a fixed handful and are broadcast.
+    are a fixed handful and are broadcast. With ``store`` given, the stores'
+    own addresses (hot: every carry-out sale ships to one) are matched first
+    from a broadcast copy.
     """
     prov = province.select(F.col("province_id").alias("_pid"), F.col("name").alias("province_name"))
     addr = address.select(F.col("address_id").alias("_aid"), F.col("province_id").alias("_addr_pid"))
-    j = orders.join(addr, orders["shipping_address_id"] == addr["_aid"], "left") \
-        .join(F.broadcast(prov), F.col("_addr_pid") == F.col("_pid"), "left")
-    return j.withColumn("province_id", F.col("_pid")).drop("_aid", "_addr_pid", "_pid")
+    if store is None:
+        j = lookup(orders, "shipping_address_id", addr, "_aid", {"_addr_pid": "_addr_pid"})
+    else:
+        store_ids = store.select(F.col("address_id").alias("_sa")).distinct()
+        hot = addr.join(F.broadcast(store_ids), F.col("_aid") == F.col("_sa"), "left_semi")
+        j = lookup_hot_first(orders, "shipping_address_id", addr, "_aid", {"_addr_pid": "_addr_pid"}, hot)
+    j = j.join(F.broadcast(prov), F.col("_addr_pid") == F.col("_pid"), "left")
+    return j.withColumn("province_id", F.col("_pid")).drop("_addr_pid", "_pid")
 
 
 def sales_by_province(sales_order: DataFrame, address: DataFrame, province: DataFrame,
-                      cfg: WarehouseConfig) -> DataFrame:
+                      cfg: WarehouseConfig, store: DataFrame | None = None) -> DataFrame:
     """Sales per destination province name, largest first; unknown provinces are left out."""
     s = sold_orders(sales_order, cfg, ("shipping_address_id", "total_amount"))
-    p = order_provinces(s, address, province).where(F.col("province_name").isNotNull())
+    p = order_provinces(s, address, province, store).where(F.col("province_name").isNotNull())
     return (p.groupBy(F.col("province_name").alias("province"))
             .agg(F.sum("total_amount").cast(MONEY_SUM).alias("sales"))
             .orderBy(F.desc("sales"), "province"))

@@ -131,7 +131,7 @@ def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _raw(spark, source_dir)
-    return KP.sales_by_province(r["sales_order"], r["address"], r["province"], CFG)
+    return KP.sales_by_province(r["sales_order"], r["address"], r["province"], CFG, r["retail_store"])
 
 
 def monthly_product_ranking(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -102,18 +102,10 @@ class Warehouse:
         """Bounded lists of hot join keys, found in one light job.
 
         Customers holding a large share of orders or of sessions (a shared
-        account) are estimated on a sample. Every store address is hot for the
-        order-to-address look-up, since every carry-out sale ships to one; the
-        store table is fixed in size, so all its addresses are taken (a store
-        with few sales merely gets a few spare copies of one address row).
+        account) are estimated on a sample.
         """
         return frequent_keys_of({"orders": (self.raw["sales_order"], "customer_id"),
-                                 "sessions": (self.raw["web_session"], "customer_id")},
-                                all_values={"stores": (self.raw["retail_store"], "address_id")})
-
-    @property
-    def store_addresses(self) -> list:
-        return self.hot_keys["stores"]
+                                 "sessions": (self.raw["web_session"], "customer_id")})
 
     @property
     def hot_order_customers(self) -> list:
@@ -126,7 +118,7 @@ class Warehouse:
     # Facts ----------------------------------------------------------------------------
     @cached_property
     def order_base(self) -> DataFrame:
-        return FA.order_base(self.orders, self.raw["address"], self.dim_province, self.cfg, self.store_addresses)
+        return FA.order_base(self.orders, self.raw["address"], self.dim_province, self.cfg, self.raw["retail_store"])
 
     @cached_property
     def fact_order(self) -> DataFrame:

@@ -16,7 +16,7 @@ from retailstar.functions.measures import pct_2dp, ratio_2dp, to_cents
 from retailstar.operators import business_rules as BR
 from retailstar.operators import quality as DQ
 from retailstar.operators.facts import checked_copies
-from retailstar.operators.keys import frequent_keys, lookup, surrogate_key
+from retailstar.operators.keys import frequent_keys, lookup, lookup_hot_first, surrogate_key
 from retailstar.operators.marts import mart_active_users, mart_ticket_cube
 from retailstar.sources.raw import RAW_SCHEMAS
 
@@ -74,6 +74,14 @@ def test_lookup_with_hot_keys_matches_plain_join(spark):
     assert all(got[i] == (70 if fk == 7 else (fk * 10 if fk is not None and fk >= 100 else None)) for i, fk in rows)
 
 
+def test_lookup_hot_first_resolves_hot_and_cold_keys(spark):
+    fact = spark.createDataFrame([(1, 10), (2, 10), (3, 20), (4, None), (5, 99)], "id bigint, fk bigint")
+    dim = spark.createDataFrame([(10, "store"), (20, "home")], "fid bigint, label string")
+    hot = dim.where("fid = 10")
+    got = {r["id"]: r["label"] for r in lookup_hot_first(fact, "fk", dim, "fid", {"label": "label"}, hot).collect()}
+    assert got == {1: "store", 2: "store", 3: "home", 4: None, 5: None}
+
+
 def test_checked_copies_removes_exact_repeats_and_rejects_conflicts(spark):
     ok = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "id bigint, v string")
     assert sorted(r["id"] for r in checked_copies(ok, "id", "t").collect()) == [1, 2]
