@@ -129,27 +129,13 @@ def mart_nps_cube(fact_nps: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     )
 
 
-def active_users_by(sessions: DataFrame, group_cols: list[str], customer_col: str = "customer_key") -> DataFrame:
-    """Identified customers, anonymous sessions and active users per group.
-
-    ``sessions`` holds one row per session with a customer column that is
-    NULL for anonymous sessions. Sessions are first collapsed to one row per
-    (group, customer) with a session count, which combines map-side: a very
-    active account or the mass of anonymous sessions shrinks to one row per
-    task before any shuffle.
-    """
-    pairs = sessions.groupBy(*group_cols, customer_col).agg(F.count(F.lit(1)).alias("_n"))
-    return pairs.groupBy(*group_cols).agg(
-        F.count(customer_col).alias("identified_customers"),
-        F.coalesce(F.sum(F.when(F.col(customer_col).isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
-        .alias("anonymous_sessions"),
-    ).withColumn("active_users", F.col("identified_customers") + F.col("anonymous_sessions"))
-
-
 def mart_active_users(fact_sessions: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Active users per month and for the whole period, each computed from session rows.
 
     The whole-period row counts each customer once; it is never a sum of months.
+    Sessions are first collapsed to one row per (month, customer) with a
+    session count, which combines map-side: a very active account or the mass
+    of anonymous sessions shrinks to one row per task before any shuffle.
     """
     s = fact_sessions.select(period_of_date_key("date_key").alias("period"), "customer_key")
     pairs = s.groupBy("period", "customer_key").agg(F.count(F.lit(1)).alias("_n"))

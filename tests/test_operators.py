@@ -231,6 +231,14 @@ def test_business_day_offsets_skip_weekends_and_holidays(spark):
     assert got[(dt.date(2024, 12, 28), 2)] == dt.date(2024, 12, 31)
 
 
+def test_add_business_days_over_a_holiday_weekend(spark):
+    df = spark.createDataFrame([(dt.date(2024, 12, 24),), (dt.date(2025, 4, 30),)], "d date")
+    got = [tuple(r) for r in df.select(BR.add_business_days(F.col("d"), 0, CFG),
+                                       BR.add_business_days(F.col("d"), 3, CFG)).collect()]
+    # 2024-12-24 + 3: skip Christmas and the weekend. 2025-04-30 + 3: skip 1 May and the weekend.
+    assert got == [(dt.date(2024, 12, 24), dt.date(2024, 12, 30)), (dt.date(2025, 4, 30), dt.date(2025, 5, 6))]
+
+
 def test_dispatch_due_date_cutoff_hour(spark):
     orders = spark.createDataFrame([(1, 1), (2, 1), (3, 2)], "order_id bigint, channel_id bigint")
     pays = spark.createDataFrame(
