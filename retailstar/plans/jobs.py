@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -513,18 +514,22 @@ def mart_export_roundtrip(spark: SparkSession, source_dir: str, export_root: str
     tables = {n: spark.read.parquet(p) for n, p in snaps.items()}
     PB.write_tables(tables, root, version, fmt="csv")
     marts_back = read_marts(spark, root, version)
-    results = []
-    for n in WAREHOUSE_TABLES:
+
+    def verify(n: str) -> tuple[str, int, int | None]:
         written = tables[n]
         n_written = written.count()
-        n_back = None
-        if n in marts_back:
-            back = marts_back[n]
-            n_back = back.count()
-            diff = written.exceptAll(back).limit(1).count() + back.exceptAll(written).limit(1).count()
-            if n_back != n_written or diff:
-                raise RuntimeError(f"{n}: CSV read-back differs from the written table")
-        results.append((n, n_written, n_back))
+        if n not in marts_back:
+            return n, n_written, None
+        back = marts_back[n]
+        n_back = back.count()
+        diff = written.exceptAll(back).limit(1).count() + back.exceptAll(written).limit(1).count()
+        if n_back != n_written or diff:
+            raise RuntimeError(f"{n}: CSV read-back differs from the written table")
+        return n, n_written, n_back
+
+    # The eighteen counts and six comparisons are independent jobs; run them concurrently.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(verify, WAREHOUSE_TABLES))
     PB.publish(spark, root, version, {n: c for n, c, _ in results})
     return spark.createDataFrame(results, "table_name string, rows_written bigint, rows_read_back bigint")
 
