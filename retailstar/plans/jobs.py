@@ -304,7 +304,8 @@ def source_quality_audit(spark: SparkSession, source_dir: str, target_root: str
     raw = _raw(spark, source_dir)
     root = target_root or work_dir(spark, "audit", source_tag(source_dir))
     version = PB.new_version()
-    PB.write_tables({t: distinct_rows(raw[t]) for t in RAW_TABLES}, os.path.join(root, "landed"), version)
+    PB.write_tables({t: distinct_rows(raw[t]) for t in RAW_TABLES}, os.path.join(root, "landed"), version,
+                    parallel=8)
     landed = RawExtract(spark, os.path.join(root, "landed", version))
     # Each rule family runs as its own concurrent job; their offenders are staged, then reported together.
     violations = PB.stage_and_union(DQ.rule_families(landed, CFG, pk_source=raw),
@@ -429,7 +430,7 @@ def raw_extract_landing(spark: SparkSession, source_dir: str, target_root: str |
                       F.count_if(F.col(k).isNull()).alias("null_keys"))
         landed[t] = distinct_rows(df)
         stats.append((t, read))
-    PB.write_tables(landed, root, version)
+    PB.write_tables(landed, root, version, parallel=8)
     counts = {}
     out = None
     for t, read in stats:
