@@ -64,10 +64,12 @@ def dim_product(product: DataFrame, category: DataFrame) -> DataFrame:
         "product_key", "product_id", "sku", "name", "category", "family", "list_price")
 
 
-def dim_customer(customer: DataFrame, buckets: int = GROWING_DIMENSION_BUCKETS) -> DataFrame:
+def dim_customer(customer: DataFrame, buckets: int = GROWING_DIMENSION_BUCKETS,
+                 bounds: list | None = None) -> DataFrame:
     """Customers as stored, with a dense key; no cleaning and no merging of shared emails."""
     c = customer.select("customer_id", "email", "first_name", "last_name", "phone", "status", "created_at")
-    return surrogate_key(c, "customer_id", "customer_key", buckets=buckets, what="dim_customer").select(
+    return surrogate_key(c, "customer_id", "customer_key", buckets=buckets, what="dim_customer",
+                         bounds=bounds).select(
         "customer_key", "customer_id", "email", "first_name", "last_name", "phone", "status", "created_at")
 
 

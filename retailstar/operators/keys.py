@@ -25,13 +25,23 @@ def _bucket_expr(c: Column, bounds: list) -> Column:
     return build(0, len(bounds))
 
 
+def quantile_bounds(df: DataFrame, id_col: str, buckets: int) -> list:
+    """Approximate quantiles of ``id_col`` that split it into ``buckets`` ranges of similar size."""
+    probs = [i / buckets for i in range(1, buckets)]
+    row = df.agg(F.percentile_approx(id_col, probs, 10000).alias("q")).first()
+    return sorted(set(v for v in (row["q"] or []) if v is not None))
+
+
 def surrogate_key(df: DataFrame, id_col: str, key_col: str, buckets: int = 1,
-                  what: str | None = None) -> DataFrame:
+                  what: str | None = None, bounds: list | None = None) -> DataFrame:
     """Add ``key_col``: the 1-based position of ``id_col`` in ascending order.
 
     A repeated or NULL id stops the job. ``buckets`` > 1 numbers the table in
     that many range buckets (for tables that grow); 1 uses a single window,
-    which is right only for tables of fixed, small size.
+    which is right only for tables of fixed, small size. ``bounds`` may give
+    the bucket boundaries (see :func:`quantile_bounds`); they only decide how
+    the work is split, never the keys, since bucket offsets are counted from
+    the data itself.
     """
     label = what or id_col
     bad_null = F.raise_error(F.lit(f"{label}: NULL natural key"))
@@ -41,9 +51,8 @@ def surrogate_key(df: DataFrame, id_col: str, key_col: str, buckets: int = 1,
         w = Window.orderBy(id_col)
         out = df.withColumn("_prev_id", F.lag(id_col).over(w)).withColumn(key_col, F.row_number().over(w).cast("int"))
     else:
-        probs = [i / buckets for i in range(1, buckets)]
-        row = df.agg(F.percentile_approx(id_col, probs, 10000).alias("q")).first()
-        bounds = sorted(set(v for v in (row["q"] or []) if v is not None))
+        if bounds is None:
+            bounds = quantile_bounds(df, id_col, buckets)
         b = df.withColumn("_bucket", _bucket_expr(F.col(id_col), bounds))
         sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
         # One row per bucket: the running total before it is the bucket's offset.

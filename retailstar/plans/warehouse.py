@@ -16,7 +16,7 @@ from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.operators import dimensions as D
 from retailstar.operators import facts as FA
 from retailstar.operators import marts as M
-from retailstar.operators.keys import frequent_keys_of
+from retailstar.operators.keys import frequent_keys_of, quantile_bounds
 from retailstar.sources import publish as PB
 from retailstar.sources.raw import RawExtract
 
@@ -26,6 +26,9 @@ MARTS = ("mart_daily_sales", "mart_daily_product_sales", "mart_ticket_cube", "ma
          "mart_daily_sessions_by_source")
 WAREHOUSE_TABLES = DIMENSIONS + FACTS + MARTS
 
+# Work-splitting hints per (application, extract folder, format); see Warehouse._hints.
+_SESSION_HINTS: dict[tuple, dict] = {}
+
 
 class Warehouse:
     """Lazily built warehouse tables of one extract."""
@@ -85,7 +88,21 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return D.dim_customer(self.raw["customer_account"])
+        hints = self._hints()
+        if "customer_bounds" not in hints:
+            hints["customer_bounds"] = quantile_bounds(self.raw["customer_account"], "customer_id",
+                                                       D.GROWING_DIMENSION_BUCKETS)
+        return D.dim_customer(self.raw["customer_account"], bounds=hints["customer_bounds"])
+
+    def _hints(self) -> dict:
+        """Work-splitting hints of this extract (bucket bounds, hot keys), kept for the session.
+
+        Hints only decide how work is divided among tasks, never what is
+        computed, so hints from an earlier job on the same folder stay valid
+        even if the folder has changed since; they are worked out once.
+        """
+        key = (self.spark.sparkContext.applicationId, self.raw.source_dir, self.raw.fmt)
+        return _SESSION_HINTS.setdefault(key, {})
 
     @cached_property
     def customer_keys(self) -> DataFrame:
@@ -104,8 +121,11 @@ class Warehouse:
         Customers holding a large share of orders or of sessions (a shared
         account) are estimated on a sample.
         """
-        return frequent_keys_of({"orders": (self.raw["sales_order"], "customer_id"),
-                                 "sessions": (self.raw["web_session"], "customer_id")})
+        hints = self._hints()
+        if "hot_keys" not in hints:
+            hints["hot_keys"] = frequent_keys_of({"orders": (self.raw["sales_order"], "customer_id"),
+                                                  "sessions": (self.raw["web_session"], "customer_id")})
+        return hints["hot_keys"]
 
     @property
     def hot_order_customers(self) -> list:
