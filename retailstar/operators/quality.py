@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retailstar.config import WarehouseConfig
 from retailstar.functions.measures import in_domain, is_holiday
+from retailstar.operators.keys import frequent_keys_of, lookup
 from retailstar.sources.raw import RAW_TABLES, RawExtract, distinct_rows, key_column
 
 OUT_COLUMNS = ("rule", "table_name", "key")
@@ -361,11 +362,18 @@ def period_and_cutoff_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataF
 
 
 def signup_and_session_time_violations(raw: RawExtract) -> DataFrame:
-    """Orders and sessions before sign-up, addresses created after the order, sessions ending before they start."""
+    """Orders and sessions before sign-up, addresses created after the order, sessions ending before they start.
+
+    Orders and sessions meet the customer table through a look-up whose hot
+    customers (a shared account) are spread over salted sub-keys.
+    """
     o = raw["sales_order"].select("order_id", "customer_id", "order_date", "billing_address_id",
                                   "shipping_address_id").distinct()
+    s = raw["web_session"].select("session_id", "customer_id", "started_at", "ended_at").distinct()
+    hot = frequent_keys_of({"orders": (raw["sales_order"], "customer_id"),
+                            "sessions": (raw["web_session"], "customer_id")})
     cust = raw["customer_account"].select(F.col("customer_id").alias("_cid"), F.col("created_at").alias("_signup"))
-    a = o.join(cust, F.col("customer_id") == F.col("_cid"), "inner") \
+    a = lookup(o, "customer_id", cust, "_cid", {"_signup": "_signup"}, hot_keys=hot["orders"]) \
         .where(F.col("order_date") < F.col("_signup")).select("order_id")
     addr = raw["address"].select(F.col("address_id").alias("_aid"), F.col("created_at").alias("_acreated"))
     roles = o.select("order_id", "order_date", F.inline(F.array(
@@ -373,9 +381,8 @@ def signup_and_session_time_violations(raw: RawExtract) -> DataFrame:
         F.struct(F.lit("shipping").alias("_role"), F.col("shipping_address_id").alias("_addr")))))
     b = roles.join(addr, F.col("_addr") == F.col("_aid"), "inner").where(F.col("_acreated") > F.col("order_date")) \
         .select("order_id", F.concat(F.lit("address_before_order:"), F.col("_role")).alias("_rule")).distinct()
-    s = raw["web_session"].select("session_id", "customer_id", "started_at", "ended_at").distinct()
-    c = s.where(F.col("customer_id").isNotNull()) \
-        .join(cust, F.col("customer_id") == F.col("_cid"), "inner") \
+    c = lookup(s.where(F.col("customer_id").isNotNull()), "customer_id", cust, "_cid", {"_signup": "_signup"},
+               hot_keys=hot["sessions"]) \
         .where(F.col("started_at") < F.col("_signup")).select("session_id")
     d = s.where(F.col("ended_at") < F.col("started_at")).select("session_id")
     return _union([_out(a.distinct(), "order_after_signup", "sales_order", "order_id"),
