@@ -101,36 +101,44 @@ build_mart_daily_sessions_by_source = build_table("mart_daily_sessions_by_source
 # KPIs ---------------------------------------------------------------------------------------
 
 def total_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sum of order totals over all sold orders of the extract."""
     return KP.total_sales(_raw(spark, source_dir)["sales_order"], CFG)
 
 
 def average_ticket(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sold orders, their sales and the average ticket rounded to cents."""
     return KP.average_ticket(_raw(spark, source_dir)["sales_order"], CFG)
 
 
 def active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct identified customers plus anonymous sessions over the whole period."""
     r = _raw(spark, source_dir)
     return KP.active_users(r["web_session"], r["customer_account"])
 
 
 def daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Active users per day a session started."""
     r = _raw(spark, source_dir)
     return KP.daily_active_users(r["web_session"], r["customer_account"])
 
 
 def nps_overall(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net Promoter Score over all survey answers, rounded to two decimals."""
     return KP.nps_overall(_raw(spark, source_dir)["nps_response"])
 
 
 def daily_nps_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net Promoter Score per answer day and channel code."""
     return KP.daily_nps_by_channel(_raw(spark, source_dir)["nps_response"], CFG)
 
 
 def daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per day that has at least one sold order."""
     return KP.daily_sales(_raw(spark, source_dir)["sales_order"], CFG)
 
 
 def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per destination province name, largest first."""
     r = _raw(spark, source_dir)
     return KP.sales_by_province(r["sales_order"], r["address"], r["province"], CFG, r["retail_store"])
 
