@@ -144,6 +144,7 @@ def sales_by_province(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_product_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line sales per month and product with the product's dense rank in its month."""
     w = _wh(spark, source_dir)
     return KP.monthly_product_ranking(w.raw["sales_order"], w.raw["sales_order_item"], w.dim_product, CFG)
 
@@ -191,6 +192,7 @@ def monthly_sales_series(spark: SparkSession, source_dir: str, period: str | Non
 
 def province_breakdown(spark: SparkSession, source_dir: str, period: str | None = None,
                        channel: int | None = None, amount: str = "gross") -> DataFrame:
+    """Chosen sales amount per destination province key, unknown provinces labelled as such."""
     w = _wh(spark, source_dir)
     return SV.province_breakdown(w.mart_daily_sales, w.dim_province, SV.Selection(period, channel, None, None, amount),
                                  CFG)
@@ -206,19 +208,23 @@ def product_ranking_positions(spark: SparkSession, source_dir: str, period: str
 
 
 def activity_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly active users for the dashboard, without the whole-period row."""
     return SV.activity_series(_wh(spark, source_dir).mart_active_users, CFG)
 
 
 def nps_series(spark: SparkSession, source_dir: str, channel: int | None = 1) -> DataFrame:
+    """Monthly NPS for a channel key (default: online store), or all channels with ``None``."""
     return SV.nps_series(_wh(spark, source_dir).mart_nps_cube, SV.Selection(channel=channel), CFG)
 
 
 def nps_distribution(spark: SparkSession, source_dir: str, period: str | None = "2025-01",
                      channel: int | None = None) -> DataFrame:
+    """Detractors, passives and promoters of one month and channel (default: January 2025, all channels)."""
     return SV.nps_distribution(_wh(spark, source_dir).mart_nps_cube, SV.Selection(period, channel), CFG)
 
 
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Selectable dashboard filter values with their display labels."""
     w = _wh(spark, source_dir)
     return SV.filter_options(w.mart_active_users, w.dim_channel, w.dim_province, w.dim_product, CFG)
 
@@ -391,12 +397,14 @@ def reprice_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dispatch_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Day each paid web order's parcel is due to leave the warehouse."""
     r = _raw(spark, source_dir)
     return BR.dispatch_due_dates(distinct_rows(r["payment"]), one_per_key(r["sales_order"], "order_id", ["channel_id"]),
                                  CFG)
 
 
 def survey_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each paid, uncancelled order is due its satisfaction survey."""
     r = _raw(spark, source_dir)
     return BR.survey_schedule(one_per_key(r["sales_order"], "order_id", ["status", "order_date"]),
                               distinct_rows(r["payment"]), distinct_rows(r["shipment"]), CFG)
@@ -412,6 +420,7 @@ def order_status_as_of(spark: SparkSession, source_dir: str,
 
 
 def dormant_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers without a recent order at the cutoff, or who never ordered long after signing up."""
     r = _raw(spark, source_dir)
     return BR.dormant_customers(r["customer_account"], one_per_key(r["sales_order"], "order_id",
                                                                    ["customer_id", "order_date"]), CFG)
