@@ -27,18 +27,19 @@ def statistics(text: bytes | None) -> list[float]:
     """Transformed statistics of a whole UTF-8 text, in the order of STATISTICS.
 
     Counts enter as logarithms and shares as log-odds, which brings their
-    distributions near the normal one that the discriminant assumes. NULL
-    counts as an empty text.
+    distributions near the normal one that the discriminant assumes. Shares
+    are drawn towards a usual value, so that a few characters of a short text
+    weigh little. NULL counts as an empty text.
     """
     text = text or b""
     words, lines = text.lower().split(), text.splitlines()
     kinds = np.bincount(_KINDS[np.frombuffer(text, np.uint8)], minlength=6)
     n, seen = len(words), len(text) - kinds[3]
-    odds = lambda part, whole: float(np.log((part + 0.5) / (whole - part + 0.5)))
+    odds = lambda part, whole, usual, weight=40: float(np.log((part + weight * usual) / (whole - part + weight * (1 - usual))))
     # The share of different words falls with length by itself; the root makes long and short texts comparable.
-    return [float(np.log1p(n)), float(np.log((seen + 1) / (n + 1))), odds(kinds[1], seen), odds(kinds[2], seen),
-            odds(kinds[4], seen), odds(kinds[5], seen), float(np.log((len(set(words)) + 1) / (n + 1) ** 0.8)),
-            odds(len(set(lines)), len(lines)), float(np.log((len(text) + 1) / (len(lines) + 1))),
+    return [float(np.log1p(n)), float(np.log((seen + 1) / (n + 1))), odds(kinds[1], seen, 0.03),
+            odds(kinds[2], seen, 0.002), odds(kinds[4], seen, 0.03), odds(kinds[5], seen, 0.001), float(np.log((len(set(words)) + 1) / (n + 1) ** 0.8)),
+            odds(len(set(lines)), len(lines), 0.98, 5), float(np.log((len(text) + 1) / (len(lines) + 1))),
             float(np.log1p(len(set(text.translate(None, _PLAIN)))))]
 
 
