@@ -96,7 +96,9 @@ class PairMerges:
             stay[hit + 1] = False
             at = np.cumsum(stay)[hit] - 1
             symbols, owner, rank = symbols[stay], owner[stay], rank[stay]
-            near = np.unique(np.concatenate([at, at[at > 0] - 1]))
+            changed = np.zeros(len(symbols) + 1, bool)
+            changed[at] = changed[at - 1] = True  # the place before the first is the spare one at the end
+            near = np.flatnonzero(changed[:-1])
             ends = (near + 1 == len(owner)) | (owner[np.minimum(near + 1, len(owner) - 1)] != owner[near])
             rank[near[ends]] = _NONE
             near = near[~ends]
