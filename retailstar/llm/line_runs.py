@@ -25,8 +25,8 @@ def _ranked(suffixes: DataFrame, key: list[str]) -> DataFrame:
     in the array and is left out.
     """
     groups = suffixes.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).where("n > 1").drop("n")
-    groups = settled(settled(groups).orderBy(*key).withColumn("rank", F.monotonically_increasing_id()))
-    return settled(suffixes.join(groups, key).select(*_PLACE, "rank", "first"))
+    groups = settled(groups.orderBy(*key).withColumn("rank", F.monotonically_increasing_id()))
+    return settled(suffixes.join(groups, key).select(*_PLACE, "length", "rank", "first"))
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
@@ -45,20 +45,22 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
         raise ValueError("min_lines must be a power of two")
     ids = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line))
     sequences = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), ids.alias("ids"))
-    lines = sequences.dropDuplicates(["doc_id", "version"]).select("doc_id", "version", F.posexplode("ids").alias("line", "id"))
+    lines = sequences.dropDuplicates(["doc_id", "version"]).select(
+        "doc_id", "version", F.lit(1).alias("length"), F.posexplode("ids").alias("line", "id"))
+    # The length is a column, not a constant: so every round has the same plan, compiled once.
     tied, length, found = _ranked(lines, ["id"]), 1, []
     while True:
         if length >= min_lines:
             later = F.col("first") != F.struct(*_PLACE)
-            found.append(tied.where(later).select(*_PLACE, F.lit(length).alias("length"), F.col("first.doc_id").alias("copy_of")))
+            found.append(tied.where(later).select(*_PLACE, "length", F.col("first.doc_id").alias("copy_of")))
         if tied.isEmpty():
             break
-        half = tied.select(*_PLACE, F.col("rank").alias("half"))
-        other = tied.select("doc_id", "version", (F.col("line") - length).alias("line"), F.col("rank").alias("other_half"))
+        half = tied.select(*_PLACE, (F.col("length") * 2).alias("length"), F.col("rank").alias("half"))
+        other = tied.select("doc_id", "version", (F.col("line") - F.col("length")).alias("line"), F.col("rank").alias("other_half"))
         tied = _ranked(half.join(other, _PLACE), ["half", "other_half"])
         length *= 2
     if not found:
-        found = [tied.select(*_PLACE, F.lit(0).alias("length"), F.col("first.doc_id").alias("copy_of"))]
+        found = [tied.select(*_PLACE, "length", F.col("first.doc_id").alias("copy_of"))]
     runs = reduce(DataFrame.unionByName, found).groupBy(*_PLACE).agg(F.max("length").alias("length"), F.max_by("copy_of", "length").alias("copy_of"))
     in_doc = W.partitionBy("doc_id", "version").orderBy("line")
     reached = F.max(F.col("line") + F.col("length")).over(in_doc.rowsBetween(W.unboundedPreceding, -1))
