@@ -40,22 +40,23 @@ def build_index(docs: DataFrame) -> DataFrame:
     words they are. Segments are independent, so the index needs no shuffle,
     and it can be written as a table and searched again.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 20
-        for number, b in enumerate(text_slices(batches, "text", SEGMENT_BYTES), first):
-            ids: defaultdict[bytes, int] = defaultdict()
-            ids.default_factory = ids.__len__
-            codes = [np.fromiter(map(ids.__getitem__, w), np.int32, len(w)) for w in map(words_of, b.column("text").to_pylist())]
-            stream = np.concatenate(codes)
-            starts = np.concatenate([[0], np.cumsum(np.bincount(stream, minlength=len(ids)))]).astype(np.int32)
-            postings = np.argsort(stream, kind="stable").astype(np.int32)
-            lengths = np.array([len(c) for c in codes], np.int32)
-            columns = [b.column("row_key"), lengths, pa.array(ids, pa.binary()), starts, postings]
-            columns = [pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in columns]
-            yield pa.RecordBatch.from_arrays([pa.array([number]), *columns],
-                                             ["segment", "row_keys", "n_words", "terms", "starts", "postings"])
-
-    return docs.select("row_key", F.col("text").cast("binary").alias("text")).mapInArrow(run, SEGMENT_SCHEMA)
+    return docs.select("row_key", F.col("text").cast("binary").alias("text")).mapInArrow(_segments, SEGMENT_SCHEMA)
+
+
+def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = TaskContext.get().partitionId() << 20
+    for number, b in enumerate(text_slices(batches, "text", SEGMENT_BYTES), first):
+        ids: defaultdict[bytes, int] = defaultdict()
+        ids.default_factory = ids.__len__
+        codes = [np.fromiter(map(ids.__getitem__, w), np.int32, len(w)) for w in map(words_of, b.column("text").to_pylist())]
+        stream = np.concatenate(codes)
+        starts = np.concatenate([[0], np.cumsum(np.bincount(stream, minlength=len(ids)))]).astype(np.int32)
+        postings = np.argsort(stream, kind="stable").astype(np.int32)
+        lengths = np.array([len(c) for c in codes], np.int32)
+        columns = [b.column("row_key"), lengths, pa.array(ids, pa.binary()), starts, postings]
+        columns = [pa.ListArray.from_arrays([0, len(c)], pa.array(c)) for c in columns]
+        yield pa.RecordBatch.from_arrays([pa.array([number]), *columns],
+                                         ["segment", "row_keys", "n_words", "terms", "starts", "postings"])
 
 
 def occurrences(lists: list[np.ndarray], slop: int = 0) -> np.ndarray:
@@ -108,7 +109,7 @@ def _search(segment: dict, phrases: list[tuple], window: int, slop: int) -> dict
     return found
 
 
-def search(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+def search(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0, indexed: bool = True) -> DataFrame:
     """``(row_key, n_words, matches)`` of every indexed document, matches being runs (item_id, first, last) of its words.
 
     A run is covered by occurrences of windows of ``window`` consecutive words
@@ -116,6 +117,8 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop:
     not none, is one window. With ``slop`` over 0, proximity matches count
     too: each word may stand that many places off its own. Items are read in
     blocks of bounded size, each sent to all segments in a pass of its own.
+    Unless ``indexed``, ``index`` is a table as for ``build_index``, and each
+    segment is searched by the task that builds it.
     """
     kind = items.schema["item_id"].dataType.simpleString()
     item_type = pa.int32() if kind == "int" else pa.string() if kind == "string" else pa.int64()
@@ -123,11 +126,11 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop:
                       ("matches", pa.list_(pa.struct([("item_id", item_type), ("first", pa.int32()), ("last", pa.int32())]))),
                       ("n_words", pa.int32())])
 
-    def one_pass(index: DataFrame, phrases: list[tuple]) -> DataFrame:
+    def one_pass(index: DataFrame, phrases: list[tuple], indexed: bool = True) -> DataFrame:
         shared = index.sparkSession.sparkContext.broadcast(phrases)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for b in batches:
+            for b in batches if indexed else _segments(batches):
                 for i in range(b.num_rows):
                     segment = {c: b.column(c)[i].values for c in b.schema.names[1:]}
                     places = (b.column("segment")[i].as_py() << 24) + np.arange(len(segment["n_words"]))
@@ -139,7 +142,8 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop:
                     yield pa.RecordBatch.from_pydict(
                         {"place": places, "row_key": keys, "matches": matches, "n_words": segment["n_words"]}, schema=rows)
 
-        return index.mapInArrow(run, MATCH_SCHEMA.format(id=kind))
+        rows_in = index if indexed else index.select("row_key", F.col("text").cast("binary").alias("text"))
+        return rows_in.mapInArrow(run, MATCH_SCHEMA.format(id=kind))
 
     blocks, held = [[]], 0
     for item, text in items.select("item_id", F.col("text").cast("binary")).toLocalIterator():
@@ -150,8 +154,8 @@ def search(index: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop:
             blocks[-1].append((item, words))
             held += len(text)
     if len(blocks) == 1:
-        return one_pass(index, blocks[0]).drop("place")
-    index = settled(index)
+        return one_pass(index, blocks[0], indexed).drop("place")
+    index = settled(index if indexed else build_index(index))
     every = reduce(DataFrame.unionByName, (one_pass(index, phrases) for phrases in blocks))
     return every.groupBy("place").agg(F.first("row_key").alias("row_key"), F.flatten(F.collect_list("matches")).alias("matches"),
                                       F.first("n_words").alias("n_words")).drop("place")
@@ -176,7 +180,7 @@ def contamination(docs: DataFrame, items: DataFrame, least_share: float = 0.05)
     are never contaminated.
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("row_key"), "text")
-    found = search(build_index(keyed), items)
+    found = search(keyed, items, indexed=False)
     ids = F.array_distinct(F.transform("matches", lambda m: m["item_id"]))
     found = found.select(F.col("row_key").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"),
                          words_covered("matches").alias("n_hit"), ids.alias("item_ids"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from retailstar.llm.common import read, settled, spare_name
+from retailstar.llm.common import if_small, read, settled
 
 _KINDS = np.full(256, 5, np.uint8)  # 5: other symbols
 _KINDS[[*range(97, 123), *range(128, 256)]] = 0  # lower-case ASCII letters and bytes of non-ASCII characters
@@ -119,6 +119,19 @@ def scored(model: QuadraticDiscriminant | float, x: str) -> Column:
     return run(x)
 
 
+def text_score(model: QuadraticDiscriminant | float, text: str) -> Column:
+    """Score, 0 to 1, of a text column, measured and scored in one step."""
+    if isinstance(model, float):
+        return F.lit(model)
+
+    @pandas_udf("double")
+    def run(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in parts:
+            yield pd.Series(model.score(np.array([statistics(t) for t in part])) if len(part) else [], dtype=float)
+
+    return run(F.col(text).cast("binary"))
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept out of training: a third of all, chosen by a checksum of the id; never one without id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
@@ -145,8 +158,6 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """``docs`` without the documents that the classifier holds likelier to be of low quality."""
     marks = read(spark, source_dir, "labels")
-    labelled = docs.select("doc_id", "text").join(marks.select("doc_id").distinct(), "doc_id", "left_semi")
-    x, score = spare_name(docs, "x"), spare_name(docs, "score")
-    measure = document_statistics("text")
-    model = trained_on(labelled.select("doc_id", measure.alias("x")), marks)
-    return docs.withColumn(x, measure).withColumn(score, scored(model, x)).where(F.col(score) >= 0.5).select(docs.columns)
+    labelled = docs.select("doc_id", "text").join(if_small(marks.select("doc_id").distinct()), "doc_id", "left_semi")
+    model = trained_on(labelled.select("doc_id", document_statistics("text").alias("x")), marks)
+    return docs.where(text_score(model, "text") >= 0.5)

@@ -51,3 +51,11 @@ def test_only_contaminated_documents_go(spark, tmp_path):
     docs = documents(spark, [(1, prose(300, 7)), (2, prose(100, 8) + " " + prose(40, 1)), (3, prose(3000, 9) + " " + prose(40, 1)), (4, None)])
     kept = drop_contaminated(spark, docs, str(tmp_path))
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4] and kept.columns == docs.columns
+
+
+def test_a_stored_index_gives_the_same_matches(spark, tmp_path):
+    docs = documents(spark, [(1, prose(50, 1)), (2, None), (3, prose(30, 3))]).selectExpr("doc_id AS row_key", "text")
+    bench = spark.createDataFrame([(1, prose(50, 1)[40:])], "item_id long, text string")
+    phrase_index.build_index(docs).write.parquet(f"{tmp_path}/index")
+    stored = phrase_index.search(spark.read.parquet(f"{tmp_path}/index"), bench).collect()
+    assert sorted(stored) == sorted(phrase_index.search(docs, bench, indexed=False).collect()) and max(len(r.matches) for r in stored) == 1
