@@ -177,23 +177,23 @@ def milestones_from_extract(orders: DataFrame, payments: DataFrame, shipments: D
                             cfg: WarehouseConfig) -> DataFrame:
     """Lifecycle milestones of each order, from the timestamps the extract records.
 
-    ``order_date``, ``paid_at`` (first payment), ``shipped_at`` and
-    ``delivered_at`` (first shipment) are recorded. The extract keeps no time
+    ``order_date``, ``paid_at`` (the earliest of all payment attempts),
+    ``shipped_at`` and ``delivered_at`` (first shipment) are recorded. The extract keeps no time
     for failures, cancellations and refunds; they are placed at the latest
     recorded milestone of the order, the earliest moment they can have
     happened. ``ships`` is true for online orders.
     """
-    fp = first_payment(payments)
+    paid = payments.groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))
     fs = first_shipment(shipments)
-    j = orders.select("order_id", "channel_id", "status", "order_date").join(fp, "order_id", "left") \
+    j = orders.select("order_id", "channel_id", "status", "order_date").join(paid, "order_id", "left") \
         .join(fs, "order_id", "left")
-    last = F.greatest("order_date", "first_paid_at", "first_shipped_at", "first_delivered_at")
-    st, ps, ss = F.col("status"), F.col("first_payment_status"), F.col("first_shipment_status")
+    last = F.greatest("order_date", "paid_at", "first_shipped_at", "first_delivered_at")
+    st, ss = F.col("status"), F.col("first_shipment_status")
     return j.select(
         "order_id", "order_date", (F.col("channel_id") == cfg.online_channel).alias("ships"),
-        F.col("first_paid_at").alias("paid_at"),
-        F.when((st == "CANCELLED") & F.coalesce(ps == "FAILED", F.lit(True)), last).alias("failed_at"),
-        F.when((st == "CANCELLED") & (ps == "REFUNDED"), last).alias("cancelled_at"),
+        "paid_at",
+        F.when((st == "CANCELLED") & F.col("paid_at").isNull(), last).alias("failed_at"),
+        F.when((st == "CANCELLED") & F.col("paid_at").isNotNull(), last).alias("cancelled_at"),
         F.when(st == "REFUNDED", last).alias("refunded_at"),
         F.col("first_shipped_at").alias("shipped_at"),
         F.when(F.coalesce(ss == "DELIVERED", F.lit(True)), F.col("first_delivered_at")).alias("delivered_at"),

@@ -85,9 +85,9 @@ def cube_cell(cube: DataFrame, conds: dict[str, str]) -> DataFrame:
     for c, v in conds.items():
         out = out.where(F.col(c) == v)
     w = Window.partitionBy(*conds.keys())
+    # The check is a filter: as a column that nobody reads, it would never run.
     return out.withColumn("_n", F.count(F.lit(1)).over(w)) \
-        .withColumn("_n", F.when(F.col("_n") > 1, F.raise_error(F.lit(f"ambiguous cube cell {conds}")))
-                    .otherwise(F.col("_n"))).drop("_n")
+        .where(F.when(F.col("_n") > 1, F.raise_error(F.lit(f"ambiguous cube cell {conds}"))).otherwise(F.lit(True))).drop("_n")
 
 
 def kpi_cards(daily_sales: DataFrame, ticket_cube: DataFrame, active_users_mart: DataFrame, nps_cube: DataFrame,
@@ -100,9 +100,8 @@ def kpi_cards(daily_sales: DataFrame, ticket_cube: DataFrame, active_users_mart:
     channel = cfg.channel_name(sorted(cfg.channels)[sel.channel - 1][0]) if sel.channel else cfg.all_channels
     if sel.province is not None:
         pname = dim_province.where(F.col("province_key") == sel.province).select(F.col("name").alias("_pn"))
-        ticket = cube_cell(ticket_cube.where((F.col("period") == period) & (F.col("channel") == channel)),
-                           {"period": period, "channel": channel}) \
-            .join(F.broadcast(pname), F.col("province") == F.col("_pn")).select("avg_ticket")
+        ticket = cube_cell(ticket_cube.join(F.broadcast(pname), F.col("province") == F.col("_pn")),
+                           {"period": period, "channel": channel}).select("avg_ticket")
     else:
         ticket = cube_cell(ticket_cube, {"period": period, "channel": channel, "province": cfg.all_provinces}) \
             .select("avg_ticket")

@@ -30,7 +30,8 @@ def checked_copies(df: DataFrame, key: str, what: str) -> DataFrame:
     w = Window.partitionBy(key)
     d = df.repartition(key).dropDuplicates()
     msg = F.concat(F.lit(f"{what}: different rows share {key} "), F.col(key).cast("string"))
-    return d.withColumn(key, F.when(F.count(F.lit(1)).over(w) > 1, F.raise_error(msg)).otherwise(F.col(key)))
+    return d.withColumn("_copies", F.count(F.lit(1)).over(w)) \
+        .where(F.when(F.col("_copies") > 1, F.raise_error(msg)).otherwise(F.lit(True))).drop("_copies")
 
 
 def fail_unless(cond: Column, value: Column, message: str | Column) -> Column:

@@ -63,13 +63,13 @@ def _period_guard(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar of the reporting period; checks that the extract's orders fall inside it."""
     w = _wh(spark, source_dir)
-    return w.dim_date.crossJoin(F.broadcast(_period_guard(w.raw, w.cfg))).drop("_ok")
+    return w.dim_date.crossJoin(F.broadcast(_period_guard(w.raw, w.cfg))).where("_ok").drop("_ok")
 
 
 def build_dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fixed channels; checks that every order refers to one of them."""
     w = _wh(spark, source_dir)
-    return w.dim_channel.crossJoin(F.broadcast(_channel_guard(w.raw, w.cfg))).drop("_ok")
+    return w.dim_channel.crossJoin(F.broadcast(_channel_guard(w.raw, w.cfg))).where("_ok").drop("_ok")
 
 
 def build_table(name: str):
@@ -376,7 +376,7 @@ def monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 def _extract_days(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _wh(spark, source_dir)
     days = BR.calendar_days(spark, CFG.first_day, CFG.last_day)
-    return days.crossJoin(F.broadcast(_period_guard(w.raw, CFG))).drop("_ok")
+    return days.crossJoin(F.broadcast(_period_guard(w.raw, CFG))).where("_ok").drop("_ok")
 
 
 def commercial_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -94,17 +94,20 @@ def publish(spark: SparkSession, root: str, version: str, counts: dict[str, int
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    """Newest published version under ``root``, or None."""
+    """Newest published version under ``root``, or None.
+
+    Only Spark looks for the manifest, so any file system it reads will do. A
+    damaged manifest stops the job instead of passing for an empty one.
+    """
     path = os.path.join(root, MANIFEST)
-    if "://" not in root and not os.path.isdir(path):
-        return None
     try:
         m = spark.read.schema("version string, table_name string, row_count bigint, published_at timestamp_ntz") \
-            .json(path)
-        row = m.agg(F.max("version").alias("v")).first()
-    except AnalysisException:
-        return None
-    return row["v"] if row else None
+            .option("mode", "FAILFAST").json(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return m.agg(F.max("version").alias("v")).first()["v"]
 
 
 def manifest(spark: SparkSession, root: str, version: str) -> DataFrame:
@@ -140,10 +143,8 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType, measur
     bad = checks[0]
     for c in checks[1:]:
         bad = bad | c
-    cols = [F.col(f.name) for f in schema.fields]
-    first = cols[0]
-    guarded = F.when(F.coalesce(bad, F.lit(False)),
-                     F.raise_error(F.concat(F.lit(f"{path}: missing or non-finite measure in row with "
-                                                  f"{schema.fields[0].name}="),
-                                            F.coalesce(first.cast("string"), F.lit("NULL"))))).otherwise(first)
-    return df.select(guarded.alias(schema.fields[0].name), *cols[1:])
+    first = schema.fields[0].name
+    message = F.concat(F.lit(f"{path}: missing or non-finite measure in row with {first}="),
+                       F.coalesce(F.col(first).cast("string"), F.lit("NULL")))
+    # A filter, so that the check runs whichever columns the reader picks.
+    return df.where(F.when(F.coalesce(bad, F.lit(False)), F.raise_error(message)).otherwise(F.lit(True)))

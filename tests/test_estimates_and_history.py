@@ -52,8 +52,7 @@ def test_status_as_of_before_everything_is_empty(spark, small_dir):
 def test_status_as_of_never_shows_a_later_milestone(spark, small_dir):
     cutoff = dt.datetime(2024, 12, 31, 23, 59, 59)
     got = jobs.order_status_as_of(spark, small_dir, cutoff=cutoff)
-    pay = read_table(spark, small_dir, "payment").groupBy("order_id").agg(F.min_by("paid_at", "payment_id")
-                                                                         .alias("paid_at"))
+    pay = read_table(spark, small_dir, "payment").groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))
     j = got.join(pay, "order_id", "left")
     paid_later = j.where((F.col("paid_at") > F.lit(cutoff)) | F.col("paid_at").isNull())
     assert paid_later.where(F.col("payment_status").isin("PAID", "REFUNDED")).count() == 0
