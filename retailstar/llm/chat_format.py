@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -31,9 +32,15 @@ def unescape(text: str) -> str:
     return _CONTROL_TEXT.sub(lambda m: m[0][1:], text)
 
 
+@lru_cache(maxsize=16_384)
+def _plain_turn(role: str, text: str) -> str:
+    """One turn; remembered, since successive prefixes of a conversation hold it again and again."""
+    return f"<s>{escape(role.replace('\\', '\\\\').replace('\n', '\\n'))}\n{escape(text)}</s>"
+
+
 def plain_template(messages: list[Message]) -> str:
     """Turns one after another: start mark, role, line break, text, end mark. Control strings in texts are escaped."""
-    return "".join(f"<s>{escape(role.replace('\\', '\\\\').replace('\n', '\\n'))}\n{escape(text)}</s>" for role, text in messages)
+    return "".join([_plain_turn(role, text) for role, text in messages])
 
 
 class Turn(NamedTuple):
