@@ -191,3 +191,35 @@ def filter_options(active_users_mart: DataFrame, dim_channel: DataFrame, dim_pro
     prods = dim_product.select(F.lit("product").alias("filter"), F.col("product_key").cast("string").alias("value"),
                                F.col("name").alias("label"))
     return periods.unionByName(chans).unionByName(provs).unionByName(prods)
+
+
+def panels(marts: dict[str, DataFrame], selections: dict[str, Selection], cfg: WarehouseConfig) -> DataFrame:
+    """Every value that the dashboard shows for each named selection: ``selection, panel, item, value``.
+
+    ``marts`` holds the stored marts and ``dim_province``; nothing else is read.
+    """
+    provinces, sales = marts["dim_province"], marts["mart_daily_sales"]
+    out = None
+    for name, sel in selections.items():
+        cards = kpi_cards(sales, marts["mart_ticket_cube"], marts["mart_active_users"], marts["mart_nps_cube"], sel, cfg,
+                          provinces)
+        products = slice_mart(marts["mart_daily_product_sales"], sel, cfg, use_product=True).groupBy("product_key") \
+            .agg(F.sum("product_sales").alias("product_sales"))
+        in_period = F.lit(True) if sel.period is None else F.col("period") == sel.period
+        shown = {
+            "card": cards.select(F.inline(F.array(*[
+                F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in cards.columns]))),
+            "sales": monthly_sales(sales, sel, cfg).select("month", "amount"),
+            "province": province_breakdown(sales, provinces, sel, cfg).select("province_key", "amount"),
+            "product": products,
+            "users": activity_series(marts["mart_active_users"], cfg).where(in_period).select("period", "active_users"),
+            "nps": nps_series(marts["mart_nps_cube"], sel, cfg).where(in_period).select("period", "nps"),
+            "opinion": nps_distribution(marts["mart_nps_cube"], sel, cfg).select("bucket", "pct"),
+        }
+        for panel, values in shown.items():
+            item, value = values.columns
+            rows = values.select(F.lit(name).alias("selection"), F.lit(panel).alias("panel"),
+                                 F.coalesce(F.col(item).cast("string"), F.lit("none")).alias("item"),
+                                 F.col(value).cast("double").alias("value"))
+            out = rows if out is None else out.unionByName(rows)
+    return out

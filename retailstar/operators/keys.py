@@ -133,7 +133,7 @@ def lookup_hot_first(fact: DataFrame, fk: str, dim: DataFrame, dim_id: str, dim_
 
 
 def lookup(fact: DataFrame, fk: str, dim: DataFrame, dim_id: str, dim_cols: dict[str, str],
-           small: bool = False, salt_buckets: int = 64, hot_keys: list | None = None,
+           small: bool = False, hot_keys: list | None = None,
            hot_salts: int = 32) -> DataFrame:
     """Left-join ``dim`` on ``fact.fk = dim.dim_id`` and add ``dim_cols`` (name -> output name).
 
@@ -141,9 +141,8 @@ def lookup(fact: DataFrame, fk: str, dim: DataFrame, dim_id: str, dim_cols: dict
     built by :func:`surrogate_key` do). ``small`` broadcasts a dimension of
     fixed size. Otherwise the join is by key, with two guards against skew:
 
-    * rows whose key is NULL cannot match, so they are spread over
-      ``salt_buckets`` shuffle keys instead of piling into the partition that
-      hashes NULL;
+    * rows whose key is NULL cannot match, so each gets a shuffle key of its
+      own instead of piling into the partition that hashes NULL;
     * rows of a ``hot_keys`` value (a bounded list, such as the output of
       :func:`frequent_keys`) are spread over ``hot_salts`` sub-keys, and only
       the dimension rows of those few keys are copied once per sub-key.
@@ -153,8 +152,7 @@ def lookup(fact: DataFrame, fk: str, dim: DataFrame, dim_id: str, dim_cols: dict
     right = dim.select(F.col(dim_id).alias("_lk_id"), *[F.col(s).alias(t) for s, t in dim_cols.items()])
     if small:
         return fact.join(F.broadcast(right), fact[fk] == right["_lk_id"], "left").drop("_lk_id")
-    spread = F.pmod(F.xxhash64(F.col(fact.columns[0])), F.lit(salt_buckets))
-    salted = fact.withColumn("_lk_key", F.coalesce(F.col(fk), -1 - spread)) \
+    salted = fact.withColumn("_lk_key", F.coalesce(F.col(fk), F.xxhash64(F.col(fact.columns[0])))) \
         .withColumn("_lk_null", F.col(fk).isNull())
     right = right.withColumn("_lk_rnull", F.lit(False))
     cond = (F.col("_lk_key") == F.col("_lk_id")) & (F.col("_lk_null") == F.col("_lk_rnull"))

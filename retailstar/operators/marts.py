@@ -129,16 +129,20 @@ def mart_nps_cube(fact_nps: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     )
 
 
-def mart_active_users(fact_sessions: DataFrame, cfg: WarehouseConfig) -> DataFrame:
-    """Active users per month and for the whole period, each computed from session rows.
+def customer_months(sessions: DataFrame, customer: str) -> DataFrame:
+    """``period, <customer>, _n``: the sessions of each customer and month.
+
+    The counts combine map-side: a very active account or the mass of
+    anonymous sessions shrinks to one row per task before any shuffle.
+    """
+    return sessions.groupBy(period_of_date_key("date_key").alias("period"), customer).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def mart_active_users(pairs: DataFrame, cfg: WarehouseConfig) -> DataFrame:
+    """Active users per month and for the whole period from :func:`customer_months` rows.
 
     The whole-period row counts each customer once; it is never a sum of months.
-    Sessions are first collapsed to one row per (month, customer) with a
-    session count, which combines map-side: a very active account or the mass
-    of anonymous sessions shrinks to one row per task before any shuffle.
     """
-    s = fact_sessions.select(period_of_date_key("date_key").alias("period"), "customer_key")
-    pairs = s.groupBy("period", "customer_key").agg(F.count(F.lit(1)).alias("_n"))
     monthly = pairs.groupBy("period").agg(
         F.count("customer_key").alias("identified_customers"),
         F.coalesce(F.sum(F.when(F.col("customer_key").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from retailstar.config import WarehouseConfig
 from retailstar.functions.measures import in_domain, is_holiday
 from retailstar.operators.keys import frequent_keys_of, lookup
-from retailstar.sources.raw import RAW_TABLES, RawExtract, distinct_rows, key_column
+from retailstar.sources.raw import RAW_TABLES, RawExtract, key_column
 
 OUT_COLUMNS = ("rule", "table_name", "key")
 
@@ -35,7 +35,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _rows(raw: RawExtract, table: str) -> DataFrame:
-    return distinct_rows(raw[table])
+    return raw.once(table)
 
 
 # Integrity --------------------------------------------------------------------------------
@@ -247,10 +247,10 @@ def shipping_fee_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
 def payment_count_violations(raw: RawExtract) -> DataFrame:
     """Orders without exactly one payment, orders with two shipments, payments off the order total."""
     o = raw["sales_order"].select("order_id", "total_amount").distinct()
-    pay = distinct_rows(raw["payment"])
+    pay = raw.once("payment")
     n_pay = pay.groupBy("order_id").agg(F.count_distinct("payment_id").alias("_n"))
     a = o.join(n_pay, "order_id", "left").where(F.coalesce(F.col("_n"), F.lit(0)) != 1).select("order_id")
-    b = distinct_rows(raw["shipment"]).groupBy("order_id").agg(F.count_distinct("shipment_id").alias("_n")) \
+    b = raw.once("shipment").groupBy("order_id").agg(F.count_distinct("shipment_id").alias("_n")) \
         .where(F.col("_n") > 1).select("order_id")
     c = pay.select("payment_id", "order_id", "amount").join(o, "order_id", "inner") \
         .where(~F.coalesce(F.col("amount") == F.col("total_amount"), F.lit(False))).select("payment_id")
@@ -277,8 +277,8 @@ def first_shipment(shipment: DataFrame) -> DataFrame:
 def order_state_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Invalid (order, first payment, first shipment) status triples; paid web orders without shipment."""
     o = raw["sales_order"].select("order_id", "channel_id", "status").distinct()
-    fp = first_payment(distinct_rows(raw["payment"]))
-    fs = first_shipment(distinct_rows(raw["shipment"]))
+    fp = first_payment(raw.once("payment"))
+    fs = first_shipment(raw.once("shipment"))
     j = o.join(fp, "order_id", "inner").join(fs, "order_id", "left")
     valid = F.broadcast(j.sparkSession.createDataFrame(
         [(a, b, c) for a, b, c in cfg.state_combinations], "_o string, _p string, _s string"))
@@ -294,7 +294,7 @@ def order_state_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
 
 def payment_field_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Payment fields against status, method against channel, payment time against order time."""
-    p = distinct_rows(raw["payment"])
+    p = raw.once("payment")
     has_paid = F.col("paid_at").isNotNull()
     has_ref = F.coalesce(F.length("transaction_ref") > 0, F.lit(False))
     fields = (has_paid != F.coalesce(F.col("status").isin("PAID", "REFUNDED"), F.lit(False))) \
@@ -318,8 +318,8 @@ def payment_field_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame
 
 def shipment_field_violations(raw: RawExtract) -> DataFrame:
     """Shipment dates and tracking against status; shipping after payment; delivery after shipping."""
-    s = distinct_rows(raw["shipment"])
-    fp = first_payment(distinct_rows(raw["payment"])).select("order_id", "first_paid_at")
+    s = raw.once("shipment")
+    fp = first_payment(raw.once("payment")).select("order_id", "first_paid_at")
     j = s.join(fp, "order_id", "left")
     sh, de = F.col("shipped_at").isNotNull(), F.col("delivered_at").isNotNull()
     st = F.col("status")
@@ -462,7 +462,7 @@ def nps_without_eligible_order(raw: RawExtract, cfg: WarehouseConfig) -> DataFra
     """Identified answers given before any order of that customer and channel became eligible."""
     o = raw["sales_order"].select("order_id", "customer_id", "channel_id", "status", "order_date").distinct() \
         .where(F.col("status").isin("FULFILLED", "REFUNDED"))
-    fs = first_shipment(distinct_rows(raw["shipment"])).select("order_id", "first_delivered_at",
+    fs = first_shipment(raw.once("shipment")).select("order_id", "first_delivered_at",
                                                                F.lit(True).alias("_has_ship"))
     j = o.join(fs, "order_id", "left")
     eligible = F.when(F.col("_has_ship").isNotNull(),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.measures import MONEY_SUM, date_of_key, is_sale, nps_value, ratio
 from retailstar.plans.warehouse import Warehouse
-from retailstar.sources.raw import RawExtract, distinct_rows
+from retailstar.sources.raw import RawExtract
 
 
 def _sum(df: DataFrame, c: str, alias: str) -> DataFrame:
@@ -36,7 +36,7 @@ def control_totals(raw: RawExtract, w: Warehouse) -> DataFrame:
          w.fact_order, "total_amount"),
         ("line_total", raw["sales_order_item"].select("order_item_id", "line_total").distinct(), "line_total",
          w.fact_order_item, "line_total"),
-        ("payment_amount", distinct_rows(raw["payment"]).select("amount"), "amount", w.fact_payment, "amount"),
+        ("payment_amount", raw.once("payment").select("amount"), "amount", w.fact_payment, "amount"),
     ]
     rows = None
     for name, rdf, rc, wdf, wc in pairs:
@@ -80,7 +80,7 @@ def fact_key_coverage(raw: RawExtract, w: Warehouse) -> DataFrame:
 
 
 def _raw_orders(raw: RawExtract) -> DataFrame:
-    return distinct_rows(raw["sales_order"])
+    return raw.once("sales_order")
 
 
 def order_amount_diffs(raw: RawExtract, w: Warehouse) -> DataFrame:

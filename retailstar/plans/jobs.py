@@ -24,8 +24,9 @@ from retailstar.operators import kpis as KP
 from retailstar.operators import quality as DQ
 from retailstar.operators import marts as M
 from retailstar.operators import reconcile as RC
+from retailstar.operators.catalog import describe_columns
 from retailstar.operators.contracts import constraint_checks, enforce_contracts, warehouse_contracts
-from retailstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse, row_counts
+from retailstar.plans.warehouse import DIMENSIONS, FACTS, WAREHOUSE_TABLES, Warehouse, row_counts
 from retailstar.sources import publish as PB
 from retailstar.sources.raw import RAW_TABLES, RawExtract, distinct_rows, key_column, one_per_key
 from retailstar.sources.views import register_views
@@ -223,6 +224,31 @@ def nps_distribution(spark: SparkSession, source_dir: str, period: str | None =
     return SV.nps_distribution(_wh(spark, source_dir).mart_nps_cube, SV.Selection(period, channel), CFG)
 
 
+DASHBOARD_TABLES = ("dim_province", *M.MART_SCHEMAS)
+EXAMPLE_SELECTIONS = {"month": SV.Selection("2024-12", 1, 2, None, "ex_shipping"),
+                      "all": SV.Selection(amount="ex_shipping")}
+
+
+def store_marts(spark: SparkSession, source_dir: str, root: str) -> None:
+    """Build the marts from raw and make them the current version under ``root``."""
+    version = PB.new_version()
+    paths = _wh(spark, source_dir).write_all(root, version, parallel=8, only=DASHBOARD_TABLES)
+    PB.publish(spark, root, version, {n: spark.read.parquet(p).count() for n, p in paths.items()})
+
+
+def stored_mart_dashboard(spark: SparkSession, source_dir: str, mart_root: str | None = None,
+                          selections: dict[str, SV.Selection] | None = None) -> DataFrame:
+    """Store the marts once, then answer every dashboard panel for several selections from them alone.
+
+    With ``mart_root`` given, marts already published there are used as they
+    are (see :func:`store_marts` to renew them) and no raw table is read.
+    """
+    root = mart_root or work_dir(spark, "marts", source_tag(source_dir), PB.new_version())
+    if PB.current_version(spark, root) is None:
+        store_marts(spark, source_dir, root)
+    return SV.panels(PB.read_published(spark, root, list(DASHBOARD_TABLES)), selections or EXAMPLE_SELECTIONS, CFG)
+
+
 def filter_options(spark: SparkSession, source_dir: str) -> DataFrame:
     """Selectable dashboard filter values with their display labels."""
     w = _wh(spark, source_dir)
@@ -265,7 +291,7 @@ def warehouse_reconciliation(spark: SparkSession, source_dir: str, target_root:
     w = _wh(spark, source_dir)
     root = target_root or work_dir(spark, "reconciliation", source_tag(source_dir))
     version = PB.new_version()
-    w.write_all(root, version)
+    w.write_all(root, version, only=DIMENSIONS + FACTS)
     # The thirteen checks run as concurrent jobs over the stored tables and are staged, then read together.
     return PB.stage_and_union(RC.reconciliation_checks(w.raw, w), os.path.join(root, "checks"), version)
 
@@ -318,9 +344,8 @@ def source_quality_audit(spark: SparkSession, source_dir: str, target_root: str
     raw = _raw(spark, source_dir)
     root = target_root or work_dir(spark, "audit", source_tag(source_dir))
     version = PB.new_version()
-    PB.write_tables({t: distinct_rows(raw[t]) for t in RAW_TABLES}, os.path.join(root, "landed"), version,
-                    parallel=8)
-    landed = RawExtract(spark, os.path.join(root, "landed", version))
+    PB.write_tables({t: raw.once(t) for t in RAW_TABLES}, os.path.join(root, "landed"), version, parallel=8)
+    landed = RawExtract(spark, os.path.join(root, "landed", version), repeats_removed=True)
     # Each rule family runs as its own concurrent job; their offenders are staged, then reported together.
     violations = PB.stage_and_union(DQ.rule_families(landed, CFG, pk_source=raw),
                                     os.path.join(root, "violations"), version)
@@ -399,7 +424,7 @@ def reprice_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def dispatch_due_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day each paid web order's parcel is due to leave the warehouse."""
     r = _raw(spark, source_dir)
-    return BR.dispatch_due_dates(distinct_rows(r["payment"]), one_per_key(r["sales_order"], "order_id", ["channel_id"]),
+    return BR.dispatch_due_dates(r["payment"], one_per_key(r["sales_order"], "order_id", ["channel_id"]),
                                  CFG)
 
 
@@ -407,7 +432,7 @@ def survey_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
     """When each paid, uncancelled order is due its satisfaction survey."""
     r = _raw(spark, source_dir)
     return BR.survey_schedule(one_per_key(r["sales_order"], "order_id", ["status", "order_date"]),
-                              distinct_rows(r["payment"]), distinct_rows(r["shipment"]), CFG)
+                              r["payment"], r["shipment"], CFG)
 
 
 def order_status_as_of(spark: SparkSession, source_dir: str,
@@ -415,7 +440,7 @@ def order_status_as_of(spark: SparkSession, source_dir: str,
     """Order, payment and shipment status of every order as they stood at ``cutoff``."""
     r = _raw(spark, source_dir)
     m = BR.milestones_from_extract(one_per_key(r["sales_order"], "order_id", ["channel_id", "status", "order_date"]),
-                                   distinct_rows(r["payment"]), distinct_rows(r["shipment"]), CFG)
+                                   r["payment"], r["shipment"], CFG)
     return BR.status_as_of(m, cutoff)
 
 
@@ -499,6 +524,16 @@ def warehouse_constraint_check(spark: SparkSession, source_dir: str, target_root
     return PB.stage_and_union(checks, os.path.join(root, "_constraints"), version)
 
 
+def warehouse_catalog(spark: SparkSession, source_dir: str, target_root: str | None = None) -> DataFrame:
+    """Every column of the built warehouse: type, key role, referenced table, missing and distinct values."""
+    root = target_root or work_dir(spark, "catalog", source_tag(source_dir))
+    version = PB.new_version()
+    paths = _wh(spark, source_dir).write_all(root, version)
+    contracts = warehouse_contracts(CFG)
+    described = {n: describe_columns(spark.read.parquet(p), contracts[n]) for n, p in paths.items()}
+    return PB.stage_and_union(described, os.path.join(root, "columns"), version)
+
+
 def read_marts(spark: SparkSession, export_root: str, version: str | None = None) -> dict[str, DataFrame]:
     """The six marts of a CSV export, read strictly with their declared types.
 

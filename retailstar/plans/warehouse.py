@@ -196,11 +196,11 @@ class Warehouse:
         return FA.lines_with_context(self.lines, FA.sale_context(self.order_base), self.dim_product)
 
     @cached_property
-    def mart_sessions(self) -> DataFrame:
+    def customer_months(self) -> DataFrame:
+        """Sessions per month and customer; only these few rows meet the customer table, not the sessions."""
         if "fact_web_session" in self._stored:
-            return self.fact_web_session
-        return FA.known_customers(self.session_base, self.raw["customer_account"],
-                                  hot_customers=self.hot_session_customers)
+            return M.customer_months(self.fact_web_session, "customer_key")
+        return FA.known_customers(M.customer_months(self.session_base, "customer_id"), self.raw["customer_account"])
 
     @cached_property
     def mart_answers(self) -> DataFrame:
@@ -225,15 +225,16 @@ class Warehouse:
 
     @cached_property
     def mart_active_users(self) -> DataFrame:
-        return M.mart_active_users(self.mart_sessions.select("date_key", "customer_key"), self.cfg)
+        return M.mart_active_users(self.customer_months, self.cfg)
 
     @cached_property
     def mart_daily_sessions_by_source(self) -> DataFrame:
-        return M.mart_daily_sessions_by_source(self.mart_sessions.select("date_key", "source"))
+        return M.mart_daily_sessions_by_source(self._stored_or("fact_web_session", self.session_base))
 
     # Materialisation ------------------------------------------------------------------
-    def write_all(self, root: str, version: str, parallel: int = 4) -> dict[str, str]:
-        """Write all eighteen tables under ``root/version``, in dependency order.
+    def write_all(self, root: str, version: str, parallel: int = 4,
+                  only: tuple[str, ...] = WAREHOUSE_TABLES) -> dict[str, str]:
+        """Write all eighteen tables, or ``only`` some, under ``root/version``, in dependency order.
 
         After each table is written, later tables are built from the written
         copy instead of recomputing it: facts read the stored dimensions and
@@ -245,7 +246,7 @@ class Warehouse:
 
         def wave(names: tuple[str, ...]) -> None:
             # Tables of one wave depend only on earlier waves, so they are written as concurrent jobs.
-            plans = {n: self.table(n) for n in names}
+            plans = {n: self.table(n) for n in names if n in only}
             written = PB.write_tables(plans, root, version, parallel=parallel)
             for n, path in written.items():
                 self.__dict__[n] = self.spark.read.parquet(path)
@@ -255,7 +256,8 @@ class Warehouse:
         wave(DIMENSIONS)
         self.__dict__.pop("customer_keys", None)
         wave(("fact_order", "fact_web_session", "fact_nps_response"))
-        self.__dict__["order_context"] = FA.order_context(self.fact_order)
+        if "fact_order" in self._stored:
+            self.__dict__["order_context"] = FA.order_context(self.fact_order)
         wave(("fact_order_item", "fact_payment", "fact_shipment", "mart_daily_sales", "mart_nps_cube",
               "mart_active_users", "mart_daily_sessions_by_source"))
         wave(("mart_daily_product_sales", "mart_ticket_cube"))

@@ -57,6 +57,9 @@ RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 # products); they are safe to broadcast. Every other table grows with sales.
 FIXED_SIZE_TABLES = frozenset({"province", "product_category", "product", "retail_store"})
 
+# Tables that may hold exact copies of a row. The key of every other table is unique.
+REPEATING_TABLES = frozenset({"sales_order", "sales_order_item", "web_session", "nps_response"})
+
 # Tables whose text may hold line breaks inside quoted fields. Only these are
 # read from CSV in multi-line mode, which cannot split a file across tasks.
 FREE_TEXT_TABLES = frozenset({"nps_response", "address", "customer_account", "product"})
@@ -136,8 +139,9 @@ def one_per_key(df: DataFrame, key: str, cols: list[str] | tuple[str, ...]) -> D
 class RawExtract:
     """Lazily read raw tables of one extract, each read at most once per job."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet"):
+    def __init__(self, spark: SparkSession, source_dir: str, fmt: str = "parquet", repeats_removed: bool = False):
         self.spark = spark
+        self.repeats_removed = repeats_removed
         self.source_dir = source_dir
         self.fmt = fmt
         self._cache: dict[str, DataFrame] = {}
@@ -147,5 +151,9 @@ class RawExtract:
             self._cache[table] = read_table(self.spark, self.source_dir, table, self.fmt)
         return self._cache[table]
 
+    def once(self, table: str) -> DataFrame:
+        """The table with exact repeats removed, unless it has none to remove."""
+        return distinct_rows(self[table]) if table in REPEATING_TABLES and not self.repeats_removed else self[table]
+
     def tables(self) -> dict[str, DataFrame]:
         return {t: self[t] for t in RAW_TABLES}

@@ -17,13 +17,16 @@ from retailstar.operators import business_rules as BR
 from retailstar.operators import quality as DQ
 from retailstar.operators.facts import checked_copies
 from retailstar.operators.keys import frequent_keys, lookup, lookup_hot_first, surrogate_key
-from retailstar.operators.marts import mart_active_users, mart_ticket_cube
-from retailstar.sources.raw import RAW_SCHEMAS
+from retailstar.operators.marts import customer_months, mart_active_users, mart_ticket_cube
+from retailstar.sources.raw import RAW_SCHEMAS, RawExtract
 
 
 class FakeRaw(dict):
     """A raw extract made of in-memory frames (missing tables are empty)."""
 
+    repeats_removed = False
+    once = RawExtract.once
+
     def __init__(self, spark, **tables):
         super().__init__()
         for name, schema in RAW_SCHEMAS.items():
@@ -132,7 +135,7 @@ def test_active_users_whole_period_is_not_a_sum_of_months(spark):
     s = spark.createDataFrame([(20240101, 7), (20240201, 7), (20240201, None), (20240202, None)],
                               "date_key int, customer_key int")
     got = {r["period"]: (r["identified_customers"], r["anonymous_sessions"], r["active_users"])
-           for r in mart_active_users(s, CFG).collect()}
+           for r in mart_active_users(customer_months(s, "customer_key"), CFG).collect()}
     assert got == {"2024-01": (1, 0, 1), "2024-02": (1, 2, 3), "All periods": (1, 2, 3)}
 
 
