@@ -173,28 +173,31 @@ def survey_schedule(orders: DataFrame, payments: DataFrame, shipments: DataFrame
     return out.select("order_id", (F.col("_day").cast("timestamp_ntz") + at).alias("survey_at"))
 
 
-def milestones_from_extract(orders: DataFrame, payments: DataFrame, shipments: DataFrame,
+def milestones_from_extract(orders: DataFrame, payments: DataFrame, shipments: DataFrame, events: DataFrame,
                             cfg: WarehouseConfig) -> DataFrame:
     """Lifecycle milestones of each order, from the timestamps the extract records.
 
     ``order_date``, ``paid_at`` (the earliest of all payment attempts),
-    ``shipped_at`` and ``delivered_at`` (first shipment) are recorded. The extract keeps no time
-    for failures, cancellations and refunds; they are placed at the latest
-    recorded milestone of the order, the earliest moment they can have
-    happened. ``ships`` is true for online orders.
+    ``shipped_at`` and ``delivered_at`` (first shipment) come from those tables.
+    ``events`` (order_id, kind, happened_at) dates failures, cancellations and
+    refunds, the earliest report of each; one without a report is placed at
+    the latest recorded milestone of the order, the earliest moment it can
+    have happened. ``ships`` is true for online orders.
     """
+    dated = events.groupBy("order_id").agg(*[
+        F.min(F.when(F.col("kind") == k, F.col("happened_at"))).alias("_" + k) for k in ("FAILED", "CANCELLED", "REFUNDED")])
     paid = payments.groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))
     fs = first_shipment(shipments)
     j = orders.select("order_id", "channel_id", "status", "order_date").join(paid, "order_id", "left") \
-        .join(fs, "order_id", "left")
+        .join(fs, "order_id", "left").join(dated, "order_id", "left")
     last = F.greatest("order_date", "paid_at", "first_shipped_at", "first_delivered_at")
     st, ss = F.col("status"), F.col("first_shipment_status")
     return j.select(
         "order_id", "order_date", (F.col("channel_id") == cfg.online_channel).alias("ships"),
         "paid_at",
-        F.when((st == "CANCELLED") & F.col("paid_at").isNull(), last).alias("failed_at"),
-        F.when((st == "CANCELLED") & F.col("paid_at").isNotNull(), last).alias("cancelled_at"),
-        F.when(st == "REFUNDED", last).alias("refunded_at"),
+        F.when((st == "CANCELLED") & F.col("paid_at").isNull(), F.coalesce("_FAILED", last)).alias("failed_at"),
+        F.when((st == "CANCELLED") & F.col("paid_at").isNotNull(), F.coalesce("_CANCELLED", last)).alias("cancelled_at"),
+        F.when(st == "REFUNDED", F.coalesce("_REFUNDED", last)).alias("refunded_at"),
         F.col("first_shipped_at").alias("shipped_at"),
         F.when(F.coalesce(ss == "DELIVERED", F.lit(True)), F.col("first_delivered_at")).alias("delivered_at"),
     )

@@ -440,7 +440,7 @@ def order_status_as_of(spark: SparkSession, source_dir: str,
     """Order, payment and shipment status of every order as they stood at ``cutoff``."""
     r = _raw(spark, source_dir)
     m = BR.milestones_from_extract(one_per_key(r["sales_order"], "order_id", ["channel_id", "status", "order_date"]),
-                                   r["payment"], r["shipment"], CFG)
+                                   r["payment"], r["shipment"], r["order_milestone"], CFG)
     return BR.status_as_of(m, cutoff)
 
 

@@ -53,6 +53,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
+# Moments of an order's life that its own row does not date. Beside the extract proper; only the status history reads it.
+MILESTONE_SCHEMA = _schema(("milestone_id", ID), ("order_id", ID), ("kind", TEXT), ("happened_at", TS))
+_SCHEMAS = RAW_SCHEMAS | {"order_milestone": MILESTONE_SCHEMA}
+
 # Master tables are fixed in size (a few provinces, categories, stores and
 # products); they are safe to broadcast. Every other table grows with sales.
 FIXED_SIZE_TABLES = frozenset({"province", "product_category", "product", "retail_store"})
@@ -80,7 +84,7 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
     Casts are ANSI casts: a text that is not a number or timestamp fails.
     """
-    schema = RAW_SCHEMAS[table]
+    schema = _SCHEMAS[table]
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"{table}: missing columns {missing}")
@@ -95,7 +99,7 @@ def read_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "par
     fields may span lines in the free-text tables), then cast like Parquet
     input.
     """
-    if table not in RAW_SCHEMAS:
+    if table not in _SCHEMAS:
         raise KeyError(f"unknown raw table {table!r}")
     path = _table_path(source_dir, table, fmt)
     if fmt == "parquet":
@@ -105,7 +109,7 @@ def read_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "par
               .option("multiLine", table in FREE_TEXT_TABLES)
               .option("mode", "FAILFAST").option("encoding", "UTF-8")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in RAW_SCHEMAS[table].fields]))
+              .schema(T.StructType([T.StructField(f.name, T.StringType()) for f in _SCHEMAS[table].fields]))
               .csv(path))
     else:
         raise ValueError(f"unsupported format {fmt!r}")

@@ -56,3 +56,15 @@ def test_status_as_of_never_shows_a_later_milestone(spark, small_dir):
     j = got.join(pay, "order_id", "left")
     paid_later = j.where((F.col("paid_at") > F.lit(cutoff)) | F.col("paid_at").isNull())
     assert paid_later.where(F.col("payment_status").isin("PAID", "REFUNDED")).count() == 0
+
+
+def test_a_refund_shows_from_the_moment_it_was_reported(spark, medium_dir):
+    refund = read_table(spark, medium_dir, "order_milestone").where("kind = 'REFUNDED'").groupBy("order_id") \
+        .agg(F.min("happened_at").alias("at"))
+    refunded = read_table(spark, medium_dir, "sales_order").where("status = 'REFUNDED'").select("order_id").distinct()
+    paid = read_table(spark, medium_dir, "payment").groupBy("order_id").agg(F.min("paid_at").alias("paid_at"))
+    case = refund.join(refunded, "order_id").join(paid, "order_id").where("paid_at < at - INTERVAL 1 SECOND") \
+        .orderBy("order_id").first()
+    before, after = (jobs.order_status_as_of(spark, medium_dir, cutoff=t).where(F.col("order_id") == case.order_id).first()
+                     for t in (case["at"] - dt.timedelta(seconds=1), case["at"]))
+    assert before.order_status in ("PAID", "FULFILLED") and after.order_status == "REFUNDED"

@@ -66,6 +66,7 @@ def test_an_order_paid_at_the_second_attempt_counts_as_paid(spark):
     payments = spark.createDataFrame([(1, 1, "FAILED", None), (2, 1, "PAID", day(3))],
                                      "payment_id long, order_id long, status string, paid_at timestamp_ntz")
     shipments = spark.createDataFrame([], "shipment_id long, order_id long, status string, shipped_at timestamp_ntz, delivered_at timestamp_ntz")
-    milestones = BR.milestones_from_extract(orders, payments, shipments, CFG)
+    events = spark.createDataFrame([], "order_id long, kind string, happened_at timestamp_ntz")
+    milestones = BR.milestones_from_extract(orders, payments, shipments, events, CFG)
     status = lambda d: BR.status_as_of(milestones, day(d)).first()["order_status"]
     assert (status(2), status(4)) == ("CREATED", "PAID")
