@@ -337,7 +337,8 @@ def source_quality_audit(spark: SparkSession, source_dir: str, target_root: str
     Rules count exact repeated rows once, so each raw table is first landed
     once without repeats into a staging folder and the rules read those
     copies; only the primary-key rule reads the tables as given. The report
-    is written under ``target_root`` and returned as read back. With
+    is written under ``target_root`` and returned as read back; beside it,
+    ``run_status`` says FAILED when any rule has a case, else PASSED. With
     ``strict`` the job then ends with :class:`QualityCheckFailed` when any
     rule has a case, as a scheduled audit should.
     """
@@ -352,7 +353,9 @@ def source_quality_audit(spark: SparkSession, source_dir: str, target_root: str
     paths = PB.write_tables({"report": DQ.quality_report(violations, CFG).coalesce(1)}, root, version)
     report = spark.read.parquet(paths["report"])
     failed = report.where(~F.col("passed")).count()
-    PB.publish(spark, root, version, {"report": report.count()})
+    status = spark.createDataFrame([("FAILED" if failed else "PASSED", failed)], "status string, failed_rules bigint")
+    PB.write_tables({"run_status": status}, root, version)
+    PB.publish(spark, root, version, {"report": report.count(), "run_status": 1})
     if strict and failed:
         raise DQ.QualityCheckFailed(f"{failed} source rules have cases; report at {paths['report']}")
     return report
@@ -389,7 +392,8 @@ def monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     j = months.join(sales, "month", "left").join(a, "month", "left").join(act, "month", "left") \
         .join(top, "month", "left")
     return j.select(
-        "month", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"), "sales",
+        "month", F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+        F.coalesce("sales", F.lit(0)).cast(MONEY_SUM).alias("sales"),
         F.coalesce(ratio(F.col("sales"), F.col("orders")), F.lit(0.0)).alias("avg_ticket"),
         F.coalesce("identified_customers", F.lit(0)).cast("bigint").alias("identified_customers"),
         F.coalesce("anonymous_sessions", F.lit(0)).cast("bigint").alias("anonymous_sessions"),

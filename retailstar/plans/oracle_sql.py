@@ -483,7 +483,7 @@ p AS (SELECT strftime(CAST(o.order_date AS DATE), '%Y-%m') AS month, pr.name, su
 t AS (SELECT month, name FROM (SELECT month, name, row_number() OVER (PARTITION BY month ORDER BY t DESC, name) AS r
                                FROM p) WHERE r = 1),
 m AS (SELECT month FROM s UNION SELECT month FROM n)
-SELECT m.month, CAST(coalesce(s.orders, 0) AS BIGINT) AS orders, s.sales,
+SELECT m.month, CAST(coalesce(s.orders, 0) AS BIGINT) AS orders, CAST(coalesce(s.sales, 0) AS DECIMAL(22,2)) AS sales,
        coalesce(CAST(s.sales AS DOUBLE) / s.orders, 0.0) AS avg_ticket,
        CAST(coalesce(a.ic, 0) AS BIGINT) AS identified_customers, CAST(coalesce(a.an, 0) AS BIGINT) AS anonymous_sessions,
        coalesce(n.nps, 0.0) AS nps, coalesce(t.name, '-') AS top_product

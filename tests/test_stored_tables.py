@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar.operators.dashboard import Selection
+from retailstar.operators.quality import QualityCheckFailed
 from retailstar.plans import jobs
 from retailstar.plans.warehouse import WAREHOUSE_TABLES, Warehouse
 from retailstar.sources.csv_load import QUARANTINE, load_csv_extract
-from retailstar.sources.publish import CSV_WRITE_OPTIONS, current_version
+from retailstar.sources.publish import CSV_WRITE_OPTIONS, current_version, read_published
 from retailstar.sources.raw import RAW_TABLES, RawExtract, read_table
 
 
@@ -67,3 +68,11 @@ def test_csv_load_keeps_rows_and_sets_unreadable_ones_aside(spark, small_dir, cs
         raw, back = (df.select(*[as_written.get(k, F.col)(c).alias(c) for c, k in df.dtypes])
                      for df in (read_table(spark, small_dir, t), loaded[t]))
         assert raw.exceptAll(back).count() == back.exceptAll(raw).count() == 0, t
+
+
+def test_strict_audit_stores_report_and_status_before_it_fails(spark, small_dir, tmp_path):
+    with pytest.raises(QualityCheckFailed):
+        jobs.source_quality_audit(spark, small_dir, str(tmp_path), strict=True)
+    stored = read_published(spark, str(tmp_path), ["report", "run_status"])
+    failed = stored["report"].where("NOT passed").count()
+    assert failed and tuple(stored["run_status"].first()) == ("FAILED", failed)
