@@ -7,13 +7,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from retailstar.llm.common import read, settled
 
 MIN_LINES = 2
+# A line with so many words or characters is a paragraph, whose later copies go without a second line.
+LONG_WORDS = 50
+LONG_CHARS = 300
 _PLACE = ["doc_id", "version", "line"]
 
 
@@ -29,7 +32,22 @@ def _ranked(suffixes: DataFrame, key: list[str]) -> DataFrame:
     return settled(suffixes.join(groups, key).select(*_PLACE, "length", "rank", "first"))
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def _is_long(line: Column) -> Column:
+    size = F.length(line)
+    return F.when(size >= LONG_CHARS, True).when(size < 2 * LONG_WORDS - 1, False).otherwise(F.regexp_count(line, F.lit(r"\S+")) >= LONG_WORDS)
+
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """Later copies of long lines, and one-line documents that copy an earlier one: runs of length 1."""
+    lines = F.split("text", "\n")
+    ids = F.transform(lines, lambda line, i: F.when((F.instr("text", "\n") == 0) | _is_long(line), F.struct(i.alias("line"), F.xxhash64(line).alias("id"))))
+    rows = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), F.explode(ids).alias("at")) \
+        .where("at IS NOT NULL").select("doc_id", "version", "at.line", "at.id")
+    first = rows.groupBy("id").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    return rows.join(first, "id").where(F.col("first") != F.struct(*_PLACE)).select(*_PLACE, F.lit(1).alias("length"), F.col("first.doc_id").alias("copy_of"))
+
+
+def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, single_lines: bool = False) -> DataFrame:
     """Later copies of line runs: ``(doc_id, version, first_line, end_line, copy_of)``, one row for each maximal run.
 
     The texts of ``docs`` (doc_id, text) are read as sequences of line ids,
@@ -39,7 +57,9 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     lines are an interval of the suffix array with a common prefix of n lines
     at least: all but the first of them begin a run that an earlier place
     holds. Overlapping runs make up a maximal one, which leads to the place
-    that holds its longest part. ``min_lines`` must be a power of two.
+    that holds its longest part. With ``single_lines``, one line counts too if
+    it is long, or if it is a whole document that copies an earlier one.
+    ``min_lines`` must be a power of two.
     """
     if min_lines & (min_lines - 1) or min_lines < 1:
         raise ValueError("min_lines must be a power of two")
@@ -48,7 +68,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     lines = sequences.dropDuplicates(["doc_id", "version"]).select(
         "doc_id", "version", F.lit(1).alias("length"), F.posexplode("ids").alias("line", "id"))
     # The length is a column, not a constant: so every round has the same plan, compiled once.
-    tied, length, found = _ranked(lines, ["id"]), 1, []
+    tied, length, found = _ranked(lines, ["id"]), 1, [_repeated_lines(docs)] if single_lines else []
     while True:
         if length >= min_lines:
             later = F.col("first") != F.struct(*_PLACE)
@@ -64,24 +84,26 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
     runs = reduce(DataFrame.unionByName, found).groupBy(*_PLACE).agg(F.max("length").alias("length"), F.max_by("copy_of", "length").alias("copy_of"))
     in_doc = W.partitionBy("doc_id", "version").orderBy("line")
     reached = F.max(F.col("line") + F.col("length")).over(in_doc.rowsBetween(W.unboundedPreceding, -1))
-    runs = runs.withColumn("opens", F.coalesce(F.col("line") > reached, F.lit(True)).cast("int"))
+    runs = runs.withColumn("opens", F.coalesce(F.col("line") >= reached, F.lit(True)).cast("int"))
     return runs.withColumn("run", F.sum("opens").over(in_doc)).groupBy("doc_id", "version", "run").agg(
         F.min("line").alias("first_line"), F.max(F.col("line") + F.col("length")).alias("end_line"),
         F.max_by("copy_of", "length").alias("copy_of")).drop("run")
 
 
-def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, single_lines: bool = False) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed, copy_of)``: every row of ``docs`` without later copies of line runs.
 
     Runs of ``min_lines`` or more lines stay where they come first, by doc_id
-    and line, and go everywhere else, within a document too. ``copy_of``
+    and line, and go everywhere else, within a document too. With
+    ``single_lines``, so do long lines that stand alone, and one-line documents
+    that copy another. ``copy_of``
     lists the documents that hold what was removed. Lines end at line feeds;
     empty lines are lines like others. A text may become empty; a NULL text
     stays NULL and has no lines. Rows with a NULL id stay as they are, and
     rows alike in id and text count as one document.
     """
     run = F.struct("first_line", "end_line", "copy_of")
-    runs = repeated_runs(docs, min_lines).groupBy("doc_id", "version").agg(F.collect_list(run).alias("runs"))
+    runs = repeated_runs(docs, min_lines, single_lines).groupBy("doc_id", "version").agg(F.collect_list(run).alias("runs"))
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).join(runs, ["doc_id", "version"], "left")
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: (r["first_line"] <= i) & (i < r["end_line"])))
@@ -92,5 +114,5 @@ def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFr
 
 
 def documents_without_repeated_runs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents without the line runs that an earlier place holds."""
-    return without_repeated_runs(read(spark, source_dir, "documents"))
+    """All documents without the line runs, long lines and one-line texts that an earlier place holds."""
+    return without_repeated_runs(read(spark, source_dir, "documents"), single_lines=True)

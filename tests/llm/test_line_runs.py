@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from retailstar.llm.line_runs import repeated_runs, without_repeated_runs
-from tests.llm.rows import ODD, documents
+from retailstar.llm.line_runs import documents_without_repeated_runs, repeated_runs, without_repeated_runs
+from tests.llm.rows import ODD, documents, prose
 
 
 def slow(texts, size):
@@ -35,6 +35,15 @@ def test_a_maximal_run_is_one_row(spark):
     assert [(r.doc_id, r.first_line, r.end_line, r.copy_of) for r in runs] == [(2, 0, 11, 1)]
 
 
+def test_long_lines_and_one_line_documents_go_without_a_second_line(spark, tmp_path):
+    long, other = (prose(60, i).replace("\n", " ") for i in (1, 2))
+    texts = [(1, f"a\n{long}\nshort"), (2, f"b\n{other}"), (3, f"c\n{long}\n{other}\nd"), (4, "short"), (5, "short"), (6, "e\nshort"), (7, long)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.text, r.n_removed, r.copy_of) for r in documents_without_repeated_runs(spark, str(tmp_path)).collect()}
+    changed = {3: ("c\nd", 2, [1, 2]), 5: ("", 1, [4]), 7: ("", 1, [1])}
+    assert found == {i: changed.get(i, (t, 0, [])) for i, t in texts}
+
+
 def test_odd_rows_stay_as_they_are(spark):
     rows = without_repeated_runs(documents(spark, ODD)).collect()
     assert sorted(str((r.doc_id, r.text)) for r in rows) == sorted(str(r) for r in ODD)
