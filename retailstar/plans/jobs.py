@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import warnings
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,34 +44,31 @@ def _raw(spark: SparkSession, source_dir: str) -> RawExtract:
     return RawExtract(spark, source_dir)
 
 
-def _channel_guard(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
-    """One row; stops the job when an order refers to a channel outside the fixed list."""
-    ids = [c[0] for c in cfg.channels]
-    return raw["sales_order"].agg(F.count_if(~F.col("channel_id").isin(*ids)).alias("_n")) \
-        .select(F.when(F.col("_n") == 0, F.lit(True))
-                .otherwise(F.raise_error(F.lit("sales_order refers to an unknown channel"))).alias("_ok"))
+def _warn_of_strays(raw: RawExtract, stray: Column, what: str) -> None:
+    """Warns if the extract has orders that a fixed table has no row for; the table itself stays as it is."""
+    n = raw["sales_order"].where(stray).count()
+    if n:
+        warnings.warn(f"sales_order has {n} rows with {what}; jobs that build facts from them will stop", stacklevel=3)
 
 
-def _period_guard(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
-    """One row; stops the job when an order day lies outside the configured calendar."""
-    d = F.to_date("order_date")
-    return raw["sales_order"].agg(F.count_if((d < F.lit(cfg.first_day)) | (d > F.lit(cfg.last_day))).alias("_n")) \
-        .select(F.when(F.col("_n") == 0, F.lit(True))
-                .otherwise(F.raise_error(F.lit("sales_order has days outside the calendar"))).alias("_ok"))
+def _warn_of_days(raw: RawExtract, cfg: WarehouseConfig) -> None:
+    _warn_of_strays(raw, ~F.to_date("order_date").between(F.lit(cfg.first_day), F.lit(cfg.last_day)), "a day outside the calendar")
 
 
 # Dimensions, facts and marts ----------------------------------------------------------------
 
 def build_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Calendar of the reporting period; checks that the extract's orders fall inside it."""
+    """Calendar of the reporting period; warns of orders outside it."""
     w = _wh(spark, source_dir)
-    return w.dim_date.crossJoin(F.broadcast(_period_guard(w.raw, w.cfg))).where("_ok").drop("_ok")
+    _warn_of_days(w.raw, w.cfg)
+    return w.dim_date
 
 
 def build_dim_channel(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fixed channels; checks that every order refers to one of them."""
+    """The fixed channels; warns of orders that refer to another one."""
     w = _wh(spark, source_dir)
-    return w.dim_channel.crossJoin(F.broadcast(_channel_guard(w.raw, w.cfg))).where("_ok").drop("_ok")
+    _warn_of_strays(w.raw, ~F.col("channel_id").isin(*[c[0] for c in w.cfg.channels]), "an unknown channel")
+    return w.dim_channel
 
 
 def build_table(name: str):
@@ -403,9 +401,8 @@ def monthly_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 # Business rules -----------------------------------------------------------------------------
 
 def _extract_days(spark: SparkSession, source_dir: str) -> DataFrame:
-    w = _wh(spark, source_dir)
-    days = BR.calendar_days(spark, CFG.first_day, CFG.last_day)
-    return days.crossJoin(F.broadcast(_period_guard(w.raw, CFG))).where("_ok").drop("_ok")
+    _warn_of_days(_raw(spark, source_dir), CFG)
+    return BR.calendar_days(spark, CFG.first_day, CFG.last_day)
 
 
 def commercial_calendar(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -71,4 +71,5 @@ _LOCAL_WORK_DIRS: dict[str, str] = {}
 
 def source_tag(source_dir: str) -> str:
     """A short stable name for an extract folder, to keep per-extract state apart."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    place = source_dir if ":/" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]

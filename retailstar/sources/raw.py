@@ -8,8 +8,7 @@ file or folder per table) or as headed CSV files.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,9 +73,19 @@ def key_column(table: str) -> str:
     return RAW_SCHEMAS[table].fields[0].name
 
 
-def _table_path(source_dir: str, table: str, fmt: str) -> str:
-    single = os.path.join(source_dir, f"{table}.{fmt}")
-    return single if os.path.exists(single) or "://" in source_dir else os.path.join(source_dir, table)
+def table_path(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> str:
+    """Where a raw table lies: ``<table>.<fmt>`` if that exists, else the folder ``<table>``.
+
+    Spark itself looks, so folders on any file system that it reads will do.
+    """
+    single = f"{source_dir.rstrip('/')}/{table}.{fmt}"
+    try:
+        spark.read.schema(_SCHEMAS[table]).format(fmt).load(single)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return f"{source_dir.rstrip('/')}/{table}"
+    return single
 
 
 def conform(df: DataFrame, table: str) -> DataFrame:
@@ -101,7 +110,7 @@ def read_table(spark: SparkSession, source_dir: str, table: str, fmt: str = "par
     """
     if table not in _SCHEMAS:
         raise KeyError(f"unknown raw table {table!r}")
-    path = _table_path(source_dir, table, fmt)
+    path = table_path(spark, source_dir, table, fmt)
     if fmt == "parquet":
         df = spark.read.parquet(path)
     elif fmt == "csv":

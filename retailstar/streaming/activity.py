@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 
 from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.functions.measures import MONEY_SUM, is_sale
-from retailstar.sources.raw import RAW_SCHEMAS, _table_path
+from retailstar.sources.raw import RAW_SCHEMAS, table_path
 from retailstar.session import source_tag, work_dir
 
 
@@ -27,11 +27,9 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, max_files: int
     r = spark.readStream.schema(RAW_SCHEMAS[table])
     if max_files:
         r = r.option("maxFilesPerTrigger", max_files)
-    path = _table_path(source_dir, table, "parquet")
-    if os.path.isfile(path):
-        # A single file: stream the folder holding it, restricted to that file name.
-        return r.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return r.parquet(path)
+    # As a pattern, since only then does a stream also take a single file.
+    folder, _, name = table_path(spark, source_dir, table).rpartition("/")
+    return r.parquet(f"{folder}/{{{name}}}")
 
 
 def order_daily_sales_stream(orders: DataFrame, cfg: WarehouseConfig = DEFAULT_CONFIG) -> DataFrame:

@@ -36,13 +36,18 @@ def test_a_missing_measure_stops_a_reader_of_that_column_alone(spark, tmp_path):
         PB.read_csv_strict(spark, str(tmp_path / "m"), schema, ["amount"]).select("amount").collect()
 
 
-def test_orders_outside_the_calendar_or_channels_stop_the_dimension_jobs(spark, small_dir, tmp_path):
+def test_stray_orders_leave_fixed_tables_alone_but_stop_the_facts(spark, small_dir, tmp_path):
+    for t in ("customer_account", "address", "province", "retail_store", "web_session"):
+        spark.read.parquet(f"{small_dir}/{t}.parquet").write.parquet(str(tmp_path / t))
     orders = spark.read.parquet(f"{small_dir}/sales_order.parquet")
     late = orders.selectExpr("* EXCEPT (order_date, channel_id)", "order_date + INTERVAL 9 YEARS AS order_date", "9L AS channel_id")
     late.write.parquet(str(tmp_path / "sales_order.parquet"))
     for job in (jobs.build_dim_date, jobs.build_dim_channel, jobs.commercial_calendar, jobs.business_day_offsets):
-        with pytest.raises(Exception, match="sales_order"):
-            job(spark, str(tmp_path)).collect()
+        with pytest.warns(UserWarning, match="sales_order has"):
+            strayed = job(spark, str(tmp_path)).collect()
+        assert sorted(strayed) == sorted(job(spark, small_dir).collect())
+    with pytest.raises(Exception, match="outside the calendar|unknown channel"):
+        jobs.build_fact_order(spark, str(tmp_path)).collect()
 
 
 def test_published_versions_are_found_under_any_spelling_of_a_path(spark, tmp_path):
