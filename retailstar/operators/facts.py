@@ -92,7 +92,19 @@ def fact_order(base: DataFrame, dim_customer: DataFrame, dim_store: DataFrame,
 def order_context(fact_order_df: DataFrame) -> DataFrame:
     """The order columns that lines, payments and shipments inherit."""
     return fact_order_df.select("order_id", "customer_key", "channel_key", "date_key", "store_key",
-                                "province_key", F.col("status").alias("order_status"))
+                                F.col("status").alias("order_status"))
+
+
+def order_keys(orders: DataFrame, dim_customer: DataFrame, dim_store: DataFrame, cfg: WarehouseConfig,
+               hot_customers: list | None = None) -> DataFrame:
+    """:func:`order_context` straight from orders (one row each), without the address look-up that only provinces need."""
+    o = orders.select("order_id", "customer_id", "store_id", F.col("status").alias("order_status"),
+                      checked_channel_key("channel_id", cfg, "fact_order").alias("channel_key"),
+                      checked_date_key("order_date", cfg, "fact_order").alias("date_key"))
+    o = lookup(o, "customer_id", dim_customer, "customer_id", {"customer_key": "customer_key"}, hot_keys=hot_customers)
+    o = lookup(o, "store_id", dim_store, "store_id", {"store_key": "store_key"}, small=True)
+    return o.select("order_id", F.col("customer_key").cast("int").alias("customer_key"), "channel_key", "date_key",
+                    F.col("store_key").cast("int").alias("store_key"), "order_status")
 
 
 def sale_context(base: DataFrame) -> DataFrame:

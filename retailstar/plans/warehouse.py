@@ -146,7 +146,7 @@ class Warehouse:
 
     @cached_property
     def order_context(self) -> DataFrame:
-        return FA.order_context(self.fact_order)
+        return FA.order_keys(self.orders, self.customer_keys, self.dim_store, self.cfg, self.hot_order_customers)
 
     @cached_property
     def lines_with_context(self) -> DataFrame:
