@@ -44,6 +44,13 @@ def date_of_key(c: str | Column) -> Column:
     return F.make_date(F.floor(k / 10000).cast("int"), F.floor(k / 100).cast("int") % 100, k % 100)
 
 
+def wall_clock_micros(c: str | Column) -> Column:
+    """Microseconds from 1970 to a timestamp as the clock shows it, whatever the session's time zone."""
+    t = col(c)
+    seconds = F.date_diff(F.to_date(t), F.lit(dt.date(1970, 1, 1))).cast("bigint") * 86400 + F.hour(t) * 3600 + F.minute(t) * 60
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")
+
+
 def period_key(c: str | Column) -> Column:
     """The ``yyyy-MM`` label of a date or timestamp."""
     return F.date_format(F.to_date(col(c)), "yyyy-MM")

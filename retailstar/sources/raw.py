@@ -54,7 +54,9 @@ RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 # Moments of an order's life that its own row does not date. Beside the extract proper; only the status history reads it.
 MILESTONE_SCHEMA = _schema(("milestone_id", ID), ("order_id", ID), ("kind", TEXT), ("happened_at", TS))
-_SCHEMAS = RAW_SCHEMAS | {"order_milestone": MILESTONE_SCHEMA}
+# What users did in the app, which also lies beside the extract.
+EVENT_SCHEMA = _schema(("event_id", ID), ("ts", T.TimestampNTZType()), ("user_id", ID), ("event_type", TEXT))
+_SCHEMAS = RAW_SCHEMAS | {"order_milestone": MILESTONE_SCHEMA, "events": EVENT_SCHEMA}
 
 # Master tables are fixed in size (a few provinces, categories, stores and
 # products); they are safe to broadcast. Every other table grows with sales.

@@ -9,7 +9,7 @@ import os
 import duckdb
 
 RAW_TABLES = ("province", "product_category", "product", "retail_store", "customer_account", "address",
-              "sales_order", "sales_order_item", "payment", "shipment", "web_session", "nps_response")
+              "sales_order", "sales_order_item", "payment", "shipment", "web_session", "nps_response", "order_milestone", "events")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
