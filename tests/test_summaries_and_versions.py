@@ -80,7 +80,7 @@ def test_only_ranges_that_differ_are_read(spark, tmp_path):
     difference = lambda x, y: sorted(map(tuple, versions.version_difference(spark, f"{tmp_path}/{x}", f"{tmp_path}/{y}", "id").collect()))
     assert difference("a", "b") == [(6, "changed", ["n"]), (10, "changed", ["text", "n"]), (500, "removed", None), (501, "added", None)]
     assert [(i, c) for i, c, _ in difference("b", "a")] == [(6, "changed"), (10, "changed"), (500, "added"), (501, "removed")]
-    assert difference("a", "a") == [] and len(difference("empty", "a")) == 500
+    assert difference("a", "a") == difference("empty", "empty") == [] and len(difference("empty", "a")) == 500
     assert versions.differing_ranges(spark, f"{tmp_path}/a", f"{tmp_path}/b") == [0, 5]
     plan = versions.version_difference(spark, f"{tmp_path}/a", f"{tmp_path}/b", "id")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [range" in plan
