@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retailstar.config import DEFAULT_CONFIG
-from retailstar.operators import activity_ranges, assortment, backlog, customer_value, deliveries, journeys, sales_patterns
+from retailstar.operators import activity_ranges, assortment, backlog, customer_value, deliveries, journeys, marketing, privacy, \
+    sales_patterns
 from retailstar.operators.business_rules import milestones_from_extract
 from retailstar.session import source_tag, work_dir
 from retailstar.sources import publish
@@ -31,6 +32,9 @@ REFERENCE_SQL = {
     "category_tree_sales": sales_patterns.CATEGORY_TREE_SQL,
     "sales_anomalies": sales_patterns.SALES_ANOMALIES_SQL,
     "repeat_purchase_curve": sales_patterns.REPEAT_PURCHASE_SQL,
+    "personal_data_erasure": privacy.PERSONAL_DATA_ERASURE_SQL,
+    "campaign_results": marketing.CAMPAIGN_RESULTS_SQL,
+    "nps_comment_words": marketing.COMMENT_WORDS_SQL,
 }
 
 
@@ -133,3 +137,20 @@ def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
     milestones = milestones_from_extract(orders, r["payment"], r["shipment"], r["order_milestone"], CFG)
     first = dt.datetime.combine(CFG.first_day, dt.time())
     return backlog.order_backlog(milestones, first, dt.datetime.combine(CFG.last_day, dt.time(23)))
+
+
+def personal_data_erasure(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Erases inactive customers' personal data in new copies of the tables that hold them; returns what was erased."""
+    target = root or work_dir(spark, "erased", source_tag(source_dir), publish.new_version())
+    return privacy.erase_personal_data(spark, RawExtract(spark, source_dir), F.col("status") == "I", target)
+
+
+def campaign_results(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, sales, discounts and new customers of each campaign, against what usual days would have sold."""
+    r = RawExtract(spark, source_dir)
+    return marketing.campaign_results(r["sales_order"], r["sales_order_item"], CFG)
+
+
+def nps_comment_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Words of survey comments, with how typical they are of unhappy customers."""
+    return marketing.comment_words(RawExtract(spark, source_dir)["nps_response"])
