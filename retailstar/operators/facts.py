@@ -20,20 +20,25 @@ from retailstar.functions.measures import (
 from retailstar.operators.keys import lookup, lookup_hot_first
 
 
-def checked_copies(df: DataFrame, key: str, what: str) -> DataFrame:
-    """One row per ``key`` from rows that may repeat exactly.
+def checked_copies(df: DataFrame, key: str, what: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per ``key`` from rows that may repeat exactly; only with ``columns`` if any are given.
 
     The frame is hash-partitioned on ``key`` once; removing exact repeats and
     checking that no two different rows share a key then happen inside those
     partitions, and later joins on ``key`` can reuse the partitioning.
     """
     w = Window.partitionBy(key)
-    d = df.repartition(key).dropDuplicates()
+    d = (df.select(key, *columns) if columns else df).repartition(key).dropDuplicates()
     msg = F.concat(F.lit(f"{what}: different rows share {key} "), F.col(key).cast("string"))
     return d.withColumn("_copies", F.count(F.lit(1)).over(w)) \
         .where(F.when(F.col("_copies") > 1, F.raise_error(msg)).otherwise(F.lit(True))).drop("_copies")
 
 
+def _held(df: DataFrame, *columns: str) -> list[str]:
+    """Those of ``columns`` that ``df`` has."""
+    return [c for c in columns if c in df.columns]
+
+
 def fail_unless(cond: Column, value: Column, message: str | Column) -> Column:
     """``value`` when ``cond`` holds; otherwise stop the job with ``message``."""
     msg = F.lit(message) if isinstance(message, str) else message
@@ -56,7 +61,8 @@ def order_base(orders: DataFrame, address: DataFrame, dim_province: DataFrame, c
     not need the customer or store keys are built from this frame directly.
     Every carry-out sale ships to its store's own address, so with ``store``
     given those few addresses are matched first from a broadcast copy and
-    never concentrate in one task of the keyed join.
+    never concentrate in one task of the keyed join. Columns that ``orders``
+    lacks are missing from the result too.
     """
     ap = address_provinces(address, dim_province)
     if store is None:
@@ -66,12 +72,13 @@ def order_base(orders: DataFrame, address: DataFrame, dim_province: DataFrame, c
         hot = ap.join(F.broadcast(store_ids), F.col("address_id") == F.col("_sa"), "left_semi")
         o = lookup_hot_first(orders, "shipping_address_id", ap, "address_id", {"province_key": "province_key"}, hot)
     return o.select(
-        "order_id", "customer_id", "store_id",
+        *_held(orders, "order_id", "customer_id", "store_id"),
         checked_channel_key("channel_id", cfg, "fact_order").alias("channel_key"),
         checked_date_key("order_date", cfg, "fact_order").alias("date_key"),
         F.col("province_key").cast("int").alias("province_key"),
-        "status", "currency_code", "subtotal", "tax_amount", "shipping_fee", "total_amount",
-        (F.col("total_amount") - F.col("shipping_fee")).cast(MONEY).alias("amount_with_tax_without_shipping"),
+        *_held(orders, "status", "currency_code", "subtotal", "tax_amount", "shipping_fee", "total_amount"),
+        *[(F.col("total_amount") - F.col("shipping_fee")).cast(MONEY).alias("amount_with_tax_without_shipping")
+          for _ in _held(orders, "shipping_fee")],
     )
 
 
@@ -131,7 +138,7 @@ def lines_with_context(lines: DataFrame, context: DataFrame, dim_product: DataFr
         fail_unless(F.col("quantity") > 0, F.col("quantity"),
                     F.concat(F.lit("fact_order_item: quantity not above 0 on line "),
                              F.col("order_item_id").cast("string"))).alias("quantity"),
-        "unit_price", "discount_amount", "line_total",
+        *_held(lines, "unit_price", "discount_amount", "line_total"),
     )
 
 
@@ -177,9 +184,9 @@ def fact_shipment(shipments: DataFrame, context: DataFrame, cfg: WarehouseConfig
 
 def session_base(sessions: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Sessions (one row per id) with their checked date key, before the customer look-up."""
-    return sessions.select("session_id", "customer_id",
+    return sessions.select(*_held(sessions, "session_id", "customer_id"),
                            checked_date_key("started_at", cfg, "fact_web_session").alias("date_key"),
-                           "started_at", "ended_at", "source", "device")
+                           *_held(sessions, "started_at", "ended_at", "source", "device"))
 
 
 def fact_web_session(base: DataFrame, dim_customer: DataFrame, hot_customers: list | None = None) -> DataFrame:
@@ -193,13 +200,13 @@ def fact_web_session(base: DataFrame, dim_customer: DataFrame, hot_customers: li
 def answer_base(answers: DataFrame, cfg: WarehouseConfig) -> DataFrame:
     """Survey answers (one row per id) with checked channel and date keys and score, before the customer look-up."""
     return answers.select(
-        "nps_id", "customer_id",
+        *_held(answers, "nps_id", "customer_id"),
         checked_channel_key("channel_id", cfg, "fact_nps_response").alias("channel_key"),
         checked_date_key("responded_at", cfg, "fact_nps_response").alias("date_key"),
         fail_unless(F.col("score").between(0, 10), F.col("score"),
                     F.concat(F.lit("fact_nps_response: score outside 0..10 on answer "),
                              F.col("nps_id").cast("string"))).alias("score"),
-        "comment", "responded_at",
+        *_held(answers, "comment", "responded_at"),
     )
 
 

@@ -40,6 +40,12 @@ def _wh(spark: SparkSession, source_dir: str, cfg: WarehouseConfig = CFG) -> War
     return Warehouse.from_dir(spark, source_dir, cfg)
 
 
+def _month(spark: SparkSession, source_dir: str, period: str | None) -> Warehouse:
+    """The warehouse of one month's rows, or of all without ``period``."""
+    SV.Selection(period).validate(CFG)
+    return Warehouse(_raw(spark, source_dir).month(period) if period else _raw(spark, source_dir), CFG)
+
+
 def _raw(spark: SparkSession, source_dir: str) -> RawExtract:
     return RawExtract(spark, source_dir)
 
@@ -168,14 +174,14 @@ def approx_monthly_active_customers(spark: SparkSession, source_dir: str, rsd: f
 def sales_slice(spark: SparkSession, source_dir: str, period: str | None = "2024-11", channel: int | None = 1,
                 province: int | None = None) -> DataFrame:
     """Daily sales mart cells of one month and channel (a dashboard slice)."""
-    w = _wh(spark, source_dir)
+    w = _month(spark, source_dir, period)
     return SV.slice_mart(w.mart_daily_sales, SV.Selection(period, channel, province), CFG, w.dim_province)
 
 
 def kpi_cards(spark: SparkSession, source_dir: str, period: str | None = "2025-05", channel: int | None = 2,
               province: int | None = None, amount: str = "gross") -> DataFrame:
     """Headline cards for a selection (default: May 2025 in physical stores)."""
-    w = _wh(spark, source_dir)
+    w = _month(spark, source_dir, period)
     sel = SV.Selection(period, channel, province, None, amount)
     return SV.kpi_cards(w.mart_daily_sales, w.mart_ticket_cube, w.mart_active_users, w.mart_nps_cube, sel, CFG,
                         w.dim_province)
@@ -184,7 +190,7 @@ def kpi_cards(spark: SparkSession, source_dir: str, period: str | None = "2025-0
 def monthly_sales_series(spark: SparkSession, source_dir: str, period: str | None = None,
                          channel: int | None = None, province: int | None = 1, amount: str = "net") -> DataFrame:
     """Monthly series of a chosen sales amount (default: net sales to province key 1)."""
-    w = _wh(spark, source_dir)
+    w = _month(spark, source_dir, period)
     return SV.monthly_sales(w.mart_daily_sales, SV.Selection(period, channel, province, None, amount), CFG,
                             w.dim_province)
 
@@ -192,7 +198,7 @@ def monthly_sales_series(spark: SparkSession, source_dir: str, period: str | Non
 def province_breakdown(spark: SparkSession, source_dir: str, period: str | None = None,
                        channel: int | None = None, amount: str = "gross") -> DataFrame:
     """Chosen sales amount per destination province key, unknown provinces labelled as such."""
-    w = _wh(spark, source_dir)
+    w = _month(spark, source_dir, period)
     return SV.province_breakdown(w.mart_daily_sales, w.dim_province, SV.Selection(period, channel, None, None, amount),
                                  CFG)
 
@@ -201,7 +207,7 @@ def product_ranking_positions(spark: SparkSession, source_dir: str, period: str
                               channel: int | None = 1, province: int | None = None, product: int | None = None,
                               top: int | None = None) -> DataFrame:
     """Product ranking with unique positions (default: online channel, whole period)."""
-    w = _wh(spark, source_dir)
+    w = _month(spark, source_dir, period)
     return SV.product_ranking(w.mart_daily_product_sales, w.dim_product,
                               SV.Selection(period, channel, province, product), CFG, w.dim_province, top)
 
@@ -219,7 +225,7 @@ def nps_series(spark: SparkSession, source_dir: str, channel: int | None = 1) ->
 def nps_distribution(spark: SparkSession, source_dir: str, period: str | None = "2025-01",
                      channel: int | None = None) -> DataFrame:
     """Detractors, passives and promoters of one month and channel (default: January 2025, all channels)."""
-    return SV.nps_distribution(_wh(spark, source_dir).mart_nps_cube, SV.Selection(period, channel), CFG)
+    return SV.nps_distribution(_month(spark, source_dir, period).mart_nps_cube, SV.Selection(period, channel), CFG)
 
 
 DASHBOARD_TABLES = ("dim_province", *M.MART_SCHEMAS)

@@ -16,9 +16,9 @@ from retailstar.config import DEFAULT_CONFIG, WarehouseConfig
 from retailstar.operators import dimensions as D
 from retailstar.operators import facts as FA
 from retailstar.operators import marts as M
-from retailstar.operators.keys import frequent_keys_of, quantile_bounds
+from retailstar.operators.keys import frequent_keys_of, quantile_bounds, surrogate_key
 from retailstar.sources import publish as PB
-from retailstar.sources.raw import RawExtract
+from retailstar.sources.raw import RawExtract, key_column
 
 DIMENSIONS = ("dim_product", "dim_customer", "dim_channel", "dim_province", "dim_store", "dim_date")
 FACTS = ("fact_order", "fact_order_item", "fact_payment", "fact_shipment", "fact_web_session", "fact_nps_response")
@@ -113,6 +113,11 @@ class Warehouse:
     def dim_store(self) -> DataFrame:
         return D.dim_store(self.raw["retail_store"], self.raw["address"], self.raw["province"])
 
+    @cached_property
+    def store_keys(self) -> DataFrame:
+        """``store_id -> store_key`` only, without the addresses of the stores."""
+        return surrogate_key(self.raw["retail_store"].select("store_id"), "store_id", "store_key", what="dim_store")
+
     # Hot join keys ----------------------------------------------------------------------
     @cached_property
     def hot_keys(self) -> dict[str, list]:
@@ -142,11 +147,11 @@ class Warehouse:
 
     @cached_property
     def fact_order(self) -> DataFrame:
-        return FA.fact_order(self.order_base, self.customer_keys, self.dim_store, self.hot_order_customers)
+        return FA.fact_order(self.order_base, self.customer_keys, self.store_keys, self.hot_order_customers)
 
     @cached_property
     def order_context(self) -> DataFrame:
-        return FA.order_keys(self.orders, self.customer_keys, self.dim_store, self.cfg, self.hot_order_customers)
+        return FA.order_keys(self.orders, self.customer_keys, self.store_keys, self.cfg, self.hot_order_customers)
 
     @cached_property
     def lines_with_context(self) -> DataFrame:
@@ -180,31 +185,40 @@ class Warehouse:
     def fact_nps_response(self) -> DataFrame:
         return FA.fact_nps_response(self.answer_base, self.customer_keys)
 
-    # Inputs of the marts: the stored facts once written, otherwise the lean bases,
-    # which carry the same rows and measures without the dense customer and store keys.
-    def _stored_or(self, fact: str, lean: DataFrame) -> DataFrame:
-        return self.__dict__[fact] if fact in self._stored else lean
+    # Inputs of the marts: the stored facts once written, otherwise the same rows straight from
+    # raw, with only the columns that the mart needs and without customer and store keys.
+    def _lean(self, table: str, *columns: str) -> DataFrame:
+        return FA.checked_copies(self.raw[table], key_column(table), table, columns)
 
     @cached_property
     def mart_orders(self) -> DataFrame:
-        return self._stored_or("fact_order", self.order_base)
+        if "fact_order" in self._stored:
+            return self.fact_order
+        orders = self._lean("sales_order", "channel_id", "order_date", "shipping_address_id", "status", "subtotal", "shipping_fee", "total_amount")
+        return FA.order_base(orders, self.raw["address"], self.dim_province, self.cfg, self.raw["retail_store"])
 
     @cached_property
     def mart_lines(self) -> DataFrame:
         if "fact_order_item" in self._stored:
             return self.fact_order_item.join(self.fact_order.select("order_id", "province_key"), "order_id")
-        return FA.lines_with_context(self.lines, FA.sale_context(self.order_base), self.dim_product)
+        orders = self._lean("sales_order", "channel_id", "order_date", "shipping_address_id", "status")
+        base = FA.order_base(orders, self.raw["address"], self.dim_province, self.cfg, self.raw["retail_store"])
+        lines = self._lean("sales_order_item", "order_id", "product_id", "quantity", "line_total")
+        return FA.lines_with_context(lines, FA.sale_context(base), self.dim_product)
 
     @cached_property
     def customer_months(self) -> DataFrame:
         """Sessions per month and customer; only these few rows meet the customer table, not the sessions."""
         if "fact_web_session" in self._stored:
             return M.customer_months(self.fact_web_session, "customer_key")
-        return FA.known_customers(M.customer_months(self.session_base, "customer_id"), self.raw["customer_account"])
+        sessions = FA.session_base(self._lean("web_session", "customer_id", "started_at"), self.cfg)
+        return FA.known_customers(M.customer_months(sessions, "customer_id"), self.raw["customer_account"])
 
     @cached_property
     def mart_answers(self) -> DataFrame:
-        return self._stored_or("fact_nps_response", self.answer_base)
+        if "fact_nps_response" in self._stored:
+            return self.fact_nps_response
+        return FA.answer_base(self._lean("nps_response", "channel_id", "score", "responded_at"), self.cfg)
 
     # Marts ----------------------------------------------------------------------------
     @cached_property
@@ -229,7 +243,9 @@ class Warehouse:
 
     @cached_property
     def mart_daily_sessions_by_source(self) -> DataFrame:
-        return M.mart_daily_sessions_by_source(self._stored_or("fact_web_session", self.session_base))
+        if "fact_web_session" in self._stored:
+            return M.mart_daily_sessions_by_source(self.fact_web_session)
+        return M.mart_daily_sessions_by_source(FA.session_base(self._lean("web_session", "started_at", "source"), self.cfg))
 
     # Materialisation ------------------------------------------------------------------
     def write_all(self, root: str, version: str, parallel: int = 4,

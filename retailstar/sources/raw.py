@@ -8,6 +8,8 @@ file or folder per table) or as headed CSV files.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +67,9 @@ FIXED_SIZE_TABLES = frozenset({"province", "product_category", "product", "retai
 # Tables that may hold exact copies of a row. The key of every other table is unique.
 REPEATING_TABLES = frozenset({"sales_order", "sales_order_item", "web_session", "nps_response"})
 
+# When the rows of the tables that record events happened. Lines, payments and shipments belong to their order's time.
+EVENT_TIMES = {"sales_order": "order_date", "web_session": "started_at", "nps_response": "responded_at"}
+
 # Tables whose text may hold line breaks inside quoted fields. Only these are
 # read from CSV in multi-line mode, which cannot split a file across tasks.
 FREE_TEXT_TABLES = frozenset({"nps_response", "address", "customer_account", "product"})
@@ -170,5 +175,17 @@ class RawExtract:
         """The table with exact repeats removed, unless it has none to remove."""
         return distinct_rows(self[table]) if table in REPEATING_TABLES and not self.repeats_removed else self[table]
 
+    def month(self, period: str) -> RawExtract:
+        """The extract with only the orders, sessions and answers of one month (``yyyy-MM``).
+
+        The condition is on the stored timestamps, so it reaches the scan.
+        """
+        first = dt.datetime.strptime(period, "%Y-%m")
+        end = (first + dt.timedelta(days=31)).replace(day=1)
+        part = RawExtract(self.spark, self.source_dir, self.fmt, self.repeats_removed)
+        for table, at in EVENT_TIMES.items():
+            part._cache[table] = self[table].where((F.col(at) >= F.lit(first).cast(TS)) & (F.col(at) < F.lit(end).cast(TS)))
+        return part
+
     def tables(self) -> dict[str, DataFrame]:
         return {t: self[t] for t in RAW_TABLES}
