@@ -17,6 +17,8 @@ MIN_LINES = 2
 # A line with so many words or characters is a paragraph, whose later copies go without a second line.
 LONG_WORDS = 50
 LONG_CHARS = 300
+# Characters, without outer blanks, that a run must have to be removed from a longer text: blank lines and brackets stay.
+LEAST_CHARS = 40
 _PLACE = ["doc_id", "version", "line"]
 
 
@@ -72,7 +74,11 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, single_lines: boo
     while True:
         if length >= min_lines:
             later = F.col("first") != F.struct(*_PLACE)
-            found.append(tied.where(later).select(*_PLACE, "length", F.col("first.doc_id").alias("copy_of")))
+            # A run that repeats in place begins behind its first copy, which stays whole.
+            same = (F.col("first.doc_id") == F.col("doc_id")) & (F.col("first.version") == F.col("version"))
+            start = F.when(same, F.greatest("line", F.col("first.line") + F.col("length"))).otherwise(F.col("line"))
+            found.append(tied.where(later).select("doc_id", "version", start.alias("line"), (F.col("line") + F.col("length") - start).alias("length"),
+                                                  F.col("first.doc_id").alias("copy_of")))
         if tied.isEmpty():
             break
         half = tied.select(*_PLACE, (F.col("length") * 2).alias("length"), F.col("rank").alias("half"))
@@ -81,23 +87,25 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, single_lines: boo
         length *= 2
     if not found:
         found = [tied.select(*_PLACE, "length", F.col("first.doc_id").alias("copy_of"))]
-    runs = reduce(DataFrame.unionByName, found).groupBy(*_PLACE).agg(F.max("length").alias("length"), F.max_by("copy_of", "length").alias("copy_of"))
+    runs = reduce(DataFrame.unionByName, found).groupBy(*_PLACE).agg(F.max("length").alias("length"), F.max_by("copy_of", F.struct("length", "copy_of")).alias("copy_of"))
     in_doc = W.partitionBy("doc_id", "version").orderBy("line")
     reached = F.max(F.col("line") + F.col("length")).over(in_doc.rowsBetween(W.unboundedPreceding, -1))
     runs = runs.withColumn("opens", F.coalesce(F.col("line") >= reached, F.lit(True)).cast("int"))
     return runs.withColumn("run", F.sum("opens").over(in_doc)).groupBy("doc_id", "version", "run").agg(
         F.min("line").alias("first_line"), F.max(F.col("line") + F.col("length")).alias("end_line"),
-        F.max_by("copy_of", "length").alias("copy_of")).drop("run")
+        F.max_by("copy_of", F.struct("length", "copy_of")).alias("copy_of")).drop("run")
 
 
-def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, single_lines: bool = False) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, single_lines: bool = False,
+                          least_chars: int = LEAST_CHARS) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed, copy_of)``: every row of ``docs`` without later copies of line runs.
 
     Runs of ``min_lines`` or more lines stay where they come first, by doc_id
     and line, and go everywhere else, within a document too. With
     ``single_lines``, so do long lines that stand alone, and one-line documents
-    that copy another. ``copy_of``
-    lists the documents that hold what was removed. Lines end at line feeds;
+    that copy another. A run of fewer than ``least_chars`` characters stays
+    too, unless it is the whole text. ``copy_of`` lists a document for each
+    removed run, that which holds its longest part. Lines end at line feeds;
     empty lines are lines like others. A text may become empty; a NULL text
     stays NULL and has no lines. Rows with a NULL id stay as they are, and
     rows alike in id and text count as one document.
@@ -106,6 +114,9 @@ def without_repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, single_li
     runs = repeated_runs(docs, min_lines, single_lines).groupBy("doc_id", "version").agg(F.collect_list(run).alias("runs"))
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).join(runs, ["doc_id", "version"], "left")
     lines = F.split("text", "\n")
+    chars = lambda r: F.aggregate(F.slice(lines, r["first_line"] + 1, r["end_line"] - r["first_line"]), F.lit(0), lambda n, x: n + F.length(F.trim(x)))
+    enough = F.filter("runs", lambda r: (r["end_line"] - r["first_line"] == F.size(lines)) | (chars(r) >= least_chars))
+    rows = rows.withColumn("runs", F.when(F.size(enough) > 0, enough))
     kept = F.filter(lines, lambda _, i: ~F.exists("runs", lambda r: (r["first_line"] <= i) & (i < r["end_line"])))
     removed = F.aggregate("runs", F.lit(0), lambda n, r: n + r["end_line"] - r["first_line"])
     return rows.select("doc_id", F.when(F.col("runs").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
