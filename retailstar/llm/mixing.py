@@ -113,5 +113,5 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """``docs`` in the training mix: rows of small sources repeated, none lost."""
-    return mixed(docs, token_count(), max_repeats=MAX_REPEATS).select("doc.*")
+    """``docs`` in the training mix and order: rows of small sources repeated, none lost."""
+    return mixed(docs, token_count(), max_repeats=MAX_REPEATS).orderBy("position").select("doc.*")
