@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.common import settled
+from retailstar.llm.common import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _downward(links.select(F.col(a).alias("u"), F.col(b).alias("v")))
     state = None
     while True:
-        edges = settled(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges)))
         seen = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if seen == state:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(
@@ -40,10 +40,10 @@ def _downward(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("u").agg(F.min("v").alias("m"))
-    moved = edges.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = edges.join(least.hint("merge"), "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return _downward(moved.unionByName(least.select("u", F.col("m").alias("v"))))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from retailstar.llm.common import read, settled
+from retailstar.llm.common import read, stored
 
 MIN_LINES = 2
 # A line with so many words or characters is a paragraph, whose later copies go without a second line.
@@ -30,8 +30,9 @@ def _ranked(suffixes: DataFrame, key: list[str]) -> DataFrame:
     in the array and is left out.
     """
     groups = suffixes.groupBy(*key).agg(F.count("*").alias("n"), F.min(F.struct(*_PLACE)).alias("first")).where("n > 1").drop("n")
-    groups = settled(groups.orderBy(*key).withColumn("rank", F.monotonically_increasing_id()))
-    return settled(suffixes.join(groups, key).select(*_PLACE, "length", "rank", "first"))
+    groups = stored(groups.orderBy(*key).withColumn("rank", F.monotonically_increasing_id()))
+    # Stored ranks compress well, so a small file may hold too many rows for a broadcast.
+    return stored(suffixes.join(groups.hint("merge"), key).select(*_PLACE, "length", "rank", "first"))
 
 
 def _is_long(line: Column) -> Column:
@@ -83,7 +84,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, single_lines: boo
             break
         half = tied.select(*_PLACE, (F.col("length") * 2).alias("length"), F.col("rank").alias("half"))
         other = tied.select("doc_id", "version", (F.col("line") - F.col("length")).alias("line"), F.col("rank").alias("other_half"))
-        tied = _ranked(half.join(other, _PLACE), ["half", "other_half"])
+        tied = _ranked(half.join(other.hint("merge"), _PLACE), ["half", "other_half"])
         length *= 2
     if not found:
         found = [tied.select(*_PLACE, "length", F.col("first.doc_id").alias("copy_of"))]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -85,3 +86,11 @@ def test_odd_rows_stay_as_they_are(spark):
     assert without_repeated_runs(documents(spark, ODD).limit(0)).count() == 0
     with pytest.raises(ValueError):
         repeated_runs(documents(spark, ODD), 3)
+
+
+def test_the_time_of_a_turn_does_not_grow_with_the_turns_before(spark):
+    text = "\n".join(f"made-up line {i}" for i in range(5000))  # a copy of this takes 13 turns
+    began = time.monotonic()
+    found = without_repeated_runs(documents(spark, [(1, text), (2, text)])).select("doc_id", "n_removed").collect()
+    assert sorted(map(tuple, found)) == [(1, 0), (2, 5000)]
+    assert time.monotonic() - began < 120
