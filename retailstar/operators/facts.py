@@ -23,15 +23,16 @@ from retailstar.operators.keys import lookup, lookup_hot_first
 def checked_copies(df: DataFrame, key: str, what: str, columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``key`` from rows that may repeat exactly; only with ``columns`` if any are given.
 
-    The frame is hash-partitioned on ``key`` once; removing exact repeats and
-    checking that no two different rows share a key then happen inside those
-    partitions, and later joins on ``key`` can reuse the partitioning.
+    The frame is hash-partitioned and sorted on ``key`` once, and each row is
+    compared with the one before: a sort spills what does not fit, where a hash
+    table of whole rows would stay in memory. Later joins on ``key`` can reuse
+    the partitioning and the order.
     """
-    w = Window.partitionBy(key)
-    d = (df.select(key, *columns) if columns else df).repartition(key).dropDuplicates()
+    d = (df.select(key, *columns) if columns else df).repartition(key)
+    row = F.struct(*d.columns)
     msg = F.concat(F.lit(f"{what}: different rows share {key} "), F.col(key).cast("string"))
-    return d.withColumn("_copies", F.count(F.lit(1)).over(w)) \
-        .where(F.when(F.col("_copies") > 1, F.raise_error(msg)).otherwise(F.lit(True))).drop("_copies")
+    return d.withColumn("_before", F.lag(row).over(Window.partitionBy(key).orderBy(key))) \
+        .where(F.when(F.col("_before").isNull(), True).when(F.col("_before").eqNullSafe(row), False).otherwise(F.raise_error(msg))).drop("_before")
 
 
 def _held(df: DataFrame, *columns: str) -> list[str]:
