@@ -8,6 +8,7 @@ import io
 import pytest
 
 from retailstar.operators.facts import checked_copies
+from retailstar.plans.warehouse import Warehouse
 
 
 def plan(df) -> str:
@@ -24,3 +25,8 @@ def test_repeats_are_found_by_sorting(spark):
     for pair in ([(1, None), (1, "a")], [(1, "a"), (1, "b"), (1, "a")]):
         with pytest.raises(Exception, match="different rows share id 1"):
             checked_copies(spark.createDataFrame(pair, "id long, x string"), "id", "made-up table").collect()
+
+
+@pytest.mark.parametrize("table", ["mart_active_users", "fact_web_session"])
+def test_sessions_are_not_held_in_a_hash_table(spark, small_dir, table):
+    assert "keys=[session_id" not in plan(Warehouse.from_dir(spark, small_dir).table(table))
