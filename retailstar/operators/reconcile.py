@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retailstar.functions.measures import MONEY_SUM, date_of_key, is_sale, nps_value, ratio
 from retailstar.plans.warehouse import Warehouse
-from retailstar.sources.raw import RawExtract
+from retailstar.sources.raw import RawExtract, one_per_key
 
 
 def _sum(df: DataFrame, c: str, alias: str) -> DataFrame:
@@ -79,14 +79,15 @@ def fact_key_coverage(raw: RawExtract, w: Warehouse) -> DataFrame:
     return out
 
 
-def _raw_orders(raw: RawExtract) -> DataFrame:
-    return raw.once("sales_order")
+def _raw_orders(raw: RawExtract, *columns: str) -> DataFrame:
+    """Only ``columns`` of each raw order: repeats are exact, and what a check does not compare need not be shuffled."""
+    return one_per_key(raw["sales_order"], "order_id", columns)
 
 
 def order_amount_diffs(raw: RawExtract, w: Warehouse) -> DataFrame:
     """Null-safe mismatch counts of the order amounts between raw orders and the order fact."""
-    r = _raw_orders(raw).select("order_id", *[F.col(c).alias("r_" + c) for c in
-                                              ("subtotal", "tax_amount", "shipping_fee", "total_amount")])
+    amounts = ("subtotal", "tax_amount", "shipping_fee", "total_amount")
+    r = _raw_orders(raw, *amounts).select("order_id", *[F.col(c).alias("r_" + c) for c in amounts])
     f = w.fact_order.select("order_id", "subtotal", "tax_amount", "shipping_fee", "total_amount",
                             "amount_with_tax_without_shipping")
     j = r.join(f, "order_id")
@@ -125,8 +126,7 @@ def header_vs_lines(w: Warehouse) -> DataFrame:
 
 def lost_order_keys(raw: RawExtract, w: Warehouse) -> DataFrame:
     """Orders whose source value was present but whose warehouse key is NULL, per key."""
-    r = _raw_orders(raw).select("order_id", "customer_id", "channel_id", "order_date", "store_id",
-                                "shipping_address_id")
+    r = _raw_orders(raw, "customer_id", "channel_id", "order_date", "store_id", "shipping_address_id")
     addr = raw["address"].select(F.col("address_id").alias("_aid"), F.col("province_id").alias("_apid"))
     r = r.join(addr, F.col("shipping_address_id") == F.col("_aid"), "left")
     j = r.join(w.fact_order.select("order_id", "customer_key", "channel_key", "date_key", "store_key",

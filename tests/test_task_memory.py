@@ -8,6 +8,7 @@ import io
 import pytest
 
 from retailstar.operators.facts import checked_copies
+from retailstar.operators.reconcile import lost_order_keys, order_amount_diffs
 from retailstar.plans.warehouse import Warehouse
 
 
@@ -30,3 +31,10 @@ def test_repeats_are_found_by_sorting(spark):
 @pytest.mark.parametrize("table", ["mart_active_users", "fact_web_session"])
 def test_sessions_are_not_held_in_a_hash_table(spark, small_dir, table):
     assert "keys=[session_id" not in plan(Warehouse.from_dir(spark, small_dir).table(table))
+
+
+@pytest.mark.parametrize("check", [order_amount_diffs, lost_order_keys])
+def test_checks_shuffle_only_the_order_columns_they_compare(spark, small_dir, check):
+    w = Warehouse.from_dir(spark, small_dir)
+    w.__dict__["fact_order"] = w.fact_order.drop("currency_code").limit(0).localCheckpoint()
+    assert "currency_code" not in plan(check(w.raw, w))
