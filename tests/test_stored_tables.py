@@ -76,3 +76,17 @@ def test_strict_audit_stores_report_and_status_before_it_fails(spark, small_dir,
     stored = read_published(spark, str(tmp_path), ["report", "run_status"])
     failed = stored["report"].where("NOT passed").count()
     assert failed and tuple(stored["run_status"].first()) == ("FAILED", failed)
+
+
+def test_an_export_that_reads_back_one_repeated_row_for_another_stops(spark, small_dir, tmp_path, monkeypatch):
+    read = jobs.read_marts
+
+    def swapped(*args):
+        marts = read(*args)
+        first = marts["mart_active_users"].orderBy("period").limit(1)
+        rest = marts["mart_active_users"].orderBy("period").offset(2)
+        return marts | {"mart_active_users": rest.unionByName(first).unionByName(first)}
+
+    monkeypatch.setattr(jobs, "read_marts", swapped)
+    with pytest.raises(RuntimeError, match="mart_active_users: CSV read-back differs"):
+        jobs.mart_export_roundtrip(spark, small_dir, str(tmp_path))
