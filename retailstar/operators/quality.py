@@ -38,6 +38,15 @@ def _rows(raw: RawExtract, table: str) -> DataFrame:
     return raw.once(table)
 
 
+def _columns(raw: RawExtract, table: str, *columns: str) -> DataFrame:
+    """The key and other columns of a table, each row once.
+
+    A table landed without repeats holds each key once, so it needs no shuffle for that.
+    """
+    d = raw[table].select(*columns)
+    return d if raw.repeats_removed else d.distinct()
+
+
 # Integrity --------------------------------------------------------------------------------
 
 def primary_key_violations(raw: RawExtract) -> DataFrame:
@@ -76,8 +85,8 @@ def foreign_key_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     parts = []
     for child, col, parent, pcol in FOREIGN_KEYS:
         k = key_column(child)
-        c = raw[child].select(k, col).where(F.col(col).isNotNull()).distinct()
-        p = raw[parent].select(F.col(pcol).alias("_p")).where(F.col("_p").isNotNull()).distinct()
+        c = _columns(raw, child, k, col).where(F.col(col).isNotNull())
+        p = raw[parent].select(F.col(pcol).alias("_p")).where(F.col("_p").isNotNull())
         if parent in ("retail_store", "product", "product_category", "province"):
             p = F.broadcast(p)
         bad = c.join(p, F.col(col) == F.col("_p"), "left_anti").select(k).distinct()
@@ -110,14 +119,14 @@ def accepted_value_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFram
     for t, checks in by_table.items():
         k = key_column(t)
         # One pass per table: every failing (row, column) becomes one rule row.
-        rows = raw[t].select(k, *[c for c, _ in checks]).distinct()
+        rows = _columns(raw, t, k, *[c for c, _ in checks])
         fails = F.array(*[F.when(~in_domain(c, vals), F.lit(f"accepted_values:{t}.{c}")) for c, vals in checks])
         e = rows.select(k, F.explode(F.array_compact(fails)).alias("_rule")).distinct()
         parts.append(_out(e, F.col("_rule"), t, k))
-    s = raw["nps_response"].select("nps_id", "score").distinct() \
+    s = _columns(raw, "nps_response", "nps_id", "score") \
         .where(F.col("score").isNull() | ~F.col("score").between(0, 10)).select("nps_id").distinct()
     parts.append(_out(s, "score_range", "nps_response", "nps_id"))
-    q = raw["sales_order_item"].select("order_item_id", "quantity").distinct() \
+    q = _columns(raw, "sales_order_item", "order_item_id", "quantity") \
         .where(F.col("quantity").isNull() | (F.col("quantity") <= 0)).select("order_item_id").distinct()
     parts.append(_out(q, "positive_quantity", "sales_order_item", "order_item_id"))
     return _union(parts)
@@ -134,7 +143,7 @@ def duplicate_natural_keys(raw: RawExtract) -> DataFrame:
 
 def non_ascii_emails(raw: RawExtract) -> DataFrame:
     """Customers whose email holds any character above U+007F."""
-    c = raw["customer_account"].select("customer_id", "email").distinct() \
+    c = _columns(raw, "customer_account", "customer_id", "email") \
         .where(F.col("email").rlike("[^\\x00-\\x7F]")).select("customer_id").distinct()
     return _out(c, "ascii_email", "customer_account", "customer_id")
 
@@ -148,8 +157,8 @@ def _off_by_more(a: Column, b: Column, cfg: WarehouseConfig) -> Column:
 
 def line_amount_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Line totals that do not add up, and unit prices off the product's list price."""
-    li = raw["sales_order_item"].select("order_item_id", "product_id", "quantity", "unit_price",
-                                        "discount_amount", "line_total").distinct()
+    li = _columns(raw, "sales_order_item", "order_item_id", "product_id", "quantity", "unit_price",
+                  "discount_amount", "line_total")
     f = li.where(_off_by_more(F.col("line_total"),
                               F.col("quantity") * F.col("unit_price") - F.col("discount_amount"), cfg))
     a = _out(f.select("order_item_id").distinct(), "line_total_formula", "sales_order_item", "order_item_id")
@@ -168,7 +177,7 @@ def order_line_structure_violations(raw: RawExtract, cfg: WarehouseConfig) -> Da
     a = _out(dup, "one_line_per_product", "sales_order", "order_id")
     per_order = li.groupBy("order_id").agg(F.sum("line_total").alias("_lines"),
                                            F.count_if(F.col("line_total").isNull()).alias("_nulls"))
-    o = raw["sales_order"].select("order_id", "subtotal").distinct()
+    o = _columns(raw, "sales_order", "order_id", "subtotal")
     j = o.join(per_order, "order_id", "left")
     b = _out(j.where(F.col("_lines").isNull() & F.col("_nulls").isNull()).select("order_id").distinct(),
              "order_has_lines", "sales_order", "order_id")
@@ -180,7 +189,7 @@ def order_line_structure_violations(raw: RawExtract, cfg: WarehouseConfig) -> Da
 
 def order_amount_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Tax off 21% of the subtotal, and totals that are not subtotal + tax + shipping."""
-    o = raw["sales_order"].select("order_id", "subtotal", "tax_amount", "shipping_fee", "total_amount").distinct()
+    o = _columns(raw, "sales_order", "order_id", "subtotal", "tax_amount", "shipping_fee", "total_amount")
     tax = F.round(F.col("subtotal") * F.lit(cfg.tax_rate).cast("decimal(4,2)"), 2)
     a = o.where(_off_by_more(F.col("tax_amount"), tax, cfg)).select("order_id").distinct()
     b = o.where(_off_by_more(F.col("total_amount"),
@@ -206,8 +215,8 @@ def shipped_order_ids(shipment: DataFrame) -> DataFrame:
 
 def channel_rule_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Store only on store sales; carry-out sales not shipped; web orders never shipped to a store."""
-    o = raw["sales_order"].select("order_id", "channel_id", "store_id", "shipping_address_id",
-                                  "shipping_fee").distinct()
+    o = _columns(raw, "sales_order", "order_id", "channel_id", "store_id", "shipping_address_id",
+                 "shipping_fee")
     a = o.where((F.col("channel_id") == cfg.online_channel) != F.col("store_id").isNull()).select("order_id")
     co = _carry_out(o, raw["retail_store"]).where(F.col("_carry_out"))
     co = co.join(shipped_order_ids(raw["shipment"]), F.col("order_id") == F.col("_shipped"), "left")
@@ -232,7 +241,7 @@ def tariff_of(province_id: Column, cfg: WarehouseConfig) -> Column:
 
 def shipping_fee_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Shipped orders whose fee is neither 0 nor the destination tariff, or not 0 from the threshold."""
-    o = raw["sales_order"].select("order_id", "store_id", "shipping_address_id", "subtotal", "shipping_fee").distinct()
+    o = _columns(raw, "sales_order", "order_id", "store_id", "shipping_address_id", "subtotal", "shipping_fee")
     o = _carry_out(o, raw["retail_store"]).where(~F.col("_carry_out"))
     addr = raw["address"].select(F.col("address_id").alias("_aid"), F.col("province_id").alias("_pid"))
     j = o.join(addr, F.col("shipping_address_id") == F.col("_aid"), "left")
@@ -246,7 +255,7 @@ def shipping_fee_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
 
 def payment_count_violations(raw: RawExtract) -> DataFrame:
     """Orders without exactly one payment, orders with two shipments, payments off the order total."""
-    o = raw["sales_order"].select("order_id", "total_amount").distinct()
+    o = _columns(raw, "sales_order", "order_id", "total_amount")
     pay = raw.once("payment")
     n_pay = pay.groupBy("order_id").agg(F.count_distinct("payment_id").alias("_n"))
     a = o.join(n_pay, "order_id", "left").where(F.coalesce(F.col("_n"), F.lit(0)) != 1).select("order_id")
@@ -276,7 +285,7 @@ def first_shipment(shipment: DataFrame) -> DataFrame:
 
 def order_state_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Invalid (order, first payment, first shipment) status triples; paid web orders without shipment."""
-    o = raw["sales_order"].select("order_id", "channel_id", "status").distinct()
+    o = _columns(raw, "sales_order", "order_id", "channel_id", "status")
     fp = first_payment(raw.once("payment"))
     fs = first_shipment(raw.once("shipment"))
     j = o.join(fp, "order_id", "inner").join(fs, "order_id", "left")
@@ -300,7 +309,7 @@ def payment_field_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame
     fields = (has_paid != F.coalesce(F.col("status").isin("PAID", "REFUNDED"), F.lit(False))) \
         | (has_ref & ~has_paid) | (has_paid & ~F.coalesce(F.col("method") == "CASH", F.lit(False)) & ~has_ref)
     a = p.where(fields).select("payment_id")
-    o = raw["sales_order"].select("order_id", "channel_id", "order_date").distinct()
+    o = _columns(raw, "sales_order", "order_id", "channel_id", "order_date")
     j = p.select("payment_id", "order_id", "method", "paid_at").join(o, "order_id", "inner")
     allowed = None
     for ch, methods in cfg.channel_methods:
@@ -350,12 +359,12 @@ def period_and_cutoff_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataF
         by_table.setdefault(t, []).append(c)
     for t, cols in by_table.items():
         k = key_column(t)
-        rows = raw[t].select(k, *cols).distinct()
+        rows = _columns(raw, t, k, *cols)
         fails = F.array(*[F.when(F.col(c) > cutoff, F.lit(f"nothing_after_cutoff:{c}")) for c in cols])
         e = rows.select(k, F.explode(F.array_compact(fails)).alias("_rule")).distinct()
         parts.append(_out(e, F.col("_rule"), t, k))
     start = F.lit(cfg.first_day).cast("timestamp_ntz")
-    o = raw["sales_order"].select("order_id", "order_date").distinct() \
+    o = _columns(raw, "sales_order", "order_id", "order_date") \
         .where(F.col("order_date").isNull() | (F.col("order_date") < start) | (F.col("order_date") > cutoff))
     parts.append(_out(o.select("order_id").distinct(), "order_in_period", "sales_order", "order_id"))
     return _union(parts)
@@ -367,9 +376,9 @@ def signup_and_session_time_violations(raw: RawExtract) -> DataFrame:
     Orders and sessions meet the customer table through a look-up whose hot
     customers (a shared account) are spread over salted sub-keys.
     """
-    o = raw["sales_order"].select("order_id", "customer_id", "order_date", "billing_address_id",
-                                  "shipping_address_id").distinct()
-    s = raw["web_session"].select("session_id", "customer_id", "started_at", "ended_at").distinct()
+    o = _columns(raw, "sales_order", "order_id", "customer_id", "order_date", "billing_address_id",
+                 "shipping_address_id")
+    s = _columns(raw, "web_session", "session_id", "customer_id", "started_at", "ended_at")
     hot = frequent_keys_of({"orders": (raw["sales_order"], "customer_id"),
                             "sessions": (raw["web_session"], "customer_id")})
     cust = raw["customer_account"].select(F.col("customer_id").alias("_cid"), F.col("created_at").alias("_signup"))
@@ -393,7 +402,7 @@ def signup_and_session_time_violations(raw: RawExtract) -> DataFrame:
 
 def store_hours_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Store sales on a closed weekday, outside opening hours, or on a holiday."""
-    o = raw["sales_order"].select("order_id", "channel_id", "order_date").distinct() \
+    o = _columns(raw, "sales_order", "order_id", "channel_id", "order_date") \
         .where(F.col("channel_id") == cfg.store_channel)
     day = F.to_date("order_date")
     bad = ~F.weekday(day).isin(*cfg.store_open_weekdays) \
@@ -403,7 +412,7 @@ def store_hours_violations(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
 
 def shared_customer_addresses(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Customer addresses used, as billing or shipping address, by orders of two or more customers."""
-    o = raw["sales_order"].select("order_id", "customer_id", "billing_address_id", "shipping_address_id").distinct()
+    o = _columns(raw, "sales_order", "order_id", "customer_id", "billing_address_id", "shipping_address_id")
     roles = o.select("customer_id", F.explode(F.array("billing_address_id", "shipping_address_id")).alias("_addr"))
     # One row per (address, customer) first: a busy shared account combines map-side.
     pairs = roles.where((F.col("_addr") > cfg.store_address_max_id) & F.col("customer_id").isNotNull()).distinct()
@@ -435,9 +444,9 @@ def online_orders_without_session(raw: RawExtract, cfg: WarehouseConfig, bucket_
     def bucket(ts: str) -> Column:
         return F.floor(F.unix_seconds(F.to_timestamp(ts)) / secs).cast("bigint")
 
-    o = raw["sales_order"].select("order_id", "customer_id", "channel_id", "order_date").distinct() \
+    o = _columns(raw, "sales_order", "order_id", "customer_id", "channel_id", "order_date") \
         .where(F.col("channel_id") == cfg.online_channel)
-    s = raw["web_session"].select("session_id", "customer_id", "started_at", "ended_at").distinct() \
+    s = _columns(raw, "web_session", "session_id", "customer_id", "started_at", "ended_at") \
         .where(F.col("customer_id").isNotNull())
     sess = s.select(F.col("customer_id").alias("c"), bucket("started_at").alias("b"),
                     F.col("started_at").alias("t"), F.lit(0).alias("kind"),
@@ -460,7 +469,7 @@ def online_orders_without_session(raw: RawExtract, cfg: WarehouseConfig, bucket_
 
 def nps_without_eligible_order(raw: RawExtract, cfg: WarehouseConfig) -> DataFrame:
     """Identified answers given before any order of that customer and channel became eligible."""
-    o = raw["sales_order"].select("order_id", "customer_id", "channel_id", "status", "order_date").distinct() \
+    o = _columns(raw, "sales_order", "order_id", "customer_id", "channel_id", "status", "order_date") \
         .where(F.col("status").isin("FULFILLED", "REFUNDED"))
     fs = first_shipment(raw.once("shipment")).select("order_id", "first_delivered_at",
                                                                F.lit(True).alias("_has_ship"))
@@ -470,7 +479,7 @@ def nps_without_eligible_order(raw: RawExtract, cfg: WarehouseConfig) -> DataFra
         .otherwise(F.date_add(F.to_date("order_date"), cfg.survey_days_after_store_sale))
     first_eligible = j.select("customer_id", "channel_id", eligible.alias("_eligible")) \
         .groupBy("customer_id", "channel_id").agg(F.min("_eligible").alias("_eligible"))
-    a = raw["nps_response"].select("nps_id", "customer_id", "channel_id", "responded_at").distinct() \
+    a = _columns(raw, "nps_response", "nps_id", "customer_id", "channel_id", "responded_at") \
         .where(F.col("customer_id").isNotNull())
     k = a.join(first_eligible, ["customer_id", "channel_id"], "left") \
         .where(F.col("_eligible").isNull() | (F.to_date("responded_at") < F.col("_eligible")))
@@ -482,7 +491,7 @@ def inactive_customers_with_recent_orders(raw: RawExtract, cfg: WarehouseConfig)
     since = F.lit(cfg.cutoff).cast("timestamp_ntz") - F.make_dt_interval(days=F.lit(cfg.inactive_after_days))
     recent = raw["sales_order"].select("customer_id", "order_date").where(F.col("order_date") > since) \
         .select(F.col("customer_id").alias("_c")).distinct()
-    c = raw["customer_account"].select("customer_id", "status").distinct().where(F.col("status") == "I") \
+    c = _columns(raw, "customer_account", "customer_id", "status").where(F.col("status") == "I") \
         .join(recent, F.col("customer_id") == F.col("_c"), "left_semi")
     return _out(c.select("customer_id").distinct(), "inactive_has_no_recent_order", "customer_account",
                 "customer_id")

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
+from retailstar.config import DEFAULT_CONFIG
 from retailstar.operators.facts import checked_copies
+from retailstar.operators.quality import online_orders_without_session
 from retailstar.operators.reconcile import lost_order_keys, order_amount_diffs
 from retailstar.plans.warehouse import Warehouse
+from retailstar.sources.raw import RawExtract
 
 
 def plan(df) -> str:
@@ -38,3 +42,8 @@ def test_checks_shuffle_only_the_order_columns_they_compare(spark, small_dir, ch
     w = Warehouse.from_dir(spark, small_dir)
     w.__dict__["fact_order"] = w.fact_order.drop("currency_code").limit(0).localCheckpoint()
     assert "currency_code" not in plan(check(w.raw, w))
+
+
+def test_rules_look_for_repeats_only_where_there_may_be_some(spark, small_dir):
+    rule = lambda **kind: plan(online_orders_without_session(RawExtract(spark, small_dir, **kind), DEFAULT_CONFIG))
+    assert "keys=[session_id" in rule() and "keys=[session_id" not in rule(repeats_removed=True)
