@@ -20,15 +20,17 @@ from retailstar.functions.measures import (
 from retailstar.operators.keys import lookup, lookup_hot_first
 
 
-def checked_copies(df: DataFrame, key: str, what: str, columns: tuple[str, ...] = ()) -> DataFrame:
+def checked_copies(df: DataFrame, key: str, what: str, columns: tuple[str, ...] = (), parts: int | None = None) -> DataFrame:
     """One row per ``key`` from rows that may repeat exactly; only with ``columns`` if any are given.
 
     The frame is hash-partitioned and sorted on ``key`` once, and each row is
     compared with the one before: a sort spills what does not fit, where a hash
     table of whole rows would stay in memory. Later joins on ``key`` can reuse
-    the partitioning and the order.
+    the partitioning and the order. ``parts`` sets the number of partitions, for
+    tables so large that the usual number would leave each task too many rows.
     """
-    d = (df.select(key, *columns) if columns else df).repartition(key)
+    d = df.select(key, *columns) if columns else df
+    d = d.repartition(parts, key) if parts else d.repartition(key)
     row = F.struct(*d.columns)
     msg = F.concat(F.lit(f"{what}: different rows share {key} "), F.col(key).cast("string"))
     return d.withColumn("_before", F.lag(row).over(Window.partitionBy(key).orderBy(key))) \

@@ -26,6 +26,9 @@ MARTS = ("mart_daily_sales", "mart_daily_product_sales", "mart_ticket_cube", "ma
          "mart_daily_sessions_by_source")
 WAREHOUSE_TABLES = DIMENSIONS + FACTS + MARTS
 
+# Rows that a task sorts to find repeats: up to 200 MB of memory with the sums made from them.
+ROWS_PER_TASK = 1_000_000
+
 # Work-splitting hints per (application, extract folder, format); see Warehouse._hints.
 _SESSION_HINTS: dict[tuple, dict] = {}
 
@@ -53,21 +56,41 @@ class Warehouse:
         return {n: self.table(n) for n in WAREHOUSE_TABLES}
 
     # Deduplicated sources -------------------------------------------------------------
+    def _once(self, table: str, *columns: str) -> DataFrame:
+        return FA.checked_copies(self.raw[table], key_column(table), table, columns, self._parts(table))
+
+    def _parts(self, table: str) -> int | None:
+        """Into how many parts to deal the rows of ``table``, so that a task sorts about ROWS_PER_TASK; None: as many as usual.
+
+        Adaptive execution joins small partitions until each core has one, so a
+        task's memory would grow with the table. Parquet files know their number of
+        rows; CSV files would have to be read for it.
+        """
+        if self.raw.fmt != "parquet":
+            return None
+        hints, name = self._hints(), f"rows of {table}"
+        if name not in hints:
+            hints[name] = self.raw.whole[table].count()
+        parts = hints[name] // ROWS_PER_TASK
+        if parts <= self.spark.sparkContext.defaultParallelism:
+            return None
+        return max(parts, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
     @cached_property
     def orders(self) -> DataFrame:
-        return FA.checked_copies(self.raw["sales_order"], "order_id", "sales_order")
+        return self._once("sales_order")
 
     @cached_property
     def lines(self) -> DataFrame:
-        return FA.checked_copies(self.raw["sales_order_item"], "order_item_id", "sales_order_item")
+        return self._once("sales_order_item")
 
     @cached_property
     def sessions(self) -> DataFrame:
-        return FA.checked_copies(self.raw["web_session"], "session_id", "web_session")
+        return self._once("web_session")
 
     @cached_property
     def answers(self) -> DataFrame:
-        return FA.checked_copies(self.raw["nps_response"], "nps_id", "nps_response")
+        return self._once("nps_response")
 
     # Dimensions -----------------------------------------------------------------------
     @cached_property
@@ -187,23 +210,20 @@ class Warehouse:
 
     # Inputs of the marts: the stored facts once written, otherwise the same rows straight from
     # raw, with only the columns that the mart needs and without customer and store keys.
-    def _lean(self, table: str, *columns: str) -> DataFrame:
-        return FA.checked_copies(self.raw[table], key_column(table), table, columns)
-
     @cached_property
     def mart_orders(self) -> DataFrame:
         if "fact_order" in self._stored:
             return self.fact_order
-        orders = self._lean("sales_order", "channel_id", "order_date", "shipping_address_id", "status", "subtotal", "shipping_fee", "total_amount")
+        orders = self._once("sales_order", "channel_id", "order_date", "shipping_address_id", "status", "subtotal", "shipping_fee", "total_amount")
         return FA.order_base(orders, self.raw["address"], self.dim_province, self.cfg, self.raw["retail_store"])
 
     @cached_property
     def mart_lines(self) -> DataFrame:
         if "fact_order_item" in self._stored:
             return self.fact_order_item.join(self.fact_order.select("order_id", "province_key"), "order_id")
-        orders = self._lean("sales_order", "channel_id", "order_date", "shipping_address_id", "status")
+        orders = self._once("sales_order", "channel_id", "order_date", "shipping_address_id", "status")
         base = FA.order_base(orders, self.raw["address"], self.dim_province, self.cfg, self.raw["retail_store"])
-        lines = self._lean("sales_order_item", "order_id", "product_id", "quantity", "line_total")
+        lines = self._once("sales_order_item", "order_id", "product_id", "quantity", "line_total")
         return FA.lines_with_context(lines, FA.sale_context(base), self.dim_product)
 
     @cached_property
@@ -211,14 +231,14 @@ class Warehouse:
         """Sessions per month and customer; only these few rows meet the customer table, not the sessions."""
         if "fact_web_session" in self._stored:
             return M.customer_months(self.fact_web_session, "customer_key")
-        sessions = FA.session_base(self._lean("web_session", "customer_id", "started_at"), self.cfg)
+        sessions = FA.session_base(self._once("web_session", "customer_id", "started_at"), self.cfg)
         return FA.known_customers(M.customer_months(sessions, "customer_id"), self.raw["customer_account"])
 
     @cached_property
     def mart_answers(self) -> DataFrame:
         if "fact_nps_response" in self._stored:
             return self.fact_nps_response
-        return FA.answer_base(self._lean("nps_response", "channel_id", "score", "responded_at"), self.cfg)
+        return FA.answer_base(self._once("nps_response", "channel_id", "score", "responded_at"), self.cfg)
 
     # Marts ----------------------------------------------------------------------------
     @cached_property
@@ -245,7 +265,7 @@ class Warehouse:
     def mart_daily_sessions_by_source(self) -> DataFrame:
         if "fact_web_session" in self._stored:
             return M.mart_daily_sessions_by_source(self.fact_web_session)
-        return M.mart_daily_sessions_by_source(FA.session_base(self._lean("web_session", "started_at", "source"), self.cfg))
+        return M.mart_daily_sessions_by_source(FA.session_base(self._once("web_session", "started_at", "source"), self.cfg))
 
     # Materialisation ------------------------------------------------------------------
     def write_all(self, root: str, version: str, parallel: int = 4,

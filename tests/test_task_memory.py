@@ -12,6 +12,7 @@ from retailstar.config import DEFAULT_CONFIG
 from retailstar.operators.facts import checked_copies
 from retailstar.operators.quality import online_orders_without_session
 from retailstar.operators.reconcile import lost_order_keys, order_amount_diffs
+from retailstar.plans import warehouse
 from retailstar.plans.warehouse import Warehouse
 from retailstar.sources.raw import RawExtract
 
@@ -44,6 +45,16 @@ def test_checks_shuffle_only_the_order_columns_they_compare(spark, small_dir, ch
     assert "currency_code" not in plan(check(w.raw, w))
 
 
+def test_sessions_are_dealt_into_more_parts_the_more_there_are(spark, small_dir, monkeypatch):
+    rows = RawExtract(spark, small_dir)["web_session"].count()
+    monkeypatch.setattr(warehouse, "ROWS_PER_TASK", rows // 40)
+    w = Warehouse.from_dir(spark, small_dir)
+    parts = re.search(r"hashpartitioning\(session_id#\d+L?, (\d+)\)", plan(w.mart_active_users))
+    assert 40 <= int(parts[1]) <= 41
+    month = Warehouse(w.raw.month("2025-09"))
+    assert month._parts("web_session") == int(parts[1])
+
+
 def test_rules_look_for_repeats_only_where_there_may_be_some(spark, small_dir):
     rule = lambda **kind: plan(online_orders_without_session(RawExtract(spark, small_dir, **kind), DEFAULT_CONFIG))
     assert "keys=[session_id" in rule() and "keys=[session_id" not in rule(repeats_removed=True)
